@@ -21,6 +21,12 @@ WHITESPACE_CLASS = (
 )
 EDGE_WHITESPACE = "^" + WHITESPACE_CLASS + "+|" + WHITESPACE_CLASS + "+$"
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# The same characters as one string, for trimming without a regex.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def _col(c: str | Column) -> Column:
@@ -28,15 +34,21 @@ def _col(c: str | Column) -> Column:
 
 
 def clean_text(c: str | Column) -> Column:
-    """Strip surrounding Unicode whitespace; blank becomes null."""
-    stripped = F.regexp_replace(_col(c), EDGE_WHITESPACE, "")
-    return F.nullif(stripped, F.lit(""))
+    """Strip surrounding Unicode whitespace; blank becomes null.
+
+    btrim with an explicit character set works on code points without a regex, so it
+    stays cheap inside the scan's generated code."""
+    return F.nullif(F.btrim(_col(c), F.lit(WHITESPACE_CHARS)), F.lit(""))
 
 
 def parse_iso_date(c: str | Column) -> Column:
-    """A text date as DateType when it is a valid yyyy-MM-dd after trimming, else null."""
+    """A text date as DateType when it is a valid yyyy-MM-dd after trimming, else null.
+
+    The shape test maps every digit to 0 and compares with '0000-00-00' (the same test as
+    ISO_DATE, without a regex); the cast then rejects impossible days such as 02-30."""
     text = clean_text(c)
-    return F.when(text.rlike(ISO_DATE), F.try_to_date(text, "yyyy-MM-dd"))
+    shape = F.translate(text, "0123456789", "0000000000") == F.lit("0000-00-00")
+    return F.when(shape, text.try_cast("date"))
 
 
 def to_volume(c: str | Column) -> Column:
