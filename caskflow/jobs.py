@@ -7,12 +7,17 @@ operators in ``caskflow.operators``.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from caskflow.operators import (
     concentration, delivery, freight, inventory, lines, names, price_list, profitability,
     purchases, quality, sales, scorecard, summary, trends, working_capital,
 )
+from caskflow.plans import analysis, rebuild
+from caskflow.session import checkpoint_dir, join_path
+from caskflow.sources import samples
 from caskflow.sources.landing import Sources, load_sources
 
 
@@ -301,3 +306,26 @@ def validation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
         delivery.vendor_lead_time(orders, nm), delivery.vendor_otif(orders, nm),
         inventory.unmatched_inventory_brands(
             pp, inventory.brand_average_inventory(src.begin_inventory, src.end_inventory)))
+
+
+# Jobs that write tables ------------------------------------------------------------------
+
+def run_folder(spark: SparkSession, job: str) -> str:
+    """A fresh folder for one run of a writing job, inside the shared checkpoint folder."""
+    return join_path(checkpoint_dir(spark), "caskflow-runs", job, uuid.uuid4().hex)
+
+
+def land_raw_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rebuild.land_raw_sources(spark, data_dir, run_folder(spark, "land_raw_sources"))
+
+
+def full_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rebuild.full_rebuild(spark, data_dir, run_folder(spark, "full_rebuild"))
+
+
+def analysis_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.analysis_suite(spark, data_dir, run_folder(spark, "analysis_suite"))
+
+
+def source_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    return samples.source_samples(spark, data_dir, run_folder(spark, "source_samples"))

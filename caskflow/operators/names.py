@@ -13,20 +13,37 @@ V, N = "VendorNumber", "VendorName"
 def vendor_name_rows(src: Sources) -> DataFrame:
     """(VendorNumber, VendorName, Source) from every row of the three tables naming vendors,
     without rows whose number or name is null. Repeated rows stay."""
+    return name_rows_of(src.purchases, src.sales, src.invoices)
+
+
+def name_rows_of(purchases: DataFrame, sales: DataFrame, invoices: DataFrame) -> DataFrame:
     parts = [
-        src.purchases.select(V, N, F.lit("purchases").alias("Source")),
-        src.sales.select(V, N, F.lit("sales").alias("Source")),
-        src.invoices.select(V, N, F.lit("invoices").alias("Source")),
+        purchases.select(V, N, F.lit("purchases").alias("Source")),
+        sales.select(V, N, F.lit("sales").alias("Source")),
+        invoices.select(V, N, F.lit("invoices").alias("Source")),
     ]
     rows = parts[0].unionByName(parts[1]).unionByName(parts[2])
     return rows.filter(F.col(V).isNotNull() & F.col(N).isNotNull())
 
 
+COUNT_COLUMNS = ("purchase_rows", "sales_rows", "invoice_rows", "total_rows")
+
+
 def name_counts(src: Sources) -> DataFrame:
     """Rows per (vendor, name) and source. Partial aggregation keeps the shuffle to one
     row per distinct spelling and task, however hot a vendor is."""
+    return counts_of_rows(vendor_name_rows(src))
+
+
+def merge_name_counts(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Name counts of two inputs added key by key."""
+    return a.unionByName(b).groupBy(V, N).agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in COUNT_COLUMNS])
+
+
+def counts_of_rows(rows: DataFrame) -> DataFrame:
     src_col = F.col("Source")
-    return vendor_name_rows(src).groupBy(V, N).agg(
+    return rows.groupBy(V, N).agg(
         F.count_if(src_col == "purchases").alias("purchase_rows"),
         F.count_if(src_col == "sales").alias("sales_rows"),
         F.count_if(src_col == "invoices").alias("invoice_rows"),

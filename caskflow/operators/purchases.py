@@ -15,23 +15,33 @@ def has_cost_basis(price: str = "PurchasePrice"):
     return F.coalesce(F.col(price), F.lit(0)) != 0
 
 
-def purchase_pair_totals(purchases: DataFrame) -> DataFrame:
-    """Per (vendor, brand), totals over the lines with a cost basis.
-
-    Aggregates in two steps: first per (pair, Description), which keeps the hot path a
-    hash aggregate with fixed-width buffers, then per pair over that small result, where
-    the smallest Description is picked. Pairs with only zero-price lines are dropped.
-    """
+def purchase_desc_rollup(purchases: DataFrame) -> DataFrame:
+    """Lines with both keys reduced to (vendor, brand, Description) with additive counts and
+    sums. The buffers are fixed-width, so the aggregation over raw lines stays a hash
+    aggregate; the string minimum is taken afterwards on this small result. The rollup is
+    mergeable: two rollups summed by key give the rollup of both inputs."""
     basis = has_cost_basis()
     lines = purchases.filter(F.col(V).isNotNull() & F.col(B).isNotNull())
-    by_desc = lines.groupBy(V, B, "Description").agg(
+    return lines.groupBy(V, B, "Description").agg(
         F.count_if(basis).alias("basis_lines"),
         F.count_if(~basis).alias("zero_lines"),
         F.sum(F.when(basis, F.col("Quantity"))).alias("qty"),
         F.sum(F.when(basis, F.col("Dollars"))).alias("dollars"),
         F.sum(F.when(basis, F.col("PurchasePrice"))).alias("price_sum"),
     )
-    pair = by_desc.groupBy(V, B).agg(
+
+
+def merge_purchase_rollups(a: DataFrame, b: DataFrame) -> DataFrame:
+    return a.unionByName(b).groupBy(V, B, "Description").agg(
+        *[F.sum(c).alias(c) for c in ("basis_lines", "zero_lines", "qty", "dollars",
+                                      "price_sum")])
+
+
+def pair_totals_from_rollup(rollup: DataFrame) -> DataFrame:
+    """Per pair with at least one cost-basis line: smallest Description of those lines,
+    quantity, dollars, weighted unit cost (plain mean when quantity is not positive) and
+    the count of zero-price lines left out."""
+    pair = rollup.groupBy(V, B).agg(
         F.min(F.when(F.col("basis_lines") > 0, F.col("Description"))).alias("Description"),
         F.sum("basis_lines").alias("basis_lines"),
         F.sum("zero_lines").alias("ZeroPriceRowsExcluded"),
@@ -50,6 +60,14 @@ def purchase_pair_totals(purchases: DataFrame) -> DataFrame:
     )
 
 
+def purchase_pair_totals(purchases: DataFrame) -> DataFrame:
+    """Per (vendor, brand), totals over the lines that carry a cost basis.
+
+    Two steps: per (pair, Description) on the raw lines, then per pair on that small
+    result. Pairs with only zero-price lines are dropped."""
+    return pair_totals_from_rollup(purchase_desc_rollup(purchases))
+
+
 def zero_price_audit(purchases: DataFrame) -> DataFrame:
     """Per pair with any null or zero unit cost: those lines, all lines, and their dollars."""
     zero = ~has_cost_basis()

@@ -10,16 +10,22 @@ from caskflow.functions.numeric import MONEY, as_double, round_half_away
 V, B = "VendorNumber", "Brand"
 
 
-def sales_pair_totals(sales: DataFrame) -> DataFrame:
-    """Per (vendor, brand): units, dollars, summed unit prices and excise over all lines.
-
-    Undated lines count here. Two-step aggregation as for purchases keeps string
-    minimums out of the aggregation over raw lines."""
+def sales_desc_rollup(sales: DataFrame) -> DataFrame:
+    """Lines with both keys reduced to (vendor, brand, Description) with additive sums;
+    mergeable like the purchase rollup."""
     lines = sales.filter(F.col(V).isNotNull() & F.col(B).isNotNull())
-    by_desc = lines.groupBy(V, B, "Description").agg(
+    return lines.groupBy(V, B, "Description").agg(
         F.sum("SalesQuantity").alias("q"), F.sum("SalesDollars").alias("d"),
         F.sum("SalesPrice").alias("p"), F.sum("ExciseTax").alias("e"))
-    return by_desc.groupBy(V, B).agg(
+
+
+def merge_sales_rollups(a: DataFrame, b: DataFrame) -> DataFrame:
+    return a.unionByName(b).groupBy(V, B, "Description").agg(
+        *[F.sum(c).alias(c) for c in ("q", "d", "p", "e")])
+
+
+def sales_totals_from_rollup(rollup: DataFrame) -> DataFrame:
+    return rollup.groupBy(V, B).agg(
         F.min("Description").alias("Description"),
         F.coalesce(F.sum("q"), F.lit(0)).cast("bigint").alias("TotalSalesQuantity"),
         F.coalesce(F.sum("d"), F.lit(0)).cast(MONEY).alias("TotalSalesDollars"),
@@ -28,6 +34,14 @@ def sales_pair_totals(sales: DataFrame) -> DataFrame:
     )
 
 
+def sales_pair_totals(sales: DataFrame) -> DataFrame:
+    """Per (vendor, brand): units, dollars, summed unit prices and excise over all lines.
+
+    Undated lines count here. Two-step aggregation as for purchases keeps string
+    minimums out of the aggregation over raw lines."""
+    return sales_totals_from_rollup(sales_desc_rollup(sales))
+
+
 def year_month(date_col: str):
     return F.date_format(F.col(date_col), "yyyy-MM")
 
