@@ -42,6 +42,12 @@ def _fragments(names: list[str], seen: list[str]) -> list[str]:
 def reference_sql(job: str) -> str:
     """The complete DuckDB statement for one job."""
     uses, body = _read(job)
+    return compose(tuple(uses), body)
+
+
+def compose(uses: tuple[str, ...], body: str) -> str:
+    """Put the named fragments (and the ones they use) in front of a statement."""
+    uses = list(uses)
     frags = _fragments(uses, [])
     ctes = [_read(f)[1] for f in frags]
     stripped = "\n".join(ln for ln in body.splitlines() if not ln.lstrip().startswith("--"))

@@ -33,11 +33,13 @@ def _trigger(writer, available_now: bool):
 
 # Landing with quarantine -----------------------------------------------------------------
 
-SALES_RULES = [
-    ("missing_vendor_number", F.col("VendorNumber").isNotNull()),
-    ("missing_brand", F.col("Brand").isNotNull()),
-    ("missing_or_invalid_sales_date", F.col("SalesDate").isNotNull()),
-]
+def sales_rules() -> list:
+    """Validity rules of a landed sale line, in the order they are reported."""
+    return [
+        ("missing_vendor_number", F.col("VendorNumber").isNotNull()),
+        ("missing_brand", F.col("Brand").isNotNull()),
+        ("missing_or_invalid_sales_date", F.col("SalesDate").isNotNull()),
+    ]
 
 
 def start_sales_landing(spark: SparkSession, inbox: str, out_root: str, checkpoint: str,
@@ -46,7 +48,7 @@ def start_sales_landing(spark: SparkSession, inbox: str, out_root: str, checkpoi
     """Append valid cleaned lines to ``<out_root>/landed`` and the rest, with the first rule
     they fail, to ``<out_root>/quarantine``. Late lines are accepted like any other."""
     lines = read_sales_stream(spark, inbox, max_files_per_trigger)
-    checked = lines.withColumn("FailedRule", first_failed_rule(SALES_RULES))
+    checked = lines.withColumn("FailedRule", first_failed_rule(sales_rules()))
 
     def land(batch: DataFrame, batch_id: int) -> None:
         good = batch.filter(F.col("FailedRule").isNull()).drop("FailedRule")
