@@ -12,8 +12,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from caskflow.operators import (
-    concentration, delivery, freight, inventory, lines, names, price_list, profitability,
-    purchases, quality, sales, scorecard, summary, trends, working_capital,
+    concentration, delivery, entities, forecast, freight, inventory, lines, names, price_list,
+    profitability, purchases, quality, risk, sales, scorecard, summary, trends,
+    working_capital,
 )
 from caskflow.plans import analysis, rebuild
 from caskflow.session import checkpoint_dir, join_path
@@ -35,6 +36,11 @@ def _orders(src: Sources) -> DataFrame:
 
 # Names and catalogue -------------------------------------------------------------------
 
+def vendor_entity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    checkpoint_dir(spark)
+    return entities.vendor_entity_groups(_src(spark, data_dir))
+
+
 def vendor_name_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return names.vendor_name_map(_src(spark, data_dir))
 
@@ -255,6 +261,16 @@ def quarterly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.quarterly_sales(vendor_sales_monthly(spark, data_dir))
 
 
+# Planning models ---------------------------------------------------------------------------
+
+def brand_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.brand_demand_forecast(_src(spark, data_dir).sales)
+
+
+def po_late_receipt_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    return risk.po_late_receipt_risk(_src(spark, data_dir).purchases)
+
+
 # Reviews and dashboards ----------------------------------------------------------------
 
 def vendor_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,6 +52,9 @@ def compose(uses: tuple[str, ...], body: str) -> str:
     ctes = [_read(f)[1] for f in frags]
     stripped = "\n".join(ln for ln in body.splitlines() if not ln.lstrip().startswith("--"))
     stripped = stripped.strip()
+    head = "WITH "
+    if stripped[:14].upper() == "WITH RECURSIVE":
+        head, stripped = "WITH RECURSIVE ", "WITH" + stripped[14:]
     if stripped[:4].upper() == "WITH":
         ctes.append(stripped[4:].strip().split("\nSELECT", 1)[0].rstrip().rstrip(","))
         tail = "SELECT" + stripped[4:].strip().split("\nSELECT", 1)[1]
@@ -59,7 +62,7 @@ def compose(uses: tuple[str, ...], body: str) -> str:
         tail = stripped
     if not ctes:
         return tail
-    return "WITH " + ",\n".join(ctes) + "\n" + tail
+    return head + ",\n".join(ctes) + "\n" + tail
 
 
 def reference_sql_all() -> dict[str, str]:
