@@ -200,6 +200,10 @@ def margin_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return profitability.margin_quartiles(_summary(_src(spark, data_dir)))
 
 
+def approx_margin_quartile_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profitability.approx_margin_quartile_bounds(_summary(_src(spark, data_dir)))
+
+
 def portfolio_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     return profitability.portfolio_margin(_summary(_src(spark, data_dir)))
 

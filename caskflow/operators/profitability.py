@@ -118,3 +118,19 @@ def top_profit_skus(summary: DataFrame, n: int = 5) -> DataFrame:
             .orderBy(F.col("GrossProfit").desc(), F.col(V).asc(), F.col(B).asc()).limit(n)
             .select(V, N, B, "Description", "TotalSalesDollars", "TotalPurchaseDollars",
                     "GrossProfit", "ProfitMargin"))
+
+
+def approx_margin_quartile_bounds(summary: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Approximate 25th, 50th and 75th percentile margins of costed, sold pairs with margin
+    in [-100, 100], and the exact row count.
+
+    percentile_approx keeps a fixed-size sketch per task and merges sketches, so no sort of
+    all margins is needed; each returned value is a margin of some input row, with rank
+    error about 1/accuracy of the row count."""
+    m = F.col("ProfitMargin")
+    rows = _costed(summary).filter((F.col("TotalSalesDollars") > 0) & m.between(-100, 100))
+    q = rows.agg(F.count(F.lit(1)).alias("RowCount"),
+                 F.percentile_approx(m, [0.25, 0.5, 0.75], accuracy).alias("_q"))
+    return q.select(F.col("RowCount").cast("bigint").alias("RowCount"),
+                    F.col("_q")[0].alias("P25"), F.col("_q")[1].alias("P50"),
+                    F.col("_q")[2].alias("P75"))
