@@ -37,10 +37,14 @@ def merge_purchase_rollups(a: DataFrame, b: DataFrame) -> DataFrame:
                                       "price_sum")])
 
 
-def pair_totals_from_rollup(rollup: DataFrame) -> DataFrame:
+def pair_totals_from_rollup(rollup: DataFrame, price: str = "weighted") -> DataFrame:
     """Per pair with at least one cost-basis line: smallest Description of those lines,
-    quantity, dollars, weighted unit cost (plain mean when quantity is not positive) and
-    the count of zero-price lines left out."""
+    quantity, dollars, unit cost and the count of zero-price lines left out.
+
+    ``price='weighted'`` is dollars / quantity, with the plain mean of the line prices when
+    quantity is not positive; ``price='mean'`` is always the plain mean of line prices."""
+    if price not in ("weighted", "mean"):
+        raise ValueError(f"unknown price rule: {price}")
     pair = rollup.groupBy(V, B).agg(
         F.min(F.when(F.col("basis_lines") > 0, F.col("Description"))).alias("Description"),
         F.sum("basis_lines").alias("basis_lines"),
@@ -54,18 +58,19 @@ def pair_totals_from_rollup(rollup: DataFrame) -> DataFrame:
     mean = F.col("price_sum").cast("double") / F.col("basis_lines").cast("double")
     return pair.select(
         V, B, "Description",
-        F.when(qty > 0, weighted).otherwise(mean).alias("PurchasePrice"),
+        (F.when(qty > 0, weighted).otherwise(mean) if price == "weighted" else mean)
+        .alias("PurchasePrice"),
         "TotalPurchaseQuantity", "TotalPurchaseDollars",
         F.col("ZeroPriceRowsExcluded").cast("bigint").alias("ZeroPriceRowsExcluded"),
     )
 
 
-def purchase_pair_totals(purchases: DataFrame) -> DataFrame:
+def purchase_pair_totals(purchases: DataFrame, price: str = "weighted") -> DataFrame:
     """Per (vendor, brand), totals over the lines that carry a cost basis.
 
     Two steps: per (pair, Description) on the raw lines, then per pair on that small
     result. Pairs with only zero-price lines are dropped."""
-    return pair_totals_from_rollup(purchase_desc_rollup(purchases))
+    return pair_totals_from_rollup(purchase_desc_rollup(purchases), price)
 
 
 def zero_price_audit(purchases: DataFrame) -> DataFrame:

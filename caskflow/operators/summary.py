@@ -54,9 +54,9 @@ class SummaryParts:
     avg_inventory: DataFrame
 
 
-def summary_parts(src: Sources) -> SummaryParts:
+def summary_parts(src: Sources, price: str = "weighted") -> SummaryParts:
     return SummaryParts(
-        purchase_pairs=purchase_pair_totals(src.purchases),
+        purchase_pairs=purchase_pair_totals(src.purchases, price),
         sales_pairs=sales_pair_totals(src.sales),
         names=vendor_name_map(src),
         prices=price_list_clean(src.prices),
@@ -130,6 +130,7 @@ def build_vendor_summary(parts: SummaryParts,
     return out
 
 
-def vendor_summary(src: Sources) -> DataFrame:
-    """The vendor_summary table for the given cleaned sources (unsorted)."""
-    return build_vendor_summary(summary_parts(src))
+def vendor_summary(src: Sources, price: str = "weighted") -> DataFrame:
+    """The vendor_summary table for the given cleaned sources (unsorted); ``price`` picks
+    the unit-cost rule of purchase_pair_totals."""
+    return build_vendor_summary(summary_parts(src, price))

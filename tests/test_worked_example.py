@@ -126,3 +126,9 @@ def test_weighted_price_falls_back_to_plain_mean(spark):
     src = make_sources(spark, purchase_lines=p)
     r = purchases.purchase_pair_totals(src.purchases).first()
     assert r.PurchasePrice == pytest.approx(6)
+
+
+def test_plain_mean_price_option(src):
+    rows = _by_pair(summary.vendor_summary(src, price="mean"))
+    assert rows[(1, 10)].PurchasePrice == pytest.approx(6)
+    assert rows[(1, 10)].UnsoldInventoryValue == pytest.approx(60)
