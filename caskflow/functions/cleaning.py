@@ -54,3 +54,25 @@ def parse_iso_date(c: str | Column) -> Column:
 def to_volume(c: str | Column) -> Column:
     """Volume text (millilitres) as decimal(18,4); null when not a number, e.g. 'Unknown'."""
     return clean_text(c).try_cast("decimal(18,4)")
+
+
+def _sql_string(text: str) -> str:
+    """A Spark SQL string literal for ``text``, every character written as a \\u escape."""
+    return "'" + "".join(f"\\u{ord(ch):04x}" for ch in text) + "'"
+
+
+def clean_text_sql(column: str) -> str:
+    """clean_text as a SQL expression over a column name."""
+    return f"nullif(btrim(`{column}`, {_sql_string(WHITESPACE_CHARS)}), '')"
+
+
+def parse_iso_date_sql(column: str) -> str:
+    """parse_iso_date as a SQL expression over a column name."""
+    text = clean_text_sql(column)
+    return (f"CASE WHEN translate({text}, '0123456789', '0000000000') = '0000-00-00' "
+            f"THEN try_cast({text} AS DATE) END")
+
+
+def to_volume_sql(column: str) -> str:
+    """to_volume as a SQL expression over a column name."""
+    return f"try_cast({clean_text_sql(column)} AS DECIMAL(18,4))"

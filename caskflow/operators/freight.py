@@ -22,15 +22,14 @@ def with_freight_allocation(pairs: DataFrame, freight: DataFrame) -> DataFrame:
 
     The vendor total is a window over pair rows (a vendor has at most one row per brand),
     and the freight table has one row per vendor, so neither side grows with lines."""
-    vendor_total = F.sum("TotalPurchaseDollars").over(Window.partitionBy(V))
+    vendor_spend = F.sum("TotalPurchaseDollars").over(Window.partitionBy(V))
     f = freight.select(V, F.col("FreightCost").alias("_vendor_freight"))
-    joined = pairs.join(f, V, "left").withColumn("_vendor_spend", vendor_total)
-    alloc = (F.col("_vendor_freight").cast("double")
-             * F.col("TotalPurchaseDollars").cast("double")
-             / F.col("_vendor_spend").cast("double"))
-    ok = F.col("_vendor_freight").isNotNull() & (F.col("_vendor_spend") > 0)
-    return (joined.withColumn("FreightCost", F.when(ok, alloc).otherwise(F.lit(0.0)))
-            .drop("_vendor_freight", "_vendor_spend"))
+    vf = F.col("_vendor_freight")
+    alloc = (vf.cast("double") * F.col("TotalPurchaseDollars").cast("double")
+             / vendor_spend.cast("double"))
+    ok = vf.isNotNull() & (vendor_spend > 0)
+    return pairs.join(f, V, "left").select(
+        *pairs.columns, F.when(ok, alloc).otherwise(F.lit(0.0)).alias("FreightCost"))
 
 
 def pair_freight_allocation(pairs: DataFrame, freight: DataFrame) -> DataFrame:

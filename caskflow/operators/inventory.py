@@ -36,18 +36,16 @@ def with_inventory_allocation(pairs: DataFrame, avg_inventory: DataFrame) -> Dat
     The brand's purchase total is a window over pair rows partitioned by Brand."""
     brand_total = F.sum("TotalPurchaseDollars").over(Window.partitionBy(B))
     inv = avg_inventory.select(B, "AvgInventoryValue")
-    joined = pairs.join(inv, B, "left").withColumn("_brand_spend", brand_total)
-    share = F.when(F.col("_brand_spend") == 0, F.lit(0.0)).otherwise(
-        F.col("TotalPurchaseDollars").cast("double") / F.col("_brand_spend").cast("double"))
-    has_stock = F.col("AvgInventoryValue").isNotNull()
-    out = (joined
-           .withColumn("InventoryShare", F.when(has_stock, share))
-           .withColumn("AllocatedAvgInventoryValue",
-                       F.col("AvgInventoryValue") * F.col("InventoryShare")))
-    turnover = F.when(F.col("AllocatedAvgInventoryValue") > 0,
-                      F.col("TotalPurchaseDollars").cast("double")
-                      / F.col("AllocatedAvgInventoryValue"))
-    return out.withColumn("StockTurnover", turnover).drop("_brand_spend", "AvgInventoryValue")
+    share = F.when(brand_total == 0, F.lit(0.0)).otherwise(
+        F.col("TotalPurchaseDollars").cast("double") / brand_total.cast("double"))
+    with_share = pairs.join(inv, B, "left").select(
+        *pairs.columns, "AvgInventoryValue",
+        F.when(F.col("AvgInventoryValue").isNotNull(), share).alias("InventoryShare"))
+    allocated = F.col("AvgInventoryValue") * F.col("InventoryShare")
+    turnover = F.when(allocated > 0, F.col("TotalPurchaseDollars").cast("double") / allocated)
+    return with_share.select(*pairs.columns, "InventoryShare",
+                             allocated.alias("AllocatedAvgInventoryValue"),
+                             turnover.alias("StockTurnover"))
 
 
 def pair_inventory_allocation(pairs: DataFrame, avg_inventory: DataFrame) -> DataFrame:

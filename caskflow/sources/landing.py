@@ -11,12 +11,14 @@ does not use and pushes the query's filters and column list into the scan.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caskflow.functions.cleaning import clean_text, parse_iso_date, to_volume
+from caskflow.functions.cleaning import (
+    clean_text, clean_text_sql, parse_iso_date_sql, to_volume_sql,
+)
 from caskflow.session import join_path
 from caskflow.sources.schemas import DATE_COLUMNS, RAW_SCHEMAS, RENAMES, TEXT_COLUMNS
 
@@ -52,37 +54,66 @@ def read_raw(spark: SparkSession, name: str, path: str, fmt: str = "parquet") ->
 
 
 def clean_source(name: str, raw: DataFrame) -> DataFrame:
-    """Apply the landing rules to one raw extract; one output row per input row."""
-    cols = []
+    """Apply the landing rules to one raw extract; one output row per input row.
+
+    The projection is passed as SQL expression text in one call, which keeps building a
+    job's plan cheap; the expressions are the same as clean_text, parse_iso_date and
+    to_volume."""
+    exprs = []
     for field in RAW_SCHEMAS[name].fields:
-        c = F.col(field.name)
         if field.name in TEXT_COLUMNS:
-            c = clean_text(c)
+            e = clean_text_sql(field.name)
         elif field.name in DATE_COLUMNS:
-            c = parse_iso_date(c)
+            e = parse_iso_date_sql(field.name)
         elif field.name == "Volume":
-            c = to_volume(c)
-        cols.append(c.alias(RENAMES.get(field.name, field.name)))
-    return raw.select(*cols)
+            e = to_volume_sql(field.name)
+        else:
+            e = f"`{field.name}`"
+        exprs.append(f"{e} AS `{RENAMES.get(field.name, field.name)}`")
+    return raw.selectExpr(*exprs)
 
 
-@dataclass(frozen=True)
-class Sources:
-    """The six cleaned sources, as lazy DataFrames."""
+# Attribute names of Sources and the source each one holds.
+SOURCE_ATTRS = {
+    "purchases": "purchase_lines", "sales": "store_sales", "invoices": "vendor_invoices",
+    "prices": "price_list", "begin_inventory": "begin_inventory",
+    "end_inventory": "end_inventory",
+}
 
-    purchases: DataFrame
-    sales: DataFrame
-    invoices: DataFrame
-    prices: DataFrame
-    begin_inventory: DataFrame
-    end_inventory: DataFrame
+
+class Sources:
+    """The six cleaned sources, as lazy DataFrames.
+
+    Either give the DataFrames directly, or a ``loader(source_name)`` that builds one; a
+    loaded source is built on first use only, so a job that reads one table does not pay
+    for planning the other five."""
+
+    def __init__(self, purchases: DataFrame | None = None, sales: DataFrame | None = None,
+                 invoices: DataFrame | None = None, prices: DataFrame | None = None,
+                 begin_inventory: DataFrame | None = None,
+                 end_inventory: DataFrame | None = None,
+                 loader: Callable[[str], DataFrame] | None = None):
+        given = dict(purchases=purchases, sales=sales, invoices=invoices, prices=prices,
+                     begin_inventory=begin_inventory, end_inventory=end_inventory)
+        self._frames = {k: v for k, v in given.items() if v is not None}
+        self._loader = loader
+
+    def _get(self, attr: str) -> DataFrame:
+        if attr not in self._frames:
+            if self._loader is None:
+                raise AttributeError(f"source {attr} was not given")
+            self._frames[attr] = self._loader(SOURCE_ATTRS[attr])
+        return self._frames[attr]
+
+    purchases = property(lambda self: self._get("purchases"))
+    sales = property(lambda self: self._get("sales"))
+    invoices = property(lambda self: self._get("invoices"))
+    prices = property(lambda self: self._get("prices"))
+    begin_inventory = property(lambda self: self._get("begin_inventory"))
+    end_inventory = property(lambda self: self._get("end_inventory"))
 
     def by_name(self) -> dict[str, DataFrame]:
-        return {
-            "purchase_lines": self.purchases, "store_sales": self.sales,
-            "vendor_invoices": self.invoices, "price_list": self.prices,
-            "begin_inventory": self.begin_inventory, "end_inventory": self.end_inventory,
-        }
+        return {name: self._get(attr) for attr, name in SOURCE_ATTRS.items()}
 
 
 def source_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
@@ -90,12 +121,10 @@ def source_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
 
 
 def load_sources(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> Sources:
-    """Cleaned views of the six extracts found as ``<data_dir>/<name>.<fmt>``."""
-    t = {n: clean_source(n, read_raw(spark, n, source_path(data_dir, n, fmt), fmt))
-         for n in SOURCE_NAMES}
-    return Sources(purchases=t["purchase_lines"], sales=t["store_sales"],
-                   invoices=t["vendor_invoices"], prices=t["price_list"],
-                   begin_inventory=t["begin_inventory"], end_inventory=t["end_inventory"])
+    """Cleaned views of the six extracts found as ``<data_dir>/<name>.<fmt>``, each built
+    when first used."""
+    return Sources(loader=lambda n: clean_source(
+        n, read_raw(spark, n, source_path(data_dir, n, fmt), fmt)))
 
 
 def sources_from_frames(frames: dict[str, DataFrame]) -> Sources:
