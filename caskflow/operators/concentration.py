@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from caskflow.functions import labels
 from caskflow.functions.numeric import MONEY, percent_of, round_half_away, round_money
+from caskflow.functions.scalars import scalar
 
 V, N = "VendorNumber", "VendorName"
 
@@ -59,13 +60,13 @@ def vendor_abc_tiers(purchases: DataFrame,
     cum = _with_cumulative(vendor_spend(purchases))
     tiered = cum.withColumn(
         "ABCTier", labels.abc_tier(round_half_away(percent_of("_running", "_total"), 2), cuts))
-    raw_total = _priced(purchases).agg(F.sum("Dollars").alias("_raw"))
+    raw_total = scalar(_priced(purchases).agg(F.sum("Dollars")))
     per_tier = tiered.groupBy("ABCTier").agg(F.count(F.lit(1)).alias("VendorCount"),
                                              F.sum("Spend").alias("_tier_spend"))
-    return per_tier.crossJoin(F.broadcast(raw_total)).select(
+    return per_tier.select(
         "ABCTier", F.col("VendorCount").cast("bigint").alias("VendorCount"),
         round_money("_tier_spend").alias("TierSpend"),
-        round_half_away(percent_of("_tier_spend", "_raw"), 1).alias("TierSharePct"))
+        round_half_away(percent_of("_tier_spend", raw_total), 1).alias("TierSharePct"))
 
 
 def top_vendor_spend_share(purchases: DataFrame, n: int = 10) -> DataFrame:
@@ -73,8 +74,8 @@ def top_vendor_spend_share(purchases: DataFrame, n: int = 10) -> DataFrame:
     spend = _priced(purchases).groupBy(V).agg(F.sum("Dollars").alias("Spend"))
     top = spend.orderBy(F.col("Spend").desc_nulls_last()).limit(n).agg(
         F.sum("Spend").alias("TopSpend"))
-    total = spend.agg(F.sum("Spend").alias("TotalSpend"))
-    return top.crossJoin(total).select(
+    total = scalar(spend.agg(F.sum("Spend")))
+    return top.withColumn("TotalSpend", total).select(
         F.coalesce("TopSpend", F.lit(0)).cast(MONEY).alias("TopSpend"),
         F.coalesce("TotalSpend", F.lit(0)).cast(MONEY).alias("TotalSpend"),
         percent_of("TopSpend", "TotalSpend").alias("TopSharePct"))

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caskflow.functions.scalars import scalar
+
 B = "Brand"
 
 
@@ -22,42 +24,36 @@ def brand_demand_forecast(sales: DataFrame, level_months: int = 3) -> DataFrame:
     Seasonality is a portfolio index per calendar month: that month's total units over the
     mean monthly total (1 when a month was never seen). A brand's level is the mean of its
     deseasonalised units over the last ``level_months`` months, a month without sales
-    counting 0; the forecast is level x the index of the target month. Everything is an
-    aggregate over (brand, month) rows, so the work after the first shuffle is bounded by
-    brands x months."""
+    counting 0; the forecast is level x the index of the target month.
+
+    The level is a sum over the brand's own month rows inside the window divided by the
+    window length, so no month is filled in for a brand. The index table has at most one
+    row per calendar month (12), which is the bound that lets it be broadcast; the last
+    month and the target month's index are scalar subqueries."""
     units = brand_monthly_units(sales)
     totals = units.groupBy("Month").agg(F.sum("Units").alias("_total"))
-    bounds = totals.agg(F.max("Month").alias("_last"),
-                        F.avg("_total").alias("_mean_total"))
-    cal = (totals.crossJoin(bounds)
-           .groupBy(F.month("Month").alias("_cal"))
-           .agg((F.avg("_total") / F.first("_mean_total")).alias("_index")))
-    target = bounds.select(
-        "_last", F.add_months("_last", 1).alias("ForecastMonth"))
-    window_months = target.select(
-        F.explode(F.sequence(F.add_months("_last", 1 - level_months), F.col("_last"),
-                             F.expr("interval 1 month"))).alias("Month"))
-    brands = units.select(B).distinct()
-    recent = (brands.crossJoin(F.broadcast(window_months))
-              .join(units, [B, "Month"], "left")
-              .join(F.broadcast(cal), F.month("Month") == F.col("_cal"), "left")
-              .withColumn("_idx", F.coalesce(F.col("_index"), F.lit(1.0)))
-              .withColumn("_deseason",
-                          F.when(F.col("_idx") > 0,
-                                 F.coalesce(F.col("Units"), F.lit(0)).cast("double")
-                                 / F.col("_idx")).otherwise(F.lit(0.0))))
-    level = recent.groupBy(B).agg(
-        F.avg("_deseason").alias("Level"),
-        F.sum(F.coalesce(F.col("Units"), F.lit(0))).cast("bigint").alias("RecentUnits"))
-    history = units.groupBy(B).agg(F.count(F.lit(1)).alias("HistoryMonths"),
-                                   F.max("Month").alias("LastSaleMonth"))
-    tgt_index = (target.join(F.broadcast(cal), F.month("ForecastMonth") == F.col("_cal"),
-                             "left")
-                 .select("ForecastMonth",
-                         F.coalesce(F.col("_index"), F.lit(1.0)).alias("SeasonalIndex")))
-    return (level.join(history, B).crossJoin(F.broadcast(tgt_index)).select(
-        B, F.date_format("ForecastMonth", "yyyy-MM").alias("ForecastMonth"),
+    last = scalar(totals.agg(F.max("Month")))
+    mean_total = scalar(totals.agg(F.avg("_total")))
+    cal = (totals.groupBy(F.month("Month").alias("_cal"))
+           .agg((F.avg("_total") / mean_total).alias("_index")))
+    forecast_month = F.add_months(last, 1)
+    target_index = F.coalesce(
+        scalar(cal.filter(F.col("_cal") == F.month(forecast_month)).select("_index")),
+        F.lit(1.0))
+    idx = F.coalesce(F.col("_index"), F.lit(1.0))
+    in_window = F.col("Month") >= F.add_months(last, 1 - level_months)
+    deseason = F.when(idx > 0, F.col("Units").cast("double") / idx).otherwise(F.lit(0.0))
+    per_brand = (units.join(F.broadcast(cal), F.month("Month") == F.col("_cal"), "left")
+                 .groupBy(B).agg(
+                     (F.coalesce(F.sum(F.when(in_window, deseason)), F.lit(0.0))
+                      / F.lit(float(level_months))).alias("Level"),
+                     F.coalesce(F.sum(F.when(in_window, F.col("Units"))), F.lit(0))
+                     .cast("bigint").alias("RecentUnits"),
+                     F.count(F.lit(1)).alias("HistoryMonths"),
+                     F.max("Month").alias("LastSaleMonth")))
+    return per_brand.select(
+        B, F.date_format(forecast_month, "yyyy-MM").alias("ForecastMonth"),
         F.col("HistoryMonths").cast("bigint").alias("HistoryMonths"),
         F.date_format("LastSaleMonth", "yyyy-MM").alias("LastSaleMonth"),
-        "RecentUnits", "Level", "SeasonalIndex",
-        (F.col("Level") * F.col("SeasonalIndex")).alias("ForecastUnits")))
+        "RecentUnits", "Level", target_index.alias("SeasonalIndex"),
+        (F.col("Level") * target_index).alias("ForecastUnits"))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from caskflow.functions.scalars import side_by_side
+
 B = "Brand"
 
 
@@ -34,7 +36,7 @@ def price_list_quality(prices: DataFrame) -> DataFrame:
     brands = per_brand.agg(F.count(F.lit(1)).alias("distinct_brands"),
                            F.coalesce(F.max(F.col("n") > 1), F.lit(False))
                            .alias("brand_fanout"))
-    return totals.crossJoin(brands)
+    return side_by_side(totals, brands)
 
 
 def price_list_repeated_brands(prices: DataFrame) -> DataFrame:

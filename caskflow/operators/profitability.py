@@ -9,6 +9,7 @@ from caskflow.functions import labels
 from caskflow.functions.numeric import (
     MONEY, exact_sum, percent_of, round_half_away, round_money,
 )
+from caskflow.functions.scalars import scalar
 
 V, B, N = "VendorNumber", "Brand", "VendorName"
 
@@ -81,15 +82,15 @@ def margin_quartiles(summary: DataFrame, buckets: int = 4) -> DataFrame:
     rows = (_costed(summary).filter((F.col("TotalSalesDollars") > 0) & m.between(-100, 100))
             .select(V, B, "ProfitMargin"))
     pos = margin_positions(rows, "ProfitMargin", [V, B])
-    total = rows.agg(F.count(F.lit(1)).alias("_N"))
+    n_rows = scalar(rows.agg(F.count(F.lit(1))))
     k = F.lit(buckets)
-    base = F.floor(F.col("_N") / k)
-    extra = F.col("_N") - base * k
+    base = F.floor(n_rows / k)
+    extra = n_rows - base * k
     big = (base + 1) * extra
     p = F.col("_pos")
     q = F.when(p <= big, F.ceil(p / (base + 1))).otherwise(
         extra + F.ceil(F.try_divide(p - big, base)))
-    grouped = pos.crossJoin(F.broadcast(total)).withColumn("Quartile", q.cast("bigint"))
+    grouped = pos.withColumn("Quartile", q.cast("bigint"))
     out = grouped.groupBy("Quartile").agg(
         F.count(F.lit(1)).alias("SKUCount"), F.min(m).alias("_min"),
         exact_sum(m).alias("_sum"), F.max(m).alias("_max"))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caskflow.functions.labels import SLA_DAYS
+from caskflow.functions.scalars import scalar
 
 V, PO, B = "VendorNumber", "PONumber", "Brand"
 
@@ -43,7 +44,7 @@ def po_late_receipt_risk(purchases: DataFrame, sla_days: int = SLA_DAYS,
     po = po.withColumn("_yy", F.coalesce(F.col("_y"), F.lit(0.0)))
     po = po.withColumn("_month", F.month("PODate"))
 
-    base = po.agg((F.sum("_yy") / F.greatest(F.sum("_n"), F.lit(1.0))).alias("_base"))
+    base = scalar(po.agg(F.sum("_yy") / F.greatest(F.sum("_n"), F.lit(1.0))))
     k = F.lit(prior_weight)
 
     def smoothed(late: Column, n: Column) -> Column:
@@ -54,12 +55,12 @@ def po_late_receipt_risk(purchases: DataFrame, sla_days: int = SLA_DAYS,
     po_brands = lines.select(V, PO, B).filter(F.col(B).isNotNull()).distinct().join(
         po.select(V, PO, "_yy", "_n"), [V, PO])
     by_brand = po_brands.groupBy(B).agg(F.sum("_yy").alias("_bl"), F.sum("_n").alias("_bn"))
-    brand_rate = (po_brands.join(by_brand, B).crossJoin(F.broadcast(base))
+    brand_rate = (po_brands.join(by_brand, B).withColumn("_base", base)
                   .withColumn("_r", smoothed(F.col("_bl") - F.col("_yy"),
                                              F.col("_bn") - F.col("_n")))
                   .groupBy(V, PO).agg(F.avg("_r").alias("BrandMixLateRate")))
 
-    scored = (po.crossJoin(F.broadcast(base)).join(by_vendor, V).join(by_month, "_month")
+    scored = (po.withColumn("_base", base).join(by_vendor, V).join(by_month, "_month")
               .join(brand_rate, [V, PO], "left")
               .withColumn("VendorLateRate", smoothed(F.col("_vl") - F.col("_yy"),
                                                      F.col("_vn") - F.col("_n")))

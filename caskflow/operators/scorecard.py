@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caskflow.functions.numeric import MONEY, exact_sum, percent_of
+from caskflow.functions.scalars import scalar
 
 V, B, N = "VendorNumber", "Brand", "VendorName"
 
@@ -13,7 +14,7 @@ V, B, N = "VendorNumber", "Brand", "VendorName"
 def vendor_scorecard(summary: DataFrame, lead_time: DataFrame, otif: DataFrame,
                      names: DataFrame) -> DataFrame:
     """One row per vendor: spend, sales, profit, unsold capital, freight, lead time and
-    on-time delivery. The spend share divides by a one-row total, broadcast to every task."""
+    on-time delivery. The spend share divides by the total spend, a scalar subquery."""
     costed = F.col("CostBasisAvailable") == 1
     per_v = summary.filter(F.col(V).isNotNull()).groupBy(V).agg(
         F.count(F.lit(1)).alias("Pairs"),
@@ -24,17 +25,17 @@ def vendor_scorecard(summary: DataFrame, lead_time: DataFrame, otif: DataFrame,
         F.sum(F.when(costed, F.col("TotalSalesDollars"))).alias("_costed_sales"),
         F.coalesce(exact_sum("UnsoldInventoryValue"), F.lit(0.0)).alias("UnsoldValue"),
         F.coalesce(exact_sum("FreightCost"), F.lit(0.0)).alias("FreightCost"))
-    total = per_v.agg(F.sum("PurchaseDollars").alias("_all_spend"))
+    total = scalar(per_v.agg(F.sum("PurchaseDollars")))
     lt = lead_time.select(V, "AvgLeadTimeDays")
     ot = otif.select(V, "OTIFRatePct", "VendorReliabilityTier")
-    j = (per_v.crossJoin(F.broadcast(total)).join(names, V, "left")
+    j = (per_v.join(names, V, "left")
          .join(lt, V, "left").join(ot, V, "left"))
     return j.select(
         V, N, F.col("Pairs").cast("bigint").alias("Pairs"), "PurchaseDollars",
         "SalesDollars", "GrossProfit",
         percent_of("GrossProfit", "_costed_sales").alias("MarginPct"),
         "UnsoldValue", "FreightCost",
-        percent_of("PurchaseDollars", "_all_spend").alias("SpendSharePct"),
+        percent_of("PurchaseDollars", total).alias("SpendSharePct"),
         "AvgLeadTimeDays", "OTIFRatePct", "VendorReliabilityTier")
 
 

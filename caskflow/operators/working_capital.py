@@ -9,6 +9,7 @@ from caskflow.functions import labels
 from caskflow.functions.numeric import (
     exact_sum, micro_units, percent_of, round_half_away, round_money,
 )
+from caskflow.functions.scalars import scalar
 
 V, B, N = "VendorNumber", "Brand", "VendorName"
 
@@ -93,8 +94,8 @@ def top_vendor_unsold_share(summary: DataFrame, n: int = 10) -> DataFrame:
     g = _costed(summary).groupBy(N).agg(
         F.coalesce(F.sum(micro_units("UnsoldInventoryValue")), F.lit(0)).alias("_micro"))
     top = g.orderBy(F.col("_micro").desc()).limit(n).agg(F.sum("_micro").alias("_top"))
-    total = g.agg(F.sum("_micro").alias("_all"))
+    total = scalar(g.agg(F.sum("_micro")))
     top_v = F.coalesce(F.col("_top"), F.lit(0)).cast("double") / F.lit(1e6)
-    all_v = F.coalesce(F.col("_all"), F.lit(0)).cast("double") / F.lit(1e6)
-    return top.crossJoin(total).select(top_v.alias("TopUnsold"), all_v.alias("TotalUnsold"),
+    all_v = F.coalesce(total, F.lit(0)).cast("double") / F.lit(1e6)
+    return top.select(top_v.alias("TopUnsold"), all_v.alias("TotalUnsold"),
                                        percent_of(top_v, all_v).alias("TopSharePct"))

@@ -1,6 +1,7 @@
 """Physical plan checks over every job that reads the extracts: no Python evaluation,
-no sort-based (string-buffer) aggregation straight over scanned fact rows, and no
-whole-table window over fact rows that were not reduced first."""
+no join that pairs every row with every other (cartesian or nested-loop), no sort-based
+(string-buffer) aggregation straight over scanned fact rows, and no whole-table window over
+fact rows that were not reduced first. Scalar subqueries are checked like the main plan."""
 
 import inspect
 
@@ -15,6 +16,7 @@ JOB_NAMES = sorted(n for n, f in inspect.getmembers(jobs, inspect.isfunction)
                    and n not in WRITING and n != "run_folder")
 PYTHON_NODES = ("EvalPython", "FlatMapGroupsInPandas", "MapInPandas", "FlatMapCoGroups",
                 "MapInArrow", "PythonUDF")
+PAIRING_JOINS = ("CartesianProduct", "BroadcastNestedLoopJoin")
 # The tables that grow without bound with the data; the catalogue and stock snapshots do not.
 FACT_TABLES = ("store_sales", "purchase_lines", "vendor_invoices")
 REDUCERS = ("HashAggregate", "SortAggregate", "ObjectHashAggregate", "TakeOrderedAndProject",
@@ -48,6 +50,9 @@ def _walk(node):
     yield node
     for c in _children(node):
         yield from _walk(c)
+    subs = node.subqueries()
+    for i in range(subs.size()):
+        yield from _walk(subs.apply(i))
 
 
 @pytest.mark.parametrize("job", JOB_NAMES)
@@ -56,6 +61,7 @@ def test_plan_shape(spark, data_root, job):
     for node in _walk(plan):
         name = node.nodeName()
         assert not any(p in name for p in PYTHON_NODES), f"{job}: Python node {name}"
+        assert name not in PAIRING_JOINS, f"{job}: {name} join"
         if name == "SortAggregate":
             kids = _children(node)
             assert not any(_reaches_scan_unreduced(k, stop_at_exchange=True) for k in kids), \
