@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caskflow.functions.numeric import MONEY
@@ -20,15 +20,17 @@ def with_freight_allocation(pairs: DataFrame, freight: DataFrame) -> DataFrame:
     """Add FreightCost to purchase pair totals: vendor freight times the pair's share of the
     vendor's purchase dollars; 0 without a freight row or with non-positive spend.
 
-    The vendor total is a window over pair rows (a vendor has at most one row per brand),
-    and the freight table has one row per vendor, so neither side grows with lines."""
-    vendor_spend = F.sum("TotalPurchaseDollars").over(Window.partitionBy(V))
-    f = freight.select(V, F.col("FreightCost").alias("_vendor_freight"))
-    vf = F.col("_vendor_freight")
+    The vendor's spend is a grouped sum (partially aggregated, so a vendor with a large
+    share of the pairs is still summed across many tasks), put next to its freight and
+    joined back to the pairs on the vendor: one row per vendor, which AQE broadcasts when
+    it is small and otherwise splits by its skew handling."""
+    vendor = (pairs.groupBy(V).agg(F.sum("TotalPurchaseDollars").alias("_vendor_spend"))
+              .join(freight.select(V, F.col("FreightCost").alias("_vendor_freight")), V))
+    vf, spend = F.col("_vendor_freight"), F.col("_vendor_spend")
     alloc = (vf.cast("double") * F.col("TotalPurchaseDollars").cast("double")
-             / vendor_spend.cast("double"))
-    ok = vf.isNotNull() & (vendor_spend > 0)
-    return pairs.join(f, V, "left").select(
+             / spend.cast("double"))
+    ok = vf.isNotNull() & (spend > 0)
+    return pairs.join(vendor, V, "left").select(
         *pairs.columns, F.when(ok, alloc).otherwise(F.lit(0.0)).alias("FreightCost"))
 
 

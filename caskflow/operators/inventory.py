@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caskflow.functions.numeric import MONEY
@@ -33,12 +33,14 @@ def with_inventory_allocation(pairs: DataFrame, avg_inventory: DataFrame) -> Dat
     """Add InventoryShare, AllocatedAvgInventoryValue (null when the brand has no stock row)
     and StockTurnover to purchase pair totals.
 
-    The brand's purchase total is a window over pair rows partitioned by Brand."""
-    brand_total = F.sum("TotalPurchaseDollars").over(Window.partitionBy(B))
-    inv = avg_inventory.select(B, "AvgInventoryValue")
+    The brand's purchase total is a grouped sum over pair rows, kept for stocked brands
+    and joined back to the pairs on Brand, one row per brand."""
+    brand = (pairs.groupBy(B).agg(F.sum("TotalPurchaseDollars").alias("_brand_total"))
+             .join(avg_inventory.select(B, "AvgInventoryValue"), B))
+    brand_total = F.col("_brand_total")
     share = F.when(brand_total == 0, F.lit(0.0)).otherwise(
         F.col("TotalPurchaseDollars").cast("double") / brand_total.cast("double"))
-    with_share = pairs.join(inv, B, "left").select(
+    with_share = pairs.join(brand, B, "left").select(
         *pairs.columns, "AvgInventoryValue",
         F.when(F.col("AvgInventoryValue").isNotNull(), share).alias("InventoryShare"))
     allocated = F.col("AvgInventoryValue") * F.col("InventoryShare")
