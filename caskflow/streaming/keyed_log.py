@@ -1,8 +1,15 @@
-"""A keyed table kept as a log of per-batch updates.
+"""A keyed table kept as a log of per-batch updates, with periodic compaction.
 
 Every micro-batch writes the new full values of the keys it changed into
 ``<root>/updates/batch=<id>``; the current table is the latest row per key. Writing a batch
 folder with overwrite makes a replayed batch idempotent.
+
+Compaction writes the current table as of batch ``n`` into ``<root>/snapshots/upto=<n>``
+(each row keeps the batch it came from). A read then lists and scans only the newest
+complete snapshot and the update folders after it, so read cost is bounded by the table
+size plus the recent batches, not by the whole history.
+Older folders are left in place, so a reader that started before a compaction still sees a
+complete log.
 """
 
 from __future__ import annotations
@@ -13,26 +20,84 @@ from pyspark.sql import functions as F
 from caskflow.session import join_path
 
 BATCH = "batch"
+UPTO = "upto"
 
 
 class KeyedLog:
-    def __init__(self, root: str, keys: list[str]):
+    def __init__(self, root: str, keys: list[str], compact_every: int | None = None):
         self.root = root
         self.keys = keys
+        self.compact_every = compact_every
 
     @property
     def updates(self) -> str:
         return join_path(self.root, "updates")
 
+    @property
+    def snapshots(self) -> str:
+        return join_path(self.root, "snapshots")
+
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
+        """Store a batch's changed keys, then compact when ``batch_id`` is due."""
         df.write.mode("overwrite").parquet(join_path(self.updates, f"{BATCH}={batch_id}"))
+        if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
+            self.compact(df.sparkSession, batch_id)
+
+    def compact(self, spark: SparkSession, upto: int) -> None:
+        """Write the table as of batch ``upto`` as a snapshot (overwrite: a replay of the
+        same batch writes the same snapshot)."""
+        current = self._latest(self._log(spark, upto))
+        current.write.mode("overwrite").parquet(join_path(self.snapshots, f"{UPTO}={upto}"))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The latest value of every key; the window is partitioned by the key columns."""
-        log = spark.read.parquet(self.updates)
+        return self._latest(self._log(spark)).drop(BATCH)
+
+    def _log(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
+        """Snapshot rows plus update rows after it, each with its batch, up to ``upto``.
+
+        Only the folders that are needed are handed to the reader, so neither listing nor
+        scanning touches the batches a snapshot already holds."""
+        snaps = {n: p for n, p in _numbered_folders(spark, self.snapshots, UPTO, True).items()
+                 if upto is None or n < upto}
+        base = max(snaps) if snaps else None
+        newer = [p for n, p in sorted(_numbered_folders(spark, self.updates, BATCH).items())
+                 if (base is None or n > base) and (upto is None or n <= upto)]
+        parts = []
+        if base is not None:
+            parts.append(spark.read.parquet(snaps[base]))
+        if newer or base is None:
+            reader = spark.read.option("basePath", self.updates)
+            parts.append(reader.parquet(*newer) if newer else reader.parquet(self.updates))
+        log = parts[0]
+        for part in parts[1:]:
+            log = log.unionByName(part)
+        return log
+
+    def _latest(self, log: DataFrame) -> DataFrame:
         w = Window.partitionBy(*self.keys).orderBy(F.col(BATCH).desc())
-        return (log.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1)
-                .drop("_rn", BATCH))
+        return log.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+
+
+def _numbered_folders(spark: SparkSession, root: str, name: str,
+                      complete_only: bool = False) -> dict[int, str]:
+    """``{n: path}`` for the ``<name>=<n>`` folders directly under ``root`` (one listing of
+    folder names; with ``complete_only``, only folders whose write finished)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return {}
+    found = {}
+    for status in fs.listStatus(path):
+        child = status.getPath()
+        label, _, n = child.getName().partition("=")
+        if not status.isDirectory() or label != name or not n.isdigit():
+            continue
+        if complete_only and not fs.exists(jvm.org.apache.hadoop.fs.Path(child, "_SUCCESS")):
+            continue
+        found[int(n)] = join_path(root, child.getName())
+    return found
 
 
 def first_failed_rule(rules: list[tuple[str, object]]):

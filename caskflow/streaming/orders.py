@@ -10,18 +10,20 @@ from caskflow.session import join_path
 from caskflow.sources.landing import clean_source
 from caskflow.sources.schemas import RAW_SCHEMAS
 from caskflow.streaming.keyed_log import KeyedLog
-from caskflow.streaming.sales import _trigger, _use_rocksdb_state
+from caskflow.streaming.sales import COMPACT_EVERY, _trigger, _use_rocksdb_state
 
 ORDER_KEYS = ["VendorNumber", "PONumber"]
 
 
 def start_order_receipts(spark: SparkSession, inbox: str, out_root: str, checkpoint: str,
                          max_files_per_trigger: int | None = None,
-                         available_now: bool = True) -> StreamingQuery:
+                         available_now: bool = True,
+                         compact_every: int | None = COMPACT_EVERY) -> StreamingQuery:
     """Maintain per-order first order date, first and last receipt and line count.
 
     The state holds four values per open or closed order; a later line of a known order can
-    move any of them, so the changed orders are upserted after every batch."""
+    move any of them, so the changed orders are upserted after every batch, and the stored
+    table is compacted every ``compact_every`` batches."""
     _use_rocksdb_state(spark)
     reader = (spark.readStream.schema(RAW_SCHEMAS["purchase_lines"])
               .option("recursiveFileLookup", "true"))
@@ -33,7 +35,7 @@ def start_order_receipts(spark: SparkSession, inbox: str, out_root: str, checkpo
     orders = lines.groupBy(*ORDER_KEYS).agg(
         F.min("PODate").alias("PODate"), F.min("ReceivingDate").alias("FirstReceivingDate"),
         F.max("ReceivingDate").alias("LastReceivingDate"), F.count(F.lit(1)).alias("Lines"))
-    log = KeyedLog(join_path(out_root, "purchase_orders"), ORDER_KEYS)
+    log = KeyedLog(join_path(out_root, "purchase_orders"), ORDER_KEYS, compact_every)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         log.write_batch(batch, batch_id)

@@ -14,6 +14,8 @@ from caskflow.sources.schemas import RAW_SCHEMAS
 from caskflow.streaming.keyed_log import KeyedLog, first_failed_rule
 
 MONTH_KEYS = ["VendorNumber", "Brand", "YearMonth"]
+# Batches between compactions of a stored keyed table.
+COMPACT_EVERY = 16
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -80,13 +82,15 @@ def _use_rocksdb_state(spark: SparkSession) -> None:
 
 def start_sales_monthly(spark: SparkSession, inbox: str, out_root: str, checkpoint: str,
                         max_files_per_trigger: int | None = None,
-                        available_now: bool = True) -> StreamingQuery:
+                        available_now: bool = True,
+                        compact_every: int | None = COMPACT_EVERY) -> StreamingQuery:
     """Keep units and dollars per (vendor, brand, sale month) current.
 
     A stateful aggregation holds one running total per month key (bounded by vendors x
     brands x months, not by lines) and emits only the keys a batch changed; those are
     upserted into the stored table. A late line updates its own sale month, however old:
-    there is no watermark, because no line may be dropped."""
+    there is no watermark, because no line may be dropped. Every ``compact_every`` batches
+    the stored table is compacted into one snapshot, so reads stay bounded."""
     _use_rocksdb_state(spark)
     lines = read_sales_stream(spark, inbox, max_files_per_trigger).filter(
         F.col("VendorNumber").isNotNull() & F.col("Brand").isNotNull()
@@ -94,7 +98,7 @@ def start_sales_monthly(spark: SparkSession, inbox: str, out_root: str, checkpoi
     monthly = lines.groupBy("VendorNumber", "Brand",
                             F.date_format("SalesDate", "yyyy-MM").alias("YearMonth")).agg(
         F.sum("SalesQuantity").alias("_q"), F.sum("SalesDollars").alias("_d"))
-    log = KeyedLog(join_path(out_root, "vendor_sales_monthly"), MONTH_KEYS)
+    log = KeyedLog(join_path(out_root, "vendor_sales_monthly"), MONTH_KEYS, compact_every)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         log.write_batch(batch.select(
