@@ -10,6 +10,7 @@ from caskflow.functions.numeric import (
     MONEY, exact_sum, percent_of, round_half_away, round_money,
 )
 from caskflow.functions.scalars import scalar
+from caskflow.session import checkpoint_dir
 
 V, B, N = "VendorNumber", "Brand", "VendorName"
 
@@ -52,26 +53,33 @@ def negative_margin_skus(summary: DataFrame, min_sales: float = 50000, n: int =
 
 
 def margin_positions(rows: DataFrame, value: str, keys: list[str],
-                     bucket_width: float = 0.01) -> DataFrame:
+                     parts: int | None = None) -> DataFrame:
     """Give every row its 1-based position in ascending ``value`` order (ties by ``keys``)
     without sorting all rows in one task.
 
-    Rows are cut into value buckets of ``bucket_width``; bucket counts give each bucket's
-    starting offset (a small table, one row per bucket), and positions inside a bucket come
-    from a row_number window partitioned by bucket. Margins lie in [-100, 100], so there
-    are at most 20,001 buckets whatever the row count."""
-    b = F.floor(F.col(value) / F.lit(bucket_width)).cast("bigint")
-    with_bucket = rows.withColumn("_bucket", b)
-    counts = with_bucket.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.withColumn(
-        "_offset",
-        F.sum("_n").over(Window.orderBy("_bucket")
-                         .rowsBetween(Window.unboundedPreceding, -1))).select(
-        "_bucket", F.coalesce("_offset", F.lit(0)).alias("_offset"))
+    Rows are range-partitioned on the whole sort key (value, then keys), so a value shared
+    by a third of the rows is still split across partitions by its keys. Each partition is
+    sorted and its rows numbered in that order; partition counts give every partition its
+    starting offset (one row per partition, the bound that lets them be broadcast). The
+    numbered rows are checkpointed into the shared folder once, so the counts and the
+    positions come from the same partition assignment, even if a task is retried."""
+    spark = rows.sparkSession
+    checkpoint_dir(spark)
+    n = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(value).asc()] + [F.col(k).asc_nulls_last() for k in keys]
-    local = F.row_number().over(Window.partitionBy("_bucket").orderBy(*order))
-    return (with_bucket.join(F.broadcast(offsets), "_bucket")
-            .withColumn("_pos", F.col("_offset") + local).drop("_bucket", "_offset"))
+    part = F.spark_partition_id().cast("bigint")
+    numbered = (rows.repartitionByRange(n, *order).sortWithinPartitions(*order)
+                .withColumn("_part", part)
+                .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(part, 33))
+                .checkpoint())
+    counts = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select(
+        "_part", F.coalesce(F.sum("_n").over(
+            Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0)).alias("_offset"))
+    return (numbered.join(F.broadcast(offsets), "_part")
+            .withColumn("_pos", F.col("_offset") + F.col("_local") + 1)
+            .drop("_part", "_local", "_offset"))
 
 
 def margin_quartiles(summary: DataFrame, buckets: int = 4) -> DataFrame:
