@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caskflow.functions.scalars import side_by_side
@@ -10,21 +10,20 @@ from caskflow.functions.scalars import side_by_side
 B = "Brand"
 
 
-def _ranked(prices: DataFrame) -> DataFrame:
-    w = Window.partitionBy(B).orderBy(F.col("Description").asc_nulls_last(),
-                                      F.col("Price").desc_nulls_last(),
-                                      F.col("Volume").asc_nulls_last())
-    return prices.filter(F.col(B).isNotNull()).withColumn("_rn", F.row_number().over(w))
-
-
 def price_list_clean(prices: DataFrame) -> DataFrame:
-    """One row per Brand: smallest Description, then highest Price, then smallest Volume.
-
-    The window is partitioned by Brand over the catalogue, which grows only with the
-    number of products, so joining this result never multiplies rows."""
-    return (_ranked(prices).filter(F.col("_rn") == 1)
-            .select(B, "Description", F.col("Price").alias("ActualPrice"),
-                    F.col("Volume").cast("decimal(18,4)").alias("Volume")))
+    """One row per Brand: smallest Description, then highest Price, then smallest Volume,
+    nulls last in each.
+
+    The pick is a min over a struct that spells that order (a null flag before each value,
+    the price negated), so it is an aggregate that combines map-side: a brand listed on a
+    third of the rows never lands in one task. One row per brand means joining this result
+    never multiplies rows."""
+    d, p, v = F.col("Description"), F.col("Price"), F.col("Volume")
+    best = F.min(F.struct(d.isNull(), d, p.isNull(), -p, v.isNull(), v, p.alias("_price")))
+    return (prices.filter(F.col(B).isNotNull()).groupBy(B).agg(best.alias("_b"))
+            .select(B, F.col("_b.Description").alias("Description"),
+                    F.col("_b._price").alias("ActualPrice"),
+                    F.col("_b.Volume").cast("decimal(18,4)").alias("Volume")))
 
 
 def price_list_quality(prices: DataFrame) -> DataFrame:

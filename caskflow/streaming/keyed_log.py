@@ -14,7 +14,7 @@ complete log.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caskflow.session import join_path
@@ -50,7 +50,7 @@ class KeyedLog:
         current.write.mode("overwrite").parquet(join_path(self.snapshots, f"{UPTO}={upto}"))
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The latest value of every key; the window is partitioned by the key columns."""
+        """The latest value of every key."""
         return self._latest(self._log(spark)).drop(BATCH)
 
     def _log(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
@@ -75,8 +75,13 @@ class KeyedLog:
         return log
 
     def _latest(self, log: DataFrame) -> DataFrame:
-        w = Window.partitionBy(*self.keys).orderBy(F.col(BATCH).desc())
-        return log.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+        """The row of the highest batch per key, as a max over (batch, values) structs: an
+        aggregate that combines map-side, so a key changed in every batch is never sorted
+        or gathered in one task."""
+        values = [c for c in log.columns if c not in self.keys and c != BATCH]
+        newest = F.max(F.struct(F.col(BATCH), *[F.col(c) for c in values])).alias("_v")
+        return log.groupBy(*self.keys).agg(newest).select(
+            *[F.col(c) if c in self.keys else F.col("_v")[c].alias(c) for c in log.columns])
 
 
 def _numbered_folders(spark: SparkSession, root: str, name: str,
