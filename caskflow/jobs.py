@@ -8,6 +8,7 @@ operators in ``caskflow.operators``.
 from __future__ import annotations
 
 import uuid
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,6 +35,22 @@ def _orders(src: Sources) -> DataFrame:
     return purchases.purchase_order_receipts(src.purchases)
 
 
+def _summary_from(src: Sources, names_map: DataFrame, pairs: DataFrame) -> DataFrame:
+    """vendor_summary built on an already computed name map and purchase pair totals."""
+    parts = replace(summary.summary_parts(src), names=names_map, purchase_pairs=pairs)
+    return summary.build_vendor_summary(parts)
+
+
+def _kept(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """``df`` computed once and checkpointed into the shared folder.
+
+    The one-row records read the same pair, order and vendor tables from many aggregates;
+    without this each of them would re-derive its table from the raw lines, scanning the
+    largest tables again every time."""
+    checkpoint_dir(spark)
+    return df.checkpoint()
+
+
 # Names and catalogue -------------------------------------------------------------------
 
 def vendor_entity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -310,18 +327,21 @@ def kpi_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def integrity_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     src = _src(spark, data_dir)
-    nm = names.vendor_name_map(src)
-    return quality.integrity_checks(src, _summary(src), sales.vendor_sales_monthly(src.sales, nm),
-                                    delivery.vendor_otif(_orders(src), nm))
+    nm = _kept(spark, names.vendor_name_map(src))
+    pp = _kept(spark, purchases.purchase_pair_totals(src.purchases))
+    return quality.integrity_checks(
+        src, _kept(spark, _summary_from(src, nm, pp)),
+        _kept(spark, sales.vendor_sales_monthly(src.sales, nm)),
+        _kept(spark, delivery.vendor_otif(_orders(src), nm)))
 
 
 def validation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     src = _src(spark, data_dir)
-    nm = names.vendor_name_map(src)
-    orders = _orders(src)
-    pp = purchases.purchase_pair_totals(src.purchases)
+    nm = _kept(spark, names.vendor_name_map(src))
+    orders = _kept(spark, _orders(src))
+    pp = _kept(spark, purchases.purchase_pair_totals(src.purchases))
     return quality.validation_metrics(
-        src, _summary(src), names.vendor_name_variants(src),
+        src, _kept(spark, _summary_from(src, nm, pp)), names.vendor_name_variants(src),
         price_list.price_list_quality(src.prices), orders,
         delivery.vendor_lead_time(orders, nm), delivery.vendor_otif(orders, nm),
         inventory.unmatched_inventory_brands(

@@ -1,7 +1,7 @@
 """vendor_summary: the 23-column KPI table per vendor-brand pair.
 
-Plan shape: purchase pair totals get their freight and stock allocations as windows over
-pair rows; sales pair totals are joined to them with one full outer join on the pair; the
+Plan shape: purchase pair totals get their freight and stock allocations from grouped sums
+per vendor and per brand joined back to the pairs; sales pair totals are joined to them with one full outer join on the pair; the
 canonical name (one row per vendor) and the cleaned price list (one row per brand) are
 joined last. Every join input is already reduced to at most one row per key, so no join
 multiplies rows, and AQE broadcasts the small dimension sides when their measured size
