@@ -90,7 +90,7 @@ def margin_quartiles(summary: DataFrame, buckets: int = 4) -> DataFrame:
     rows = (_costed(summary).filter((F.col("TotalSalesDollars") > 0) & m.between(-100, 100))
             .select(V, B, "ProfitMargin"))
     pos = margin_positions(rows, "ProfitMargin", [V, B])
-    n_rows = scalar(rows.agg(F.count(F.lit(1))))
+    n_rows = scalar(pos.agg(F.count(F.lit(1))))
     k = F.lit(buckets)
     base = F.floor(n_rows / k)
     extra = n_rows - base * k
