@@ -296,9 +296,11 @@ def po_late_receipt_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vendor_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     src = _src(spark, data_dir)
-    nm = names.vendor_name_map(src)
-    orders = _orders(src)
-    return scorecard.vendor_scorecard(_summary(src), delivery.vendor_lead_time(orders, nm),
+    nm = _kept(spark, names.vendor_name_map(src))
+    orders = _kept(spark, _orders(src))
+    pp = purchases.purchase_pair_totals(src.purchases)
+    return scorecard.vendor_scorecard(_kept(spark, _summary_from(src, nm, pp)),
+                                      delivery.vendor_lead_time(orders, nm),
                                       delivery.vendor_otif(orders, nm), nm)
 
 
@@ -314,11 +316,11 @@ def top_volume_skus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     src = _src(spark, data_dir)
-    return quality.reconcile_totals(src, _summary(src))
+    return quality.reconcile_totals(src, _kept(spark, _summary(src)))
 
 
 def summary_shape(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.summary_shape(_summary(_src(spark, data_dir)))
+    return quality.summary_shape(_kept(spark, _summary(_src(spark, data_dir))))
 
 
 def kpi_profile(spark: SparkSession, data_dir: str) -> DataFrame:

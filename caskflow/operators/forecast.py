@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caskflow.functions.scalars import scalar
+from caskflow.session import checkpoint_dir
 
 B = "Brand"
 
@@ -29,8 +30,11 @@ def brand_demand_forecast(sales: DataFrame, level_months: int = 3) -> DataFrame:
     The level is a sum over the brand's own month rows inside the window divided by the
     window length, so no month is filled in for a brand. The index table has at most one
     row per calendar month (12), which is the bound that lets it be broadcast; the last
-    month and the target month's index are scalar subqueries."""
-    units = brand_monthly_units(sales)
+    month and the target month's index are scalar subqueries. The brand-month units are
+    checkpointed into the session's checkpoint folder once, so those subqueries and the
+    per-brand sums read them instead of the sale lines."""
+    checkpoint_dir(sales.sparkSession)
+    units = brand_monthly_units(sales).checkpoint()
     totals = units.groupBy("Month").agg(F.sum("Units").alias("_total"))
     last = scalar(totals.agg(F.max("Month")))
     mean_total = scalar(totals.agg(F.avg("_total")))
