@@ -333,8 +333,7 @@ def integrity_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     pp = _kept(spark, purchases.purchase_pair_totals(src.purchases))
     return quality.integrity_checks(
         src, _kept(spark, _summary_from(src, nm, pp)),
-        _kept(spark, sales.vendor_sales_monthly(src.sales, nm)),
-        _kept(spark, delivery.vendor_otif(_orders(src), nm)))
+        sales.vendor_sales_monthly(src.sales, nm), delivery.vendor_otif(_orders(src), nm))
 
 
 def validation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
