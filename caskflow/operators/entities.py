@@ -5,36 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caskflow.functions.components import connected_components, hub_links
 from caskflow.operators.names import vendor_name_rows
 from caskflow.sources.landing import Sources
 
 V, N = "VendorNumber", "VendorName"
 
 
-def vendor_entity_groups(src: Sources, max_rounds: int = 64) -> DataFrame:
+def vendor_entity_groups(src: Sources) -> DataFrame:
     """Connected groups of vendor numbers that share a name, directly or through others.
 
-    Min-label propagation over the bipartite vendor-name graph: every name takes the
-    smallest label of its vendors, every vendor the smallest label of its names, until no
-    label changes. The graph is the distinct (vendor, name) pairs, which is bounded by the
-    spellings in use, not by lines. Each round checkpoints its labels into the shared
-    checkpoint folder, so lineage stays one round deep and a lost executor recomputes at
-    most one round. The loop ends after at most ``max_rounds`` rounds (the group diameter
-    bound); it raises if labels are still changing then, rather than return partial groups.
+    Works on the distinct (vendor, name) pairs, which are bounded by the spellings in use,
+    not by lines. Chains of any length end up in one group.
     """
-    edges = vendor_name_rows(src).select(V, N).distinct().checkpoint()
-    labels = edges.select(V).distinct().withColumn("GroupId", F.col(V)).checkpoint()
-    for _ in range(max_rounds):
-        name_label = edges.join(labels, V).groupBy(N).agg(F.min("GroupId").alias("_l"))
-        proposed = (edges.join(name_label, N).groupBy(V).agg(F.min("_l").alias("_l")))
-        nxt = (labels.join(proposed, V, "left")
-               .select(V, F.least("GroupId", F.coalesce("_l", "GroupId")).alias("GroupId"))
-               .checkpoint())
-        changed = nxt.join(labels.withColumnRenamed("GroupId", "_old"), V).filter(
-            F.col("GroupId") != F.col("_old")).limit(1).count()
-        labels = nxt
-        if changed == 0:
-            sizes = labels.groupBy("GroupId").agg(F.count(F.lit(1)).alias("GroupSize"))
-            return labels.join(sizes, "GroupId").select(
-                V, "GroupId", F.col("GroupSize").cast("bigint").alias("GroupSize"))
-    raise RuntimeError("vendor groups did not converge; raise max_rounds")
+    named = vendor_name_rows(src).select(V, N).distinct().checkpoint()
+    roots = connected_components(hub_links(named, N, V)).withColumnRenamed("node", V)
+    groups = (named.select(V).distinct().join(roots, V, "left")
+              .select(V, F.coalesce("root", V).alias("GroupId")))
+    sizes = groups.groupBy("GroupId").agg(F.count(F.lit(1)).cast("bigint").alias("GroupSize"))
+    return groups.join(sizes, "GroupId").select(V, "GroupId", "GroupSize")

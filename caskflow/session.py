@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -38,11 +39,14 @@ def build_session(master: str | None = None, app_name: str = "caskflow",
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job state.
 
-    Taken from ``spark.checkpoint.dir`` as the cluster sets it. Only when it is unset (a
-    local session, as in tests) is a fresh local folder made and recorded in the session.
+    Taken from ``spark.checkpoint.dir`` as the cluster sets it. Only a local session, as in
+    tests, may leave it unset; a fresh local folder is then made and recorded in the session.
+    On a cluster, executors could not share such a folder, so an unset one is an error.
     """
     value = spark.conf.get(CHECKPOINT_CONF, None)
     if not value:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
         value = tempfile.mkdtemp(prefix="caskflow-checkpoints-")
         spark.conf.set(CHECKPOINT_CONF, value)
     spark.sparkContext.setCheckpointDir(value)
