@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caskflow.llm import near_duplicates
+from caskflow.llm import mixture, near_duplicates
 from caskflow.session import join_path
 
 
@@ -16,3 +16,8 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose three-word shingle sets are at least 85 % alike."""
     similarity = near_duplicates.Similarity(width=3, percent=85)
     return near_duplicates.near_duplicate_groups(_table(spark, data_dir, "documents"), similarity)
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that a mix of all sources at target weights takes from each document."""
+    return mixture.mixture_report(_table(spark, data_dir, "documents"))
