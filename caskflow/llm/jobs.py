@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
 
-from caskflow.llm import mixture, near_duplicates
-from caskflow.session import join_path
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from caskflow.llm import mixture, near_duplicates, toxicity, web_archive
+from caskflow.session import checkpoint_dir, join_path
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -21,3 +24,27 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that a mix of all sources at target weights takes from each document."""
     return mixture.mixture_report(_table(spark, data_dir, "documents"))
+
+
+def _labels(spark: SparkSession, data_dir: str, held_out: Column) -> DataFrame:
+    """The labels that models may learn from."""
+    return _table(spark, data_dir, "labels").where(~held_out)
+
+
+def _remainder(divisor: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % divisor
+
+
+def web_archive_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages as WARC records and read back what the archive says of each."""
+    pages = _table(spark, data_dir, "pages")
+    path = join_path(checkpoint_dir(spark), "web-archive", uuid.uuid4().hex)
+    web_archive.write_archive(web_archive.page_headers(pages), web_archive.page_payloads(pages), path)
+    return web_archive.read_facts(spark, path)
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity scores of all documents, learned without every fifth id."""
+    documents, held_out = _table(spark, data_dir, "documents"), _remainder(5) == 0
+    model = toxicity.fit_toxicity(documents, _labels(spark, data_dir, held_out))
+    return toxicity.score_toxicity(documents, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
