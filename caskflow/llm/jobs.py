@@ -7,7 +7,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caskflow.llm import mixture, near_duplicates, toxicity, web_archive
+from caskflow.llm import (
+    decontamination, mixture, near_duplicates, personal_data, quality_classifier, toxicity, web_archive)
 from caskflow.session import checkpoint_dir, join_path
 
 
@@ -48,3 +49,20 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     documents, held_out = _table(spark, data_dir, "documents"), _remainder(5) == 0
     model = toxicity.fit_toxicity(documents, _labels(spark, data_dir, held_out))
     return toxicity.score_toxicity(documents, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality scores of all documents, learned without a third of the ids."""
+    documents, held_out = _table(spark, data_dir, "documents"), _remainder(3) == 1
+    model = quality_classifier.fit_quality(documents, _labels(spark, data_dir, held_out))
+    return quality_classifier.score_quality(documents, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in all documents."""
+    return personal_data.span_report(_table(spark, data_dir, "documents"))
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The benchmark items that documents contain."""
+    return decontamination.contained_items(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
