@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caskflow.llm import (
-    decontamination, mixture, near_duplicates, personal_data, quality_classifier, toxicity, web_archive)
+    decontamination, language_model, mixture, near_duplicates, personal_data, quality_classifier, quality_rules,
+    toxicity, web_archive)
+from caskflow.llm.labelled import with_labels
 from caskflow.session import checkpoint_dir, join_path
 
 
@@ -66,3 +68,19 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The benchmark items that documents contain."""
     return decontamination.contained_items(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language-model scores of all documents, learned without every tenth id."""
+    held_out = _remainder(10) == 0
+    documents = _table(spark, data_dir, "documents")
+    scored = language_model.score_documents(documents, ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
+
+
+def document_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule figures of all documents, and which ones to keep by their likeness to those that
+    are labelled good."""
+    documents = _table(spark, data_dir, "documents")
+    good = _table(spark, data_dir, "labels").where("quality = 1")
+    return quality_rules.judge_quality(documents, with_labels(documents, good, "quality", quality_rules.MOST_TRUSTED))

@@ -1,9 +1,9 @@
 """Rule-based quality figures of a text, and a likelihood-ratio verdict on its words.
 
-The verdict compares two multinomials over hashed word runs: one of trusted texts, one of
-the whole corpus. A document's score is its log-likelihood ratio between them divided by
-the number of its runs, so long and short texts share one threshold. Texts made of runs
-that trusted texts do not use score low.
+The verdict compares two multinomials over hashed words: one of trusted texts, one of the
+whole corpus. A document's score is its log-likelihood ratio between them divided by the
+number of its words, so long and short texts share one threshold. Texts made of words that
+trusted texts do not use score low.
 
 Everything is computed in each row by SQL expressions; only the bucket counts are shuffled.
 """
@@ -24,8 +24,10 @@ FEWEST_WORDS, MOST_REPEATED = 50, 50
 
 #: Hash buckets of the multinomials, and the count that each bucket starts with.
 BUCKETS, PRIOR = 16_384, 1.0
+#: Most trusted documents that the target multinomial is taken from.
+MOST_TRUSTED = 30_000
 #: Lowest length-normalised log-likelihood ratio of a document that is kept.
-THRESHOLD = -0.25
+THRESHOLD = -0.04
 
 
 def words_of(text: Column) -> Column:
@@ -34,83 +36,79 @@ def words_of(text: Column) -> Column:
     return F.when(F.length(trimmed) > 0, F.split(trimmed, BREAKS)).otherwise(F.array().cast("array<string>"))
 
 
-def repeated_words(words: Column) -> Column:
-    """Number of words that lie in a run of three words found twice or more.
+def repeated_words(hashes: Column) -> Column:
+    """Number of words, given by their hashes, that lie in a run of three found twice or more.
 
     Each run becomes one number, its hash above its position, so that sorting the numbers
-    puts equal runs side by side. The hash keeps at least 64 bits less those of the longest
-    position; equal hashes are taken for equal runs.
+    puts equal runs side by side. The hash keeps 64 bits less those of the longest position;
+    equal hashes are taken for equal runs.
     """
-    runs = F.size(words) - 2
+    runs = F.size(hashes) - 2
     width = F.length(F.bin(runs))
-    packed = F.sort_array(F.transform(F.sequence(F.lit(0), runs - 1), lambda i: F.call_function(
-        "shiftleft", F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)), width).bitwiseOR(i.cast("bigint"))))
-
-    def covered(numbers: Column, width: Column) -> Column:
-        def run(value: Column) -> Column:
-            return F.call_function("shiftright", value, width)
-
-        found = F.filter(numbers, lambda value, i: F.coalesce(run(value) == run(F.get(numbers, i - 1)), F.lit(False))
-                         | F.coalesce(run(value) == run(F.get(numbers, i + 1)), F.lit(False)))
-        places = F.sort_array(F.transform(found, lambda value: value.bitwiseAND(
-            F.call_function("shiftleft", F.lit(1).cast("bigint"), width) - 1)))
-        return F.aggregate(places, F.struct(F.lit(0).cast("bigint").alias("sum"), F.lit(-3).cast("bigint").alias("last")),
-                           lambda state, place: F.struct(
-                               (state.sum + F.least(F.lit(3), place - state.last)).alias("sum"), place.alias("last")),
+
+    def shifted(function: str, value: Column, places: Column) -> Column:
+        return F.call_function(function, value, places)
+
+    numbers = F.sort_array(F.transform(F.slice(hashes, F.lit(1), runs), lambda value, i: shifted(
+        "shiftleft", F.xxhash64(value, F.get(hashes, i + 1), F.get(hashes, i + 2)), width).bitwiseOR(i.cast("bigint"))))
+
+    def places(made: Column) -> Column:
+        """Positions of the runs whose neighbour in order has the same hash."""
+        def same(value: Column, i: Column) -> Column:
+            return F.coalesce(shifted("shiftright", value.bitwiseXOR(F.get(made.numbers, i)), made.width) == 0, F.lit(False))
+
+        found = F.filter(made.numbers, lambda value, i: same(value, i - 1) | same(value, i + 1))
+        return F.sort_array(F.transform(found, lambda value: value.bitwiseAND(
+            shifted("shiftleft", F.lit(1).cast("bigint"), made.width) - 1)))
+
+    def covered(found: Column) -> Column:
+        return F.aggregate(found, F.struct(F.lit(0).cast("bigint").alias("sum"), F.lit(-3).cast("bigint").alias("last")),
+                           lambda state, place: F.struct((state.sum + F.least(F.lit(3), place - state.last)).alias("sum"), place.alias("last")),
                            lambda state: state.sum)
 
-    once = F.transform(F.array(F.struct(packed.alias("numbers"), width.alias("width"))),
-                       lambda made: covered(made.numbers, made.width))
-    return F.when(runs > 1, F.get(once, 0)).otherwise(F.lit(0).cast("bigint"))
+    counted = F.transform(F.array(F.struct(numbers.alias("numbers"), width.alias("width"))), lambda made: covered(places(made)))
+    return F.when(runs > 1, F.get(counted, 0)).otherwise(F.lit(0).cast("bigint"))
 
 
 def rule_figures(documents: DataFrame) -> DataFrame:
-    """doc_id, words, and the figures that the rules use: n_words, word_chars, n_symbols,
-    n_dup_lines, n_repeat_words and base_failed. A null text has no words."""
+    """doc_id, word hashes, and the figures that the rules use: n_words, word_chars,
+    n_symbols, n_dup_lines, n_repeat_words and base_failed. A null text has no words."""
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: F.length(F.btrim(line, F.lit(BREAK_CHARACTERS))) > 0)
     read = documents.select("doc_id", words_of(text).alias("words"), lines.alias("lines"),
                             F.regexp_count(text, F.lit(SYMBOLS)).cast("bigint").alias("n_symbols"))
-    counted = read.select(
-        "doc_id", "words", F.size("words").cast("bigint").alias("n_words"),
+    hashed = read.select(
+        "doc_id", F.transform("words", lambda word: F.xxhash64(word)).alias("hashes"), F.size("words").cast("bigint").alias("n_words"),
         F.length(F.array_join("words", "")).cast("bigint").alias("word_chars"), "n_symbols",
-        (F.size("lines") - F.size(F.array_distinct("lines"))).cast("bigint").alias("n_dup_lines"),
-        repeated_words(F.col("words")).alias("n_repeat_words"))
-    return counted.withColumn("base_failed", (F.col("n_words") < FEWEST_WORDS)
-                              | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words")))
-
-
-def run_buckets(words: Column) -> Column:
-    """Hash buckets of all single words and pairs of neighbours."""
-    return F.flatten(F.transform(words, lambda word, i: F.array(
-        F.pmod(F.xxhash64(word), F.lit(BUCKETS)), F.pmod(F.xxhash64(word, F.get(words, i + 1)), F.lit(BUCKETS)))))
+        (F.size("lines") - F.size(F.array_distinct("lines"))).cast("bigint").alias("n_dup_lines"))
+    return hashed.withColumn("n_repeat_words", repeated_words(F.col("hashes"))).withColumn(
+        "base_failed", (F.col("n_words") < FEWEST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words")))
 
 
 def log_ratios(corpus: DataFrame, trusted: DataFrame) -> np.ndarray:
     """Per bucket, the log of its probability in trusted texts over that in the corpus."""
-    def counts(documents: DataFrame) -> np.ndarray:
-        found = (documents.select(words_of(F.col("text")).alias("words"))
-                 .select(F.explode(run_buckets(F.col("words"))).alias("bucket"))
-                 .groupBy("bucket").count().collect())
+    def shares(documents: DataFrame) -> np.ndarray:
+        bucket = F.pmod(F.xxhash64("word"), F.lit(BUCKETS))
+        found = (documents.select(F.explode(words_of(F.col("text"))).alias("word"))
+                 .groupBy(bucket.cast("int").alias("bucket")).count().collect())
         out = np.full(BUCKETS, PRIOR)
         for row in found:
             out[row.bucket] += row["count"]
         return out / out.sum()
 
-    return np.log(counts(trusted)) - np.log(counts(corpus))
+    return np.log(shares(trusted)) - np.log(shares(corpus))
 
 
 def judge_quality(documents: DataFrame, trusted: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """One row per document: its rule figures, the length-normalised log-likelihood ratio
-    ``score``, and ``kept``: no rule failed and the score reaches the threshold.
+    """One row per document: doc_id, its rule figures, the length-normalised log-likelihood
+    ratio ``score``, and ``kept``: no rule failed and the score reaches the threshold.
 
-    ``trusted`` has the texts to resemble. A text without words has score 0 and fails the
-    rules. Without trusted texts nothing can be compared: every score is then near 0 only if
-    the corpus is even, so pass some. Only doc_id and text are read.
+    ``trusted`` has the texts to resemble; without any, nothing can be compared and only the
+    rules decide. A text without words has score 0 and fails the rules. Only doc_id and text
+    are read.
     """
-    weights = F.lit(log_ratios(documents, trusted))
-    runs = run_buckets(F.col("words"))
-    total = F.aggregate(runs, F.lit(0.0), lambda sum_, bucket: sum_ + F.get(weights, bucket.cast("int")))
-    judged = rule_figures(documents).withColumn(
-        "score", F.when(F.col("n_words") > 0, total / (2 * F.col("n_words"))).otherwise(0.0))
-    return judged.drop("words").withColumn("kept", ~F.col("base_failed") & (F.col("score") >= threshold))
+    weights = F.lit(log_ratios(documents, trusted) if not trusted.isEmpty() else np.zeros(BUCKETS))
+    total = F.aggregate("hashes", F.lit(0.0), lambda sum_, value: sum_ + F.get(weights, F.pmod(value, F.lit(BUCKETS)).cast("int")))
+    judged = rule_figures(documents).withColumn("score", F.when(F.col("n_words") > 0, total / F.col("n_words")).otherwise(0.0))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+                         (~F.col("base_failed") & (F.col("score") >= threshold)).alias("kept"), "score")
