@@ -1,11 +1,13 @@
 """Landing and the full rebuild of the four KPI tables and the validation record.
 
-The rebuild runs as named steps. Each step writes its result as a committed version of its
-own table under ``<out_root>/steps``; a step whose table is already committed for the run
-is skipped, so a stopped run restarts from the first unfinished step, and any step can be
-run alone. Later steps read earlier results back from storage, which also cuts the
-lineage the final step would otherwise carry. Outputs replace earlier versions only once
-they are completely written.
+A rebuild is a numbered run under ``<out_root>/runs`` and consists of named steps. Each step
+writes its tables into the run; a step table that is complete is not made again, so a
+stopped run goes on from where it stopped, and any step can be run alone. The first step
+lands the cleaned sources, which all later steps read.
+
+The last step writes the outputs, each once and in its order, and then a single marker for
+the whole run. Readers take the newest run with that marker, so they always see outputs that
+belong together, and a failed run leaves the earlier outputs in place.
 """
 
 from __future__ import annotations
@@ -21,7 +23,9 @@ from caskflow.operators import (
 )
 from caskflow.session import join_path
 from caskflow.sources import storage
-from caskflow.sources.landing import SOURCE_NAMES, Sources, clean_source, load_sources, read_raw
+from caskflow.sources.landing import (
+    SOURCE_ATTRS, SOURCE_NAMES, Sources, clean_source, load_sources, read_raw,
+)
 
 OUTPUT_TABLES = ("vendor_summary", "vendor_lead_time", "vendor_otif", "vendor_sales_monthly")
 OUTPUT_ORDER = {
@@ -61,60 +65,65 @@ def load_landed(spark: SparkSession, out_root: str) -> Sources:
 
 
 class Rebuild:
-    """One rebuild run (``run_id``) of the outputs under ``out_root``."""
+    """One run of the rebuild under ``out_root``: a new one, or run ``run_id`` to resume it.
 
-    STEPS = ("vendor_name_map", "price_list_clean", "purchases", "sales", "freight",
-             "finalize")
+    ``out_format`` is the file format of the four output tables, parquet or csv."""
 
-    def __init__(self, spark: SparkSession, src: Sources, out_root: str, run_id: int = 1):
-        self.spark, self.src, self.out_root, self.run_id = spark, src, out_root, run_id
+    STEPS = ("land_sources", "vendor_name_map", "price_list_clean", "purchases", "sales", "freight",
+             "finalize")
 
-    def _step_root(self, table: str) -> str:
-        return join_path(self.out_root, "steps", table)
+    def __init__(self, spark: SparkSession, src: Sources, out_root: str, run_id: int | None = None,
+                 out_format: str = "parquet"):
+        self.spark, self.raw, self.out_format = spark, src, out_format
+        self.runs = join_path(out_root, "runs")
+        self.run_id = run_id or max(storage.all_versions(spark, self.runs), default=0) + 1
+        self.folder = storage.version_path(self.runs, self.run_id)
 
     def _done(self, table: str) -> bool:
-        return storage.exists(self.spark, join_path(
-            storage.version_path(self._step_root(table), self.run_id), storage.COMMITTED))
+        return storage.exists(self.spark, join_path(self.folder, table, storage.DONE))
 
-    def _save(self, table: str, df: DataFrame) -> None:
-        storage.write_version(df, self._step_root(table), self.run_id)
+    def _save(self, table: str, make: Callable[[], DataFrame]) -> None:
+        if not self._done(table):
+            make().write.mode("overwrite").parquet(join_path(self.folder, table))
 
     def _load(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(storage.version_path(self._step_root(table), self.run_id))
+        return self.spark.read.parquet(join_path(self.folder, table))
 
-    def _step_tables(self) -> dict[str, Callable[[], dict[str, DataFrame]]]:
+    @property
+    def src(self) -> Sources:
+        """The sources as landed by this run."""
+        return Sources(loader=lambda name: self._load(f"landed_{name}"))
+
+    def _step_tables(self) -> dict[str, dict[str, Callable[[], DataFrame]]]:
         src = self.src
         return {
-            "vendor_name_map": lambda: {"vendor_name_map": names.vendor_name_map(src),
-                                        "name_variants": names.vendor_name_variants(src)},
-            "price_list_clean": lambda: {
-                "price_list_clean": price_list.price_list_clean(src.prices),
-                "price_list_quality": price_list.price_list_quality(src.prices)},
-            "purchases": lambda: {
-                "purchase_pair_totals": purchases.purchase_pair_totals(src.purchases),
-                "purchase_order_receipts": purchases.purchase_order_receipts(src.purchases)},
-            "sales": lambda: {"sales_pair_totals": sales.sales_pair_totals(src.sales)},
-            "freight": lambda: {"vendor_freight_totals":
-                                freight.vendor_freight_totals(src.invoices)},
+            "land_sources": {f"landed_{name}": lambda attr=attr: getattr(self.raw, attr)
+                             for attr, name in SOURCE_ATTRS.items()},
+            "vendor_name_map": {"vendor_name_map": lambda: names.vendor_name_map(src),
+                                "name_variants": lambda: names.vendor_name_variants(src)},
+            "price_list_clean": {
+                "price_list_clean": lambda: price_list.price_list_clean(src.prices),
+                "price_list_quality": lambda: price_list.price_list_quality(src.prices)},
+            "purchases": {
+                "purchase_pair_totals": lambda: purchases.purchase_pair_totals(src.purchases),
+                "purchase_order_receipts": lambda: purchases.purchase_order_receipts(src.purchases)},
+            "sales": {"sales_pair_totals": lambda: sales.sales_pair_totals(src.sales)},
+            "freight": {"vendor_freight_totals": lambda: freight.vendor_freight_totals(src.invoices)},
         }
 
     def run_step(self, step: str) -> None:
         if step == "finalize":
             self.finalize()
             return
-        for table, make in self._step_tables()[step]().items():
-            if not self._done(table):
-                self._save(table, make)
+        for table, make in self._step_tables()[step].items():
+            self._save(table, make)
 
     def finalize(self) -> None:
-        """Build the four outputs and the validation record from the step tables."""
-        if all(self._done(f"out_{t}") for t in OUTPUT_TABLES) and self._done("out_validation"):
-            return
-        nm = self._load("vendor_name_map")
-        orders = self._load("purchase_order_receipts")
-        pp = self._load("purchase_pair_totals")
-        avg_inv = inventory.brand_average_inventory(self.src.begin_inventory,
-                                                    self.src.end_inventory)
+        """Write the four outputs and the validation record from the step tables, and publish
+        them together."""
+        src, nm = self.src, self._load("vendor_name_map")
+        orders, pp = self._load("purchase_order_receipts"), self._load("purchase_pair_totals")
+        avg_inv = inventory.brand_average_inventory(src.begin_inventory, src.end_inventory)
         parts = summary.SummaryParts(
             purchase_pairs=pp, sales_pairs=self._load("sales_pair_totals"), names=nm,
             prices=self._load("price_list_clean"), freight=self._load("vendor_freight_totals"),
@@ -123,43 +132,45 @@ class Rebuild:
             "vendor_summary": summary.build_vendor_summary(parts),
             "vendor_lead_time": delivery.vendor_lead_time(orders, nm),
             "vendor_otif": delivery.vendor_otif(orders, nm),
-            "vendor_sales_monthly": sales.vendor_sales_monthly(self.src.sales, nm),
+            "vendor_sales_monthly": sales.vendor_sales_monthly(src.sales, nm),
         }
-        for t, df in outputs.items():
-            self._save(f"out_{t}", df.orderBy(*OUTPUT_ORDER[t]()))
-        written = {t: self._load(f"out_{t}") for t in OUTPUT_TABLES}
-        metrics = quality.validation_metrics(
-            self.src, written["vendor_summary"], self._load("name_variants"),
-            self._load("price_list_quality"), orders, written["vendor_lead_time"],
-            written["vendor_otif"], inventory.unmatched_inventory_brands(pp, avg_inv))
-        storage.write_version(metrics.coalesce(1), self._step_root("out_validation"),
-                              self.run_id, fmt="json")
-        # Publish: each output becomes a new committed version of its table.
-        for t in OUTPUT_TABLES:
-            root = join_path(self.out_root, t)
-            version = (storage.latest_version(self.spark, root) or 0) + 1
-            storage.write_version(written[t], root, version)
-        storage.write_version(
-            self.spark.read.json(storage.version_path(self._step_root("out_validation"),
-                                                      self.run_id)).coalesce(1),
-            join_path(self.out_root, "validation_metrics"),
-            (storage.latest_version(self.spark, join_path(self.out_root,
-                                                          "validation_metrics")) or 0) + 1,
-            fmt="json")
+        for table, df in outputs.items():
+            if not self._done(table):
+                storage.write_table(df.orderBy(*OUTPUT_ORDER[table]()), join_path(self.folder, table), self.out_format)
+        if not self._done("validation_metrics"):
+            written = {t: self.output(t, df.schema) for t, df in outputs.items()}
+            quality.validation_metrics(
+                src, written["vendor_summary"], self._load("name_variants"), self._load("price_list_quality"),
+                orders, written["vendor_lead_time"], written["vendor_otif"],
+                inventory.unmatched_inventory_brands(pp, avg_inv),
+            ).coalesce(1).write.mode("overwrite").option("ignoreNullFields", False).json(
+                join_path(self.folder, "validation_metrics"))
+        storage.touch(self.spark, join_path(self.folder, storage.COMMITTED))
+
+    def output(self, table: str, schema: T.StructType) -> DataFrame:
+        return storage.read_table(self.spark, join_path(self.folder, table), schema, self.out_format)
 
     def run(self) -> DataFrame:
+        """Run all steps that are left; one row per output table with its row count."""
         for step in self.STEPS:
             self.run_step(step)
-        return self.output_counts()
-
-    def output_counts(self) -> DataFrame:
-        rows = [(t, storage.read_latest(self.spark, join_path(self.out_root, t)).count())
-                for t in OUTPUT_TABLES]
+        rows = [(t, self.output(t, T.StructType([T.StructField("VendorNumber", T.LongType())])).count()) for t in OUTPUT_TABLES]
         schema = T.StructType([T.StructField("table", T.StringType()),
                                T.StructField("rows", T.LongType())])
         return self.spark.createDataFrame(rows, schema)
 
 
-def full_rebuild(spark: SparkSession, data_dir: str, out_root: str, run_id: int = 1) -> DataFrame:
-    """Rebuild the four KPI tables and the validation record from the raw extracts."""
-    return Rebuild(spark, load_sources(spark, data_dir), out_root, run_id).run()
+def published_path(spark: SparkSession, out_root: str, table: str) -> str:
+    """Folder of an output table, or of ``validation_metrics``, in the newest complete run."""
+    runs = join_path(out_root, "runs")
+    latest = storage.latest_version(spark, runs)
+    if latest is None:
+        raise FileNotFoundError(f"no complete rebuild under {out_root}")
+    return join_path(storage.version_path(runs, latest), table)
+
+
+def full_rebuild(spark: SparkSession, data_dir: str, out_root: str, run_id: int | None = None,
+                 in_format: str = "parquet", out_format: str = "parquet") -> DataFrame:
+    """Rebuild the four KPI tables and the validation record from the raw extracts, as a new
+    run. Give the ``run_id`` of a stopped run to resume it."""
+    return Rebuild(spark, load_sources(spark, data_dir, in_format), out_root, run_id, out_format).run()

@@ -1,6 +1,8 @@
 """Writing jobs: landing, full rebuild (including a restart), the analysis suite, samples
 and the incremental summary."""
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -9,8 +11,9 @@ from caskflow import jobs
 from caskflow.plans import rebuild
 from caskflow.plans.incremental import Batch, IncrementalSummary
 from caskflow.sources.landing import load_sources
-from caskflow.sources.samples import first_rows
+from caskflow.sources.samples import first_rows, source_samples
 from caskflow.testing import rows_equal
+from tests.builders import make_sources
 
 
 @pytest.fixture(scope="module")
@@ -27,6 +30,10 @@ def test_land_raw_sources_keeps_every_row(spark, sf, tmp_path):
     assert "VendorNumber" in landed.sales.columns
 
 
+def published(spark, out, table):
+    return spark.read.parquet(rebuild.published_path(spark, out, table))
+
+
 def test_full_rebuild_counts_and_restart(spark, sf, tmp_path):
     out = str(tmp_path / "rebuild")
     src = load_sources(spark, sf)
@@ -34,16 +41,56 @@ def test_full_rebuild_counts_and_restart(spark, sf, tmp_path):
     for step in run.STEPS[:3]:
         run.run_step(step)
     # A new process picks the run up after a stop: finished steps are skipped.
-    counts = {r.table: r.rows for r in rebuild.Rebuild(spark, src, out).run().collect()}
+    counts = {r.table: r.rows for r in rebuild.Rebuild(spark, src, out, run.run_id).run().collect()}
     for t in rebuild.OUTPUT_TABLES:
         assert counts[t] == getattr(jobs, t)(spark, sf).count()
-    metrics = spark.read.json(f"{out}/validation_metrics/v=1").collect()
+    metrics = spark.read.json(rebuild.published_path(spark, out, "validation_metrics")).collect()
     assert len(metrics) == 1 and len(metrics[0]) == 31
-    written = spark.read.parquet(f"{out}/vendor_summary/v=1")
-    ok, msg = rows_equal(written.collect(), jobs.vendor_summary(spark, sf).collect())
+    ok, msg = rows_equal(published(spark, out, "vendor_summary").collect(), jobs.vendor_summary(spark, sf).collect())
     assert ok, msg
 
 
+def test_rebuild_stopped_while_publishing_keeps_earlier_outputs(spark, sf, data_root, tmp_path, monkeypatch):
+    out = str(tmp_path / "rebuild")
+    rebuild.full_rebuild(spark, sf, out)
+    before = published(spark, out, "vendor_summary").count()
+
+    def stop(*_):
+        raise OSError("stopped")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(rebuild.storage, "touch", stop)
+        with pytest.raises(OSError):
+            rebuild.full_rebuild(spark, f"{data_root}/sf0.01", out)
+    assert published(spark, out, "vendor_summary").count() == before
+    counts = {r.table: r.rows for r in rebuild.full_rebuild(spark, f"{data_root}/sf0.01", out, run_id=2).collect()}
+    assert counts["vendor_summary"] == published(spark, out, "vendor_summary").count() > before
+
+
+def test_outputs_are_sorted_over_several_files(spark, sf, tmp_path):
+    out, key = str(tmp_path / "rebuild"), "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(key, "false")
+    try:
+        rebuild.full_rebuild(spark, sf, out)
+    finally:
+        spark.conf.set(key, "true")
+    files = sorted(Path(rebuild.published_path(spark, out, "vendor_sales_monthly")).glob("part-*"))
+    rows = [row for f in files for row in zip(*pq.read_table(f, columns=["VendorNumber", "Brand", "YearMonth"]).to_pydict().values())]
+    assert len(files) > 1 and rows == sorted(rows)
+
+
+def test_validation_record_keeps_null_fields(spark, tmp_path):
+    rebuild.Rebuild(spark, make_sources(spark), str(tmp_path)).run()
+    assert len(spark.read.json(rebuild.published_path(spark, str(tmp_path), "validation_metrics")).columns) == 31
+
+
+def test_rebuild_from_samples(spark, sf, tmp_path):
+    sizes = {r.source: r.sample_rows for r in source_samples(spark, sf, str(tmp_path / "samples"), 200).collect()}
+    assert sizes["store_sales"] == 200
+    counts = rebuild.full_rebuild(spark, str(tmp_path / "samples"), str(tmp_path / "out")).collect()
+    assert all(r.rows > 0 for r in counts)
+
+
 def test_analysis_suite_matches_each_analysis(spark, sf, tmp_path):
     from caskflow.plans.analysis import analysis_suite
     rows = {r.analysis: r.rows for r in analysis_suite(spark, sf, str(tmp_path / "a")).collect()}
