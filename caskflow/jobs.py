@@ -9,18 +9,19 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from caskflow.operators import (
-    concentration, delivery, entities, forecast, freight, inventory, lines, names, price_list,
-    profitability, purchases, quality, risk, sales, scorecard, summary, trends,
+    concentration, delivery, entities, forecast, freight, inventory, lines, matching, names,
+    price_list, profitability, purchases, quality, risk, sales, scorecard, stock, summary, trends,
     working_capital,
 )
 from caskflow.plans import analysis, rebuild
 from caskflow.session import checkpoint_dir, join_path
 from caskflow.sources import samples
-from caskflow.sources.landing import Sources, load_sources
+from caskflow.sources.landing import SOURCE_NAMES, Sources, load_sources, source_path
 
 
 def _src(spark: SparkSession, data_dir: str) -> Sources:
@@ -349,6 +350,37 @@ def validation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
             pp, inventory.brand_average_inventory(src.begin_inventory, src.end_inventory)))
 
 
+# Stock, matching and ordering -------------------------------------------------------------
+
+def stock_roll_forward(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stock.stock_roll_forward(_src(spark, data_dir))
+
+
+def period_matched_profit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stock.period_matched_profit(_src(spark, data_dir))
+
+
+def invoice_order_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    return matching.invoice_order_match(_src(spark, data_dir))
+
+
+def sole_source_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    checkpoint_dir(spark)
+    return matching.sole_source_exposure(_src(spark, data_dir))
+
+
+def repeated_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated rows of each source as delivered, before any cleaning."""
+    dollars = {"store_sales": "SalesDollars", "purchase_lines": "Dollars", "vendor_invoices": "Dollars"}
+    return reduce(DataFrame.union, [
+        matching.repeated_rows(name, spark.read.parquet(source_path(data_dir, name)), dollars.get(name)) for name in SOURCE_NAMES])
+
+
+def purchase_order_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    src = _src(spark, data_dir)
+    return forecast.purchase_order_calendar(src.sales, src.end_inventory)
+
+
 # Jobs that write tables ------------------------------------------------------------------
 
 def run_folder(spark: SparkSession, job: str) -> str:
