@@ -1,9 +1,9 @@
 """Rule-based quality figures of a text, and a likelihood-ratio verdict on its words.
 
-The verdict compares two multinomials over hashed words: one of trusted texts, one of the
-whole corpus. A document's score is its log-likelihood ratio between them divided by the
-number of its words, so long and short texts share one threshold. Texts made of words that
-trusted texts do not use score low.
+The verdict compares two multinomials over hashed runs of one and two words: one of trusted
+texts, one of the whole corpus. A document's score is its log-likelihood ratio between them
+divided by the number of its runs, so long and short texts share one threshold. Texts made
+of words that trusted texts do not use score low.
 
 Everything is computed in each row by SQL expressions; only the bucket counts are shuffled.
 """
@@ -85,12 +85,18 @@ def rule_figures(documents: DataFrame) -> DataFrame:
         "base_failed", (F.col("n_words") < FEWEST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words")))
 
 
+def run_buckets(hashes: Column) -> Column:
+    """Buckets of each word and of each word with the next, given by the words' hashes."""
+    return F.flatten(F.transform(hashes, lambda value, i: F.array(
+        F.pmod(value, F.lit(BUCKETS)).cast("int"), F.pmod(F.xxhash64(value, F.get(hashes, i + 1)), F.lit(BUCKETS)).cast("int"))))
+
+
 def log_ratios(corpus: DataFrame, trusted: DataFrame) -> np.ndarray:
     """Per bucket, the log of its probability in trusted texts over that in the corpus."""
     def shares(documents: DataFrame) -> np.ndarray:
-        bucket = F.pmod(F.xxhash64("word"), F.lit(BUCKETS))
-        found = (documents.select(F.explode(words_of(F.col("text"))).alias("word"))
-                 .groupBy(bucket.cast("int").alias("bucket")).count().collect())
+        found = (documents.select(words_of(F.col("text")).alias("words"))
+                 .select(F.transform("words", lambda word: F.xxhash64(word)).alias("hashes"))
+                 .select(F.explode(run_buckets(F.col("hashes"))).alias("bucket")).groupBy("bucket").count().collect())
         out = np.full(BUCKETS, PRIOR)
         for row in found:
             out[row.bucket] += row["count"]
@@ -108,7 +114,7 @@ def judge_quality(documents: DataFrame, trusted: DataFrame, threshold: float = T
     are read.
     """
     weights = F.lit(log_ratios(documents, trusted) if not trusted.isEmpty() else np.zeros(BUCKETS))
-    total = F.aggregate("hashes", F.lit(0.0), lambda sum_, value: sum_ + F.get(weights, F.pmod(value, F.lit(BUCKETS)).cast("int")))
-    judged = rule_figures(documents).withColumn("score", F.when(F.col("n_words") > 0, total / F.col("n_words")).otherwise(0.0))
+    total = F.aggregate(run_buckets(F.col("hashes")), F.lit(0.0), lambda sum_, bucket: sum_ + F.get(weights, bucket))
+    judged = rule_figures(documents).withColumn("score", F.when(F.col("n_words") > 0, total / (2 * F.col("n_words"))).otherwise(0.0))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
                          (~F.col("base_failed") & (F.col("score") >= threshold)).alias("kept"), "score")

@@ -22,7 +22,7 @@ def figures(text):
 
 def test_figures_and_verdict(spark):
     rng = random.Random(12)
-    good, junk = [f"goodé{n}" for n in range(300)], [f"Junk|{n}" for n in range(300)]
+    good, junk = [f"goodé{n}" for n in range(40)], [f"Junk|{n}" for n in range(40)]
     texts = [None, "", " \n\t", "a", "a b c a b c", "a b c d a b c", "a a a a a", "x\ny\nx\n \n \n x\nx\r", "# * <b> &amp; 100%", "\x0b\x0c1\x1c2"]
     for n in range(120):
         words = [rng.choice(good if n % 3 else junk) for _ in range(rng.randrange(30, 200))]
