@@ -23,9 +23,9 @@ def _levels(sales: DataFrame, level_months: int) -> tuple[DataFrame, DataFrame,
     """Each brand's deseasonalised level, the seasonal index per calendar month, and the last
     month with sales.
 
-    The index is a calendar month's total units over the mean monthly total, taken from the
-    last twelve months, so that the stray lines of an earlier, partly delivered month don't
-    count as a year of their own. A brand's level is the mean of its deseasonalised units
+    The index is a calendar month's total units over the mean monthly total of the last twelve
+    months. The first month of all history is often delivered in part, so it counts only if
+    it has at least half the units of the median month. A brand's level is the mean of its deseasonalised units
     over the last ``level_months`` months, a month without sales counting 0. It is a sum over
     the brand's own months divided by the window length, so no month is filled in.
 
@@ -35,6 +35,8 @@ def _levels(sales: DataFrame, level_months: int) -> tuple[DataFrame, DataFrame,
     units = brand_monthly_units(sales).checkpoint()
     last = scalar(units.agg(F.max("Month")))
     year = (units.where(F.col("Month") > F.add_months(last, -12)).groupBy("Month").agg(F.sum("Units").alias("_total")))
+    whole = (F.col("Month") > scalar(units.agg(F.min("Month")))) | (2 * F.col("_total") >= scalar(year.agg(F.median("_total"))))
+    year = year.where(whole)
     mean_total = scalar(year.agg(F.avg("_total")))
     cal = year.select(F.month("Month").alias("_cal"), F.when(mean_total != 0, F.col("_total") / mean_total).alias("_index"))
     idx = F.coalesce(F.col("_index"), F.lit(1.0))

@@ -27,7 +27,8 @@ def po_late_receipt_risk(purchases: DataFrame, sla_days: int = SLA_DAYS,
     ``prior_weight`` pseudo-orders, and for a received order its own outcome is left out
     (leave-one-out), so scores of past orders are honest estimates. The rates are combined
     as log-odds around the overall share. Open orders (no receipt yet) get the same
-    scores from all received orders.
+    scores from all received orders. An order received before it was placed has a wrong date:
+    it is no evidence, and its own outcome is unknown.
     """
     lines = purchases.filter(F.col(V).isNotNull() & F.col(PO).isNotNull()
                              & F.col("PODate").isNotNull())
@@ -37,11 +38,9 @@ def po_late_receipt_risk(purchases: DataFrame, sla_days: int = SLA_DAYS,
     po = po.withColumn("IsOpen", (F.col("_open_lines") > 0) | F.col("_last").isNull())
     po = po.withColumn("LeadTimeDays", F.when(~F.col("IsOpen"),
                                               F.datediff("_last", "PODate")))
-    po = po.withColumn("ActualLate", F.when(~F.col("IsOpen"),
-                                            F.col("LeadTimeDays") > sla_days))
-    po = po.withColumn("_y", F.when(F.col("ActualLate"), 1.0).when(~F.col("IsOpen"), 0.0))
-    po = po.withColumn("_n", F.when(~F.col("IsOpen"), 1.0).otherwise(0.0))
-    po = po.withColumn("_yy", F.coalesce(F.col("_y"), F.lit(0.0)))
+    po = po.withColumn("ActualLate", F.when(F.col("LeadTimeDays") >= 0, F.col("LeadTimeDays") > sla_days))
+    po = po.withColumn("_n", F.col("ActualLate").isNotNull().cast("double"))
+    po = po.withColumn("_yy", F.coalesce(F.col("ActualLate").cast("double"), F.lit(0.0)))
     po = po.withColumn("_month", F.month("PODate"))
 
     base = scalar(po.agg(F.sum("_yy") / F.greatest(F.sum("_n"), F.lit(1.0))))

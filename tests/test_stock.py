@@ -66,6 +66,12 @@ def test_a_part_month_is_no_season_and_stock_serves_first_months(spark):
     assert months[0].OrderBy == dt.date(2024, 12, 15)
 
 
+def test_a_part_month_as_only_december_is_left_out(spark):
+    rows = [dict(Brand=1, SalesDate=f"2024-{m:02d}-10", SalesQuantity=100) for m in range(1, 12)]
+    rows += [dict(Brand=1, SalesDate="2023-12-31", SalesQuantity=1)]
+    assert brand_demand_forecast(make_sources(spark, store_sales=rows).sales).first().ForecastUnits == pytest.approx(100)
+
+
 def test_repeated_rows(spark):
     rows = [(1, None, D(5)), (1, None, D(5)), (1, None, D(5)), (1, "a", D(5)), (1, "A", D(5)), (2, "b", None), (2, "b", None)]
     frame = spark.createDataFrame(rows, "`a.b` int, t string, Dollars decimal(18,2)")
