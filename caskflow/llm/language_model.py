@@ -6,9 +6,13 @@ probability of a text is the mean of the two, so a text with passages that the c
 repeats is judged by its word pairs and any other text by its words.
 
 Both models are sums over words that need no more than the counts of one context. Every word
-therefore travels once, with the word after it, to the shard of its own hash. The shard
+therefore travels once, with the word after it, to the shard of its context. The shard
 counts the training pairs, builds a trie of them, looks all pairs up and returns a few sums
 per document. No task ever holds the whole model, and its size follows the corpus.
+
+A very frequent word says little about the next one and would fill its shard. The context of
+the ``FREQUENT`` commonest words is therefore the word and the one before it, which spreads
+them over all shards; their own counts are a small table that every task gets.
 """
 
 from __future__ import annotations
@@ -18,51 +22,90 @@ from tempfile import TemporaryDirectory
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caskflow.llm.ngram_trie import STEP, PairTrie
-from caskflow.llm.words import slices, word_hashes
+from caskflow.llm.words import mix, slices, word_hashes
 from caskflow.session import checkpoint_dir
 
 DISCOUNT = 0.75
 #: Added to every count by the plain estimate that scores are compared with.
 ADDED = 0.1
 #: Characters of text per shard.
-SHARD_TEXT = 12_000_000
+SHARD_TEXT = 16_000_000
+#: Bytes of text whose pairs are packed together.
+PACKED_TEXT = 4_000_000
+#: Number of words whose context is two words long.
+FREQUENT = 1000
 #: Stands for the end of a text as the successor of its last word.
 END = np.uint64(0)
 
-_SUMS = ("words", "known", "plain", "single", "unseen_words", "pair", "unseen_pairs")
+#: Marks the sums that describe the model instead of documents.
+MODEL = -1
+
+#: What a shard adds up for each document.
+_SUMS = np.dtype([("words", "u8"), ("known", "u8"), ("plain", "f8"), ("single", "f4"), ("unseen_words", "u4"),
+                  ("pair", "f4"), ("unseen_pairs", "u4")])
+
+
+def _word_counts(batches):
+    """How often each word occurs in a run of texts, and how often in training texts."""
+    for batch in slices(batches, PACKED_TEXT):
+        hashes, offsets = word_hashes(batch.column("text"))
+        words, place = np.unique(hashes, return_inverse=True)
+        train = np.repeat(batch.column("train").to_numpy(zero_copy_only=False), np.diff(offsets))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(words.view(np.int64)), pa.array(np.bincount(place, minlength=len(words)), pa.int64()),
+             pa.array(np.bincount(place[train], minlength=len(words)), pa.int64())], ["word", "n", "n_train"])
 
 
-def _pairs(shards: int):
-    """Function of (doc_id, text, train) batches giving a row per shard: its words in order
-    of their hashes, how often each occurs, and for every occurrence the next word's key and
-    the document."""
+def _frequent_words(documents: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The commonest words, ascending, and their training counts."""
+    rows = (documents.mapInArrow(_word_counts, "word long, n long, n_train long").groupBy("word")
+            .agg(F.sum("n").alias("n"), F.sum("n_train").alias("n_train")).orderBy(F.desc("n"), "word").limit(FREQUENT).collect())
+    words = np.array([r.word for r in rows], np.int64).view(np.uint64)
+    order = np.argsort(words)
+    return words[order], np.array([r.n_train for r in rows], np.int64)[order]
+
+
+def _pairs(shards: int, frequent: np.ndarray):
+    """Function of (doc_id, text, train) batches giving a row per shard: its contexts in
+    order, how often each occurs, which frequent word it ends with (from 1, or 0), and for
+    every occurrence the next word's key and the document."""
     edges = np.array([(n << 64) // shards for n in range(1, shards)], dtype=np.uint64)
 
     def run(batches):
-        for batch in slices(batches):
+        first_batch = TaskContext.get().partitionId() << 32
+        for batch_number, batch in enumerate(slices(batches, PACKED_TEXT), first_batch):
             hashes, offsets = word_hashes(batch.column("text"))
-            following = np.append(hashes[1:], END)
-            following[offsets[1:][np.diff(offsets) > 0] - 1] = END
+            filled = np.flatnonzero(np.diff(offsets))
+            following, before = np.append(hashes[1:], END), np.append(END, hashes[:-1])[: len(hashes)]
+            following[offsets[1:][filled] - 1], before[offsets[:-1][filled]] = END, END
             text = np.repeat(np.arange(batch.num_rows, dtype=np.uint32), np.diff(offsets))
+            place = np.minimum(np.searchsorted(frequent, hashes), max(0, len(frequent) - 1))
+            often = np.flatnonzero(frequent[place] == hashes) if len(hashes) else place
+            number = np.zeros(len(hashes), np.uint16)
+            number[often] = place[often] + 1
+            hashes[often] = mix(hashes[often] + before[often] * np.uint64(3) + np.uint64(1))
             order = np.argsort(hashes, kind="stable")
-            hashes, following, text = hashes[order], (following >> np.uint64(32)).astype(np.uint32)[order], text[order]
+            hashes, number, text = hashes[order], number[order], text[order]
+            following = (following[: len(order)] >> np.uint64(32)).astype(np.uint32)[order]
             cuts = np.concatenate(([0], np.searchsorted(hashes, edges), [len(hashes)]))
             ids, train = batch.column("doc_id").to_numpy(), batch.column("train").to_numpy(zero_copy_only=False)
             rows = []
             for shard in np.flatnonzero(np.diff(cuts)):
                 part = slice(cuts[shard], cuts[shard + 1])
-                words, counts = np.unique(hashes[part], return_counts=True)
+                contexts, first, counts = np.unique(hashes[part], return_index=True, return_counts=True)
                 own, place = np.unique(text[part], return_inverse=True)
                 small = place.astype(np.uint16 if len(own) <= 1 << 16 else np.uint32)
-                rows.append((int(shard), words.tobytes(), counts.astype(np.uint32).tobytes(), following[part].tobytes(),
-                             small.tobytes(), ids[own].tobytes(), train[own].tobytes()))
-            columns = list(zip(*rows)) or [()] * 7
-            yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int32()), *[pa.array(c, pa.binary()) for c in columns[1:]]],
-                                             ["shard", "words", "counts", "following", "places", "ids", "train"])
+                rows.append((int(shard), batch_number, contexts.tobytes(), counts.astype(np.uint32).tobytes(), number[part][first].tobytes(),
+                             following[part].tobytes(), small.tobytes(), ids[own].tobytes(), train[own].tobytes()))
+            columns = list(zip(*rows)) or [()] * 9
+            yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int32()), pa.array(columns[1], pa.int64()),
+                                              *[pa.array(c, pa.binary()) for c in columns[2:]]],
+                                             ["shard", "batch", "contexts", "counts", "numbers", "following", "places", "ids", "train"])
 
     return run
 
@@ -71,10 +114,12 @@ def _joined(column: pa.ChunkedArray, kind) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), kind)
 
 
-def _score_shard(table):
-    """Sums per document over the words of one shard, and a row without doc_id for the shard
-    itself: its distinct training words as ``words``, all of them as ``known``."""
-    words = np.repeat(_joined(table["words"], np.uint64), _joined(table["counts"], np.uint32))
+def _score_shard(table: pa.Table, frequent_counts: np.ndarray) -> pa.Table:
+    """Sums per document over the contexts of one shard, packed by the batch that the
+    documents came in, and a row for the shard itself: its distinct training words as
+    ``words``, all of them as ``known``."""
+    each = _joined(table["counts"], np.uint32)
+    words, numbers = np.repeat(_joined(table["contexts"], np.uint64), each), np.repeat(_joined(table["numbers"], np.uint16), each)
     following = _joined(table["following"], np.uint32)
     ids, places, first = _joined(table["ids"], np.int64), [], 0
     for own, place in zip(table["ids"].to_pylist(), table["places"].to_pylist()):
@@ -84,7 +129,12 @@ def _score_shard(table):
     train = _joined(table["train"], bool)[text]
 
     contexts, context = np.unique(words, return_inverse=True)
+    context, number = context.astype(np.uint32), np.zeros(len(contexts), np.uint16)
+    number[context] = numbers
+    del words, numbers, places
     pairs, pair = np.unique((context.astype(np.uint64) << np.uint64(32)) | following, return_inverse=True)
+    del following
+    pair, text = pair.astype(np.uint32), text.astype(np.uint32)
     counts = np.bincount(pair[train], minlength=len(pairs))
     seen = counts > 0
     owner = (pairs >> np.uint64(32)).astype(np.int64)
@@ -103,16 +153,42 @@ def _score_shard(table):
         logs[found >= 0] = trie.successor_logs[found[found >= 0]] * -STEP
         logs[backed] = trie.context_logs[place[backed]] * -STEP
         del trie
-    known = totals > 0
-    single = np.log10(np.where(known, totals - DISCOUNT, 1))
-    plain = np.log10(totals + ADDED)
-    sums = {"words": None, "known": known[context], "plain": plain[context], "single": single[context],
-            "unseen_words": ~known[context], "pair": logs[pair], "unseen_pairs": (found < 0)[pair]}
-    documents, number = np.unique(ids, return_inverse=True)
-    own = {"words": len(learned), "known": train.sum()}
-    columns = [np.append(np.bincount(number[text], values, len(documents)).astype(float), own.get(name, 0.0))
-               for name, values in sums.items()]
-    return pa.table([pa.array([*documents.tolist(), None], pa.int64()), *columns], names=["doc_id", *_SUMS])
+    own_counts = np.where(number > 0, np.append(0, frequent_counts)[number], totals)
+    known = own_counts > 0
+    single = np.log10(np.where(known, own_counts - DISCOUNT, 1))
+    plain = np.log10(own_counts + ADDED)
+    out = np.zeros(len(ids), _SUMS)
+    out["words"] = np.bincount(text, minlength=len(ids))
+    for name, values, place in (("known", known, context), ("plain", plain, context), ("single", single, context),
+                                ("unseen_words", ~known, context), ("pair", logs, pair), ("unseen_pairs", found < 0, pair)):
+        out[name] = np.bincount(text, values[place], len(ids))
+    own = np.zeros(1, _SUMS)
+    own["words"], own["known"] = np.count_nonzero(known & (number == 0)), train.sum()
+    ends = np.cumsum([len(x) // 8 for x in table["ids"].to_pylist()])[:-1]
+    return pa.table([pa.array([*table["batch"].to_pylist(), MODEL], pa.int64()), pa.array([*table["ids"].to_pylist(), bytes(8)], pa.binary()),
+                     pa.array([_by_column(part) for part in (*np.split(out, ends), own)], pa.binary())], names=["batch", "ids", "sums"])
+
+
+def _by_column(sums: np.ndarray) -> bytes:
+    """Sums one kind after the other, which compresses better than one document after the other."""
+    return b"".join(sums[name].tobytes() for name in _SUMS.names)
+
+
+def _from_columns(packed: bytes) -> np.ndarray:
+    sums, start = np.empty(len(packed) // _SUMS.itemsize, _SUMS), 0
+    for name in _SUMS.names:
+        sums[name] = np.frombuffer(packed, _SUMS[name], len(sums), start)
+        start += len(sums) * _SUMS[name].itemsize
+    return sums
+
+
+def _add_up(key, table):
+    """The sums of all shards for the documents of a batch, a row each. Those of the model
+    itself have no doc_id."""
+    ids, place = np.unique(_joined(table["ids"], np.int64), return_inverse=True)
+    sums = np.concatenate([_from_columns(packed) for packed in table["sums"].to_pylist()])
+    columns = [np.bincount(place, sums[name], len(ids)).astype(float) for name in _SUMS.names]
+    return pa.table([pa.array([None] if key[0].as_py() == MODEL else ids, pa.int64()), *columns], names=["doc_id", *_SUMS.names])
 
 
 def score_documents(documents: DataFrame, train: Column) -> DataFrame:
@@ -130,16 +206,19 @@ def score_documents(documents: DataFrame, train: Column) -> DataFrame:
     marked = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", F.coalesce(train, F.lit(False)).alias("train"))
     named = marked.where(F.col("doc_id").isNotNull())
     size = named.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    sums = (named.mapInArrow(_pairs(math.ceil((size + 1) / SHARD_TEXT)),
-                             "shard int, words binary, counts binary, following binary, places binary, ids binary, train binary")
-            .groupBy("shard").applyInArrow(_score_shard, "doc_id long, " + ", ".join(f"{name} double" for name in _SUMS))
-            .groupBy("doc_id").agg(*[F.sum(name).alias(name) for name in _SUMS])).checkpoint()
-
-    rows = marked.select("doc_id", "train").join(sums.where(F.col("doc_id").isNotNull()), "doc_id", "left").fillna(0, _SUMS)
+    frequent, frequent_counts = _frequent_words(named)
+    packed = named.mapInArrow(
+        _pairs(math.ceil((size + 1) / SHARD_TEXT), frequent),
+        "shard int, batch long, contexts binary, counts binary, numbers binary, following binary, places binary, ids binary, train binary")
+    sums = (packed.groupBy("shard").applyInArrow(lambda table: _score_shard(table, frequent_counts), "batch long, ids binary, sums binary")
+            .groupBy("batch").applyInArrow(_add_up, "doc_id long, " + ", ".join(f"{name} double" for name in _SUMS.names))
+            .groupBy("doc_id").agg(*[F.sum(name).alias(name) for name in _SUMS.names])).checkpoint()
+
+    rows = marked.select("doc_id", "train").join(sums.where(F.col("doc_id").isNotNull()), "doc_id", "left").fillna(0, _SUMS.names)
     ends = named.where("train").count()
     model = sums.where(F.col("doc_id").isNull()).first()
     distinct, total = (int(model.words), int(model.known)) if model else (0, 0)
-    distinct, total = distinct + (ends > 0), total + ends
+    distinct, total = distinct + int((frequent_counts > 0).sum()) + (ends > 0), total + ends
     end_single = math.log10(ends - DISCOUNT) if ends else 0.0
     unseen = math.log10(DISCOUNT * distinct) if distinct else 0.0
     any_word = math.log10(distinct + 1)

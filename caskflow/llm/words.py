@@ -98,12 +98,12 @@ def word_hashes(texts: pa.Array) -> Words:
     return Words(_hash_spans(data, begin, np.flatnonzero(ends) + 1), np.searchsorted(begin, bounds))
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches into runs of rows with about SLICE bytes of text, so that the arrays made
+def slices(batches: Iterator[pa.RecordBatch], size: int = SLICE) -> Iterator[pa.RecordBatch]:
+    """Cut batches into runs of rows with about ``size`` bytes of text, so that the arrays made
     for a run stay small whatever the batch size."""
     for batch in batches:
-        lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-        part = np.cumsum(lengths, dtype=np.int64) // SLICE
+        lengths = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
+        part = np.cumsum(lengths, dtype=np.int64) // size
         cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
         for low, high in zip(cuts, cuts[1:]):
             if high > low:

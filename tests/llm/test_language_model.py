@@ -16,30 +16,38 @@ from caskflow.llm.language_model import score_documents
 D = language_model.DISCOUNT
 
 
-def plain_scores(rows):
+def plain_scores(rows, frequent):
     tokens = {i: re.findall(r"[^\x20\x09-\x0D]+", (t or "").lower()) + [None] for i, t, _ in rows}
     learn = [i for i, _, train in rows if train]
     single = Counter(w for i in learn for w in tokens[i])
-    pairs = Counter(p for i in learn for p in zip(tokens[i], tokens[i][1:]))
+    often = {w for w, _ in Counter(w for words in tokens.values() for w in words if w).most_common(frequent)}
+
+    def steps(words):
+        """Each context, two words long after a frequent word, with the next token."""
+        return [((a, before) if a in often else a, b) for before, a, b in zip([None, *words], words, words[1:])]
+
+    pairs = Counter(p for i in learn for p in steps(tokens[i]))
+    contexts = Counter(a for i in learn for a, _ in steps(tokens[i]))
     kinds = Counter(a for a, _ in pairs)
     total, distinct, out = sum(single.values()), len(single), {}
     for i, words in tokens.items():
         base = sum(math.log10((single[w] + 0.1) / (total + 0.1 * (distinct + 1))) for w in words)
         alone = sum(math.log10((single[w] - D if single[w] else D * distinct) / total) for w in words)
         after = -math.log10(distinct + 1)
-        for a, b in zip(words, words[1:]):
+        for a, b in steps(words):
             if pairs[a, b]:
-                after += math.log10((pairs[a, b] - D) / single[a])
+                after += math.log10((pairs[a, b] - D) / contexts[a])
             else:
-                after += (math.log10(D * kinds[a] / single[a]) if single[a] else 0) - math.log10(distinct + 1)
+                after += (math.log10(D * kinds[a] / contexts[a]) if contexts[a] else 0) - math.log10(distinct + 1)
         top = max(alone, after)
         out[i] = (len(words), sum(w in single for w in words), total, base, top + math.log10((10 ** (alone - top) + 10 ** (after - top)) / 2))
     return out
 
 
-@pytest.mark.parametrize("shard", [300, 10_000_000])
-def test_scores(spark, monkeypatch, shard):
+@pytest.mark.parametrize("shard, frequent", [(300, 2), (10_000_000, 100_000)])
+def test_scores(spark, monkeypatch, shard, frequent):
     monkeypatch.setattr(language_model, "SHARD_TEXT", shard)
+    monkeypatch.setattr(language_model, "FREQUENT", frequent)
     rng = random.Random(9)
     words = [f"w{int(rng.paretovariate(0.7))}é" for _ in range(4000)]
     passage = " ".join(words[:40])
@@ -47,7 +55,7 @@ def test_scores(spark, monkeypatch, shard):
     rows += [(100 + n, "One " + passage.upper().replace("É", "é"), n > 0) for n in range(4)] + [(200, None, True), (201, "\n", False)]
     frame = spark.createDataFrame(rows, "doc_id long, text string, learn boolean").withColumn("words", F.lit("x"))
     found = {r.doc_id: tuple(r)[1:] for r in score_documents(frame, F.col("learn")).collect()}
-    expected = plain_scores(rows)
+    expected = plain_scores(rows, frequent)
     assert found.keys() == expected.keys()
     for i, row in expected.items():
         assert found[i][:3] == row[:3]
