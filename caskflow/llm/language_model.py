@@ -34,11 +34,11 @@ DISCOUNT = 0.75
 #: Added to every count by the plain estimate that scores are compared with.
 ADDED = 0.1
 #: Characters of text per shard.
-SHARD_TEXT = 16_000_000
+SHARD_TEXT = 12_000_000
 #: Bytes of text whose pairs are packed together.
 PACKED_TEXT = 4_000_000
 #: Number of words whose context is two words long.
-FREQUENT = 1000
+FREQUENT = 100
 #: Stands for the end of a text as the successor of its last word.
 END = np.uint64(0)
 
