@@ -1,14 +1,17 @@
 """Language-model scores of documents, from word counts of the whole corpus.
 
-A text is scored by two models. One predicts each word by itself, the other from the word
-before it; both discount what they have seen by ``DISCOUNT`` for what they have not. The
-probability of a text is the mean of the two, so a text with passages that the corpus
-repeats is judged by its word pairs and any other text by its words.
+Each word is predicted from the word before it. A context keeps ``DISCOUNT`` of every kind of
+successor it has seen, and hands that share out by how common the next word is by itself:
 
-Both models are sums over words that need no more than the counts of one context. Every word
-therefore travels once, with the word after it, to the shard of its context. The shard
-counts the training pairs, builds a trie of them, looks all pairs up and returns a few sums
-per document. No task ever holds the whole model, and its size follows the corpus.
+    P(next | context) = (max(count - DISCOUNT, 0) + DISCOUNT * kinds * P(next)) / total
+
+A context never seen in training, and the start of a text, leave P(next) alone.
+
+Texts are packed in batches, each with its own vocabulary. A batch asks for every distinct
+pair of words in it once: the pairs travel to the shard of their context, which adds up the
+training counts of all batches, builds a trie of them and looks the pairs up. The answers
+return to the batch, where every word of its texts is scored. No task ever holds the whole
+model, and its size follows the corpus.
 
 A very frequent word says little about the next one and would fill its shard. The context of
 the ``FREQUENT`` commonest words is therefore the word and the one before it, which spreads
@@ -19,6 +22,7 @@ from __future__ import annotations
 
 import math
 from tempfile import TemporaryDirectory
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -42,70 +46,139 @@ FREQUENT = 100
 #: Stands for the end of a text as the successor of its last word.
 END = np.uint64(0)
 
-#: Marks the sums that describe the model instead of documents.
-MODEL = -1
+#: The code of a logarithm that is missing, as the pair or context was not seen in training.
+UNSEEN = 65535
 
-#: What a shard adds up for each document.
-_SUMS = np.dtype([("words", "u8"), ("known", "u8"), ("plain", "f8"), ("single", "f4"), ("unseen_words", "u4"),
-                  ("pair", "f4"), ("unseen_pairs", "u4")])
+_PACKED = ("batch long, bytes long, learned long, ids binary, train binary, sizes binary, words binary, places binary")
+_ASKED = "shard int, batch long, contexts binary, kinds binary, following binary, counts binary"
+_ANSWERED = "shard int, batch long, totals binary, context_logs binary, pair_logs binary"
+_SUMS = ("words", "known", "plain", "score")
 
 
-def _word_counts(batches):
-    """How often each word occurs in a run of texts, and how often in training texts."""
-    for batch in slices(batches, PACKED_TEXT):
+class Model(NamedTuple):
+    """What every task knows: the commonest words, ascending, their training counts, and the
+    numbers of different and of all training tokens and of training texts."""
+
+    frequent: np.ndarray
+    frequent_counts: np.ndarray
+    distinct: int
+    total: int
+    ends: int
+
+    def single(self, counts: np.ndarray) -> np.ndarray:
+        """The probability of tokens by themselves, from their training counts."""
+        if not self.total:
+            return np.ones(len(counts))
+        return np.where(counts > 0, counts - DISCOUNT, DISCOUNT * self.distinct) / self.total
+
+
+class Texts(NamedTuple):
+    """Texts of a batch: the ids, which ones to learn from, their numbers of words, the
+    vocabulary, ascending, and the place in it of every word."""
+
+    ids: np.ndarray
+    train: np.ndarray
+    sizes: np.ndarray
+    words: np.ndarray
+    places: np.ndarray
+
+    @classmethod
+    def of(cls, row: dict) -> Texts:
+        words = np.frombuffer(row["words"], np.uint64)
+        return cls(np.frombuffer(row["ids"], np.int64), np.frombuffer(row["train"], bool), np.frombuffer(row["sizes"], np.uint32).astype(np.int64),
+                   words, np.frombuffer(row["places"], _place_type(words)).astype(np.int64))
+
+
+class Steps(NamedTuple):
+    """The distinct steps from a context to the next word in a batch: the contexts, ascending,
+    and for each step its context and next word as places. The end of a text has the place
+    after the vocabulary. ``taken`` is the step that follows each word of the texts."""
+
+    contexts: np.ndarray
+    context: np.ndarray
+    following: np.ndarray
+    taken: np.ndarray
+
+
+def _place_type(words: np.ndarray) -> type:
+    return np.uint16 if len(words) <= 1 << 16 else np.uint32
+
+
+def _pack(batches):
+    """A row per run of (doc_id, text, train) rows, as ``Texts`` reads it."""
+    first = TaskContext.get().partitionId() << 32
+    for number, batch in enumerate(slices(batches, PACKED_TEXT), first):
         hashes, offsets = word_hashes(batch.column("text"))
-        words, place = np.unique(hashes, return_inverse=True)
-        train = np.repeat(batch.column("train").to_numpy(zero_copy_only=False), np.diff(offsets))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(words.view(np.int64)), pa.array(np.bincount(place, minlength=len(words)), pa.int64()),
-             pa.array(np.bincount(place[train], minlength=len(words)), pa.int64())], ["word", "n", "n_train"])
+        words, places = np.unique(hashes, return_inverse=True)
+        train = batch.column("train").to_numpy(zero_copy_only=False)
+        parts = (batch.column("doc_id").to_numpy(), train, np.diff(offsets).astype(np.uint32), words, places.astype(_place_type(words)))
+        text = batch.column("text")
+        yield pa.RecordBatch.from_pylist([dict(zip(
+            ("batch", "bytes", "learned", "ids", "train", "sizes", "words", "places"),
+            (number, text.nbytes, int(train.sum()), *(part.tobytes() for part in parts))))], _arrow(_PACKED))
+
 
+def _arrow(schema: str) -> pa.Schema:
+    kinds = {"int": pa.int32(), "long": pa.int64(), "binary": pa.binary()}
+    return pa.schema([(name, kinds[kind]) for name, kind in map(str.split, schema.split(", "))])
 
-def _frequent_words(documents: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The commonest words, ascending, and their training counts."""
-    rows = (documents.mapInArrow(_word_counts, "word long, n long, n_train long").groupBy("word")
-            .agg(F.sum("n").alias("n"), F.sum("n_train").alias("n_train")).orderBy(F.desc("n"), "word").limit(FREQUENT).collect())
+
+def _word_counts(batches):
+    """How often each word occurs in a batch of texts, and how often in training texts."""
+    for batch in batches:
+        for row in batch.to_pylist():
+            texts = Texts.of(row)
+            counts = [np.bincount(places, minlength=len(texts.words)) for places in (texts.places, texts.places[np.repeat(texts.train, texts.sizes)])]
+            yield pa.RecordBatch.from_arrays([pa.array(texts.words.view(np.int64)), *map(pa.array, counts)], ["word", "n", "n_train"])
+
+
+def _read_model(packed: DataFrame, ends: int) -> Model:
+    counts = (packed.mapInArrow(_word_counts, "word long, n long, n_train long").groupBy("word")
+              .agg(F.sum("n").alias("n"), F.sum("n_train").alias("n_train"))).checkpoint()
+    rows = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
+    distinct, total = counts.agg(F.count_if(F.col("n_train") > 0), F.coalesce(F.sum("n_train"), F.lit(0))).first()
     words = np.array([r.word for r in rows], np.int64).view(np.uint64)
     order = np.argsort(words)
-    return words[order], np.array([r.n_train for r in rows], np.int64)[order]
+    return Model(words[order], np.array([r.n_train for r in rows], np.int64)[order], distinct + (ends > 0), total + ends, ends)
+
 
+def _contexts(texts: Texts, model: Model) -> np.ndarray:
+    """The context that each word of the texts is for the next one."""
+    contexts = texts.words[texts.places]
+    before = np.append(END, contexts[:-1])[: len(contexts)]
+    before[(np.cumsum(texts.sizes) - texts.sizes)[texts.sizes > 0]] = END
+    often = np.isin(texts.words, model.frequent)[texts.places]
+    contexts[often] = mix(contexts[often] + before[often] * np.uint64(3) + np.uint64(1))
+    return contexts
 
-def _pairs(shards: int, frequent: np.ndarray):
-    """Function of (doc_id, text, train) batches giving a row per shard: its contexts in
-    order, how often each occurs, which frequent word it ends with (from 1, or 0), and for
-    every occurrence the next word's key and the document."""
+
+def _steps(texts: Texts, model: Model) -> Steps:
+    following = np.append(texts.places[1:], 0)[: len(texts.places)]
+    following[np.cumsum(texts.sizes)[texts.sizes > 0] - 1] = len(texts.words)
+    contexts, context = np.unique(_contexts(texts, model), return_inverse=True)
+    steps, taken = np.unique(context << 32 | following, return_inverse=True)
+    return Steps(contexts, steps >> 32, steps & 0xFFFFFFFF, taken)
+
+
+def _ask(shards: int, model: Model):
+    """Function of packed texts giving a row per shard: its contexts in order, how many kinds
+    of successor each has in the batch, and the successors' keys and training counts."""
     edges = np.array([(n << 64) // shards for n in range(1, shards)], dtype=np.uint64)
 
     def run(batches):
-        first_batch = TaskContext.get().partitionId() << 32
-        for batch_number, batch in enumerate(slices(batches, PACKED_TEXT), first_batch):
-            hashes, offsets = word_hashes(batch.column("text"))
-            filled = np.flatnonzero(np.diff(offsets))
-            following, before = np.append(hashes[1:], END), np.append(END, hashes[:-1])[: len(hashes)]
-            following[offsets[1:][filled] - 1], before[offsets[:-1][filled]] = END, END
-            text = np.repeat(np.arange(batch.num_rows, dtype=np.uint32), np.diff(offsets))
-            place = np.minimum(np.searchsorted(frequent, hashes), max(0, len(frequent) - 1))
-            often = np.flatnonzero(frequent[place] == hashes) if len(hashes) else place
-            number = np.zeros(len(hashes), np.uint16)
-            number[often] = place[often] + 1
-            hashes[often] = mix(hashes[often] + before[often] * np.uint64(3) + np.uint64(1))
-            order = np.argsort(hashes, kind="stable")
-            hashes, number, text = hashes[order], number[order], text[order]
-            following = (following[: len(order)] >> np.uint64(32)).astype(np.uint32)[order]
-            cuts = np.concatenate(([0], np.searchsorted(hashes, edges), [len(hashes)]))
-            ids, train = batch.column("doc_id").to_numpy(), batch.column("train").to_numpy(zero_copy_only=False)
-            rows = []
-            for shard in np.flatnonzero(np.diff(cuts)):
-                part = slice(cuts[shard], cuts[shard + 1])
-                contexts, first, counts = np.unique(hashes[part], return_index=True, return_counts=True)
-                own, place = np.unique(text[part], return_inverse=True)
-                small = place.astype(np.uint16 if len(own) <= 1 << 16 else np.uint32)
-                rows.append((int(shard), batch_number, contexts.tobytes(), counts.astype(np.uint32).tobytes(), number[part][first].tobytes(),
-                             following[part].tobytes(), small.tobytes(), ids[own].tobytes(), train[own].tobytes()))
-            columns = list(zip(*rows)) or [()] * 9
-            yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int32()), pa.array(columns[1], pa.int64()),
-                                              *[pa.array(c, pa.binary()) for c in columns[2:]]],
-                                             ["shard", "batch", "contexts", "counts", "numbers", "following", "places", "ids", "train"])
+        for batch in batches:
+            for row in batch.to_pylist():
+                texts = Texts.of(row)
+                steps = _steps(texts, model)
+                keys = (np.append(texts.words, END) >> np.uint64(32)).astype(np.uint32)[steps.following]
+                counts = np.bincount(steps.taken[np.repeat(texts.train, texts.sizes)], minlength=len(keys)).astype(np.uint32)
+                kinds = np.bincount(steps.context, minlength=len(steps.contexts)).astype(np.uint32)
+                cuts = np.concatenate(([0], np.searchsorted(steps.contexts, edges), [len(steps.contexts)]))
+                starts = np.append(0, np.cumsum(kinds, dtype=np.int64))[cuts]
+                yield pa.RecordBatch.from_pylist([
+                    {"shard": int(n), "batch": row["batch"], "contexts": steps.contexts[cuts[n] : cuts[n + 1]].tobytes(),
+                     "kinds": kinds[cuts[n] : cuts[n + 1]].tobytes(), "following": keys[starts[n] : starts[n + 1]].tobytes(),
+                     "counts": counts[starts[n] : starts[n + 1]].tobytes()} for n in np.flatnonzero(np.diff(cuts))], _arrow(_ASKED))
 
     return run
 
@@ -114,81 +187,59 @@ def _joined(column: pa.ChunkedArray, kind) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), kind)
 
 
-def _score_shard(table: pa.Table, frequent_counts: np.ndarray) -> pa.Table:
-    """Sums per document over the contexts of one shard, packed by the batch that the
-    documents came in, and a row for the shard itself: its distinct training words as
-    ``words``, all of them as ``known``."""
-    each = _joined(table["counts"], np.uint32)
-    words, numbers = np.repeat(_joined(table["contexts"], np.uint64), each), np.repeat(_joined(table["numbers"], np.uint16), each)
-    following = _joined(table["following"], np.uint32)
-    ids, places, first = _joined(table["ids"], np.int64), [], 0
-    for own, place in zip(table["ids"].to_pylist(), table["places"].to_pylist()):
-        places.append(np.frombuffer(place, np.uint16 if len(own) <= 8 << 16 else np.uint32).astype(np.int64) + first)
-        first += len(own) // 8
-    text = np.concatenate(places)
-    train = _joined(table["train"], bool)[text]
-
-    contexts, context = np.unique(words, return_inverse=True)
-    context, number = context.astype(np.uint32), np.zeros(len(contexts), np.uint16)
-    number[context] = numbers
-    del words, numbers, places
-    pairs, pair = np.unique((context.astype(np.uint64) << np.uint64(32)) | following, return_inverse=True)
-    del following
-    pair, text = pair.astype(np.uint32), text.astype(np.uint32)
-    counts = np.bincount(pair[train], minlength=len(pairs))
-    seen = counts > 0
-    owner = (pairs >> np.uint64(32)).astype(np.int64)
+def _answer(table: pa.Table) -> pa.Table:
+    """For each batch that asks a shard: how often its contexts occur in training, and the
+    logarithms of what they hand out to all words and of what they keep for each successor."""
+    contexts, context = np.unique(_joined(table["contexts"], np.uint64), return_inverse=True)
+    kinds = _joined(table["kinds"], np.uint32)
+    pairs, pair = np.unique(np.repeat(context, kinds).astype(np.uint64) << np.uint64(32) | _joined(table["following"], np.uint32), return_inverse=True)
+    counts = np.bincount(pair, _joined(table["counts"], np.uint32), len(pairs))
+    seen, owner = counts > 0, (pairs >> np.uint64(32)).astype(np.int64)
     totals = np.bincount(owner, counts, len(contexts))
     learned = np.flatnonzero(totals)
-    kinds = np.bincount(owner[seen], minlength=len(contexts))[learned]
+    seen_kinds = np.bincount(owner[seen], minlength=len(contexts))[learned]
+    context_logs, pair_logs = np.full(len(contexts), UNSEEN, np.uint16), np.full(len(pairs), UNSEEN, np.uint16)
     with TemporaryDirectory() as folder:
         trie = PairTrie.write(
-            folder, contexts[learned], np.concatenate(([0], np.cumsum(kinds))), pairs[seen] & np.uint64(0xFFFFFFFF),
-            np.log10(DISCOUNT * kinds / totals[learned]), np.log10((counts[seen] - DISCOUNT) / totals[owner[seen]]))
-        place = trie.contexts(contexts)[owner]
-        found = np.full(len(pairs), -1)
-        found[place >= 0] = trie.successors(place[place >= 0], pairs[place >= 0] & np.uint64(0xFFFFFFFF))
-        logs = np.zeros(len(pairs))
-        backed = (place >= 0) & (found < 0)
-        logs[found >= 0] = trie.successor_logs[found[found >= 0]] * -STEP
-        logs[backed] = trie.context_logs[place[backed]] * -STEP
+            folder, contexts[learned], np.concatenate(([0], np.cumsum(seen_kinds))), pairs[seen] & np.uint64(0xFFFFFFFF),
+            np.log10(DISCOUNT * seen_kinds / totals[learned]), np.log10((counts[seen] - DISCOUNT) / totals[owner[seen]]))
+        places = trie.contexts(contexts)
+        context_logs[places >= 0] = trie.context_logs[places[places >= 0]]
+        asked = np.flatnonzero(places[owner] >= 0)
+        found = trie.successors(places[owner[asked]], pairs[asked] & np.uint64(0xFFFFFFFF))
+        pair_logs[asked[found >= 0]] = trie.successor_logs[found[found >= 0]]
         del trie
-    own_counts = np.where(number > 0, np.append(0, frequent_counts)[number], totals)
-    known = own_counts > 0
-    single = np.log10(np.where(known, own_counts - DISCOUNT, 1))
-    plain = np.log10(own_counts + ADDED)
-    out = np.zeros(len(ids), _SUMS)
-    out["words"] = np.bincount(text, minlength=len(ids))
-    for name, values, place in (("known", known, context), ("plain", plain, context), ("single", single, context),
-                                ("unseen_words", ~known, context), ("pair", logs, pair), ("unseen_pairs", found < 0, pair)):
-        out[name] = np.bincount(text, values[place], len(ids))
-    own = np.zeros(1, _SUMS)
-    own["words"], own["known"] = np.count_nonzero(known & (number == 0)), train.sum()
-    ends = np.cumsum([len(x) // 8 for x in table["ids"].to_pylist()])[:-1]
-    return pa.table([pa.array([*table["batch"].to_pylist(), MODEL], pa.int64()), pa.array([*table["ids"].to_pylist(), bytes(8)], pa.binary()),
-                     pa.array([_by_column(part) for part in (*np.split(out, ends), own)], pa.binary())], names=["batch", "ids", "sums"])
-
-
-def _by_column(sums: np.ndarray) -> bytes:
-    """Sums one kind after the other, which compresses better than one document after the other."""
-    return b"".join(sums[name].tobytes() for name in _SUMS.names)
-
-
-def _from_columns(packed: bytes) -> np.ndarray:
-    sums, start = np.empty(len(packed) // _SUMS.itemsize, _SUMS), 0
-    for name in _SUMS.names:
-        sums[name] = np.frombuffer(packed, _SUMS[name], len(sums), start)
-        start += len(sums) * _SUMS[name].itemsize
-    return sums
-
-
-def _add_up(key, table):
-    """The sums of all shards for the documents of a batch, a row each. Those of the model
-    itself have no doc_id."""
-    ids, place = np.unique(_joined(table["ids"], np.int64), return_inverse=True)
-    sums = np.concatenate([_from_columns(packed) for packed in table["sums"].to_pylist()])
-    columns = [np.bincount(place, sums[name], len(ids)).astype(float) for name in _SUMS.names]
-    return pa.table([pa.array([None] if key[0].as_py() == MODEL else ids, pa.int64()), *columns], names=["doc_id", *_SUMS.names])
+    sizes = np.array([len(part) // 8 for part in table["contexts"].to_pylist()])
+    ends = np.cumsum(sizes)[:-1]
+    pair_ends = np.append(0, np.cumsum(kinds, dtype=np.int64))[ends]
+    columns = [[part.tobytes() for part in np.split(values, cuts)] for values, cuts in (
+        (totals.astype(np.uint32)[context], ends), (context_logs[context], ends), (pair_logs[pair], pair_ends))]
+    return pa.table([table["shard"], table["batch"], *(pa.array(column, pa.binary()) for column in columns)], _arrow(_ANSWERED))
+
+
+def _probability(codes: np.ndarray, unseen: float) -> np.ndarray:
+    return np.where(codes == UNSEEN, unseen, 10.0 ** (codes * -STEP))
+
+
+def _score(texts: Texts, answers: pa.Table, model: Model) -> pa.Table:
+    """A row per text: its id, words, words known from training, and the logarithms of its
+    words' plain estimates and of its probability."""
+    steps, answers = _steps(texts, model), answers.sort_by("shard")
+    totals, kept = _joined(answers["totals"], np.uint32), _probability(_joined(answers["pair_logs"], np.uint16), 0.0)
+    handed_out = _probability(_joined(answers["context_logs"], np.uint16), 1.0)
+    counts = np.zeros(len(texts.words) + 1, np.int64)
+    often = np.isin(texts.words, model.frequent)
+    counts[:-1][often] = model.frequent_counts[np.searchsorted(model.frequent, texts.words[often])]
+    counts[:-1][~often] = totals[np.searchsorted(steps.contexts, texts.words[~often])]
+    counts[-1] = model.ends
+    single = model.single(counts)
+    logs = np.log10(kept + handed_out[steps.context] * single[steps.following])
+    text, filled = np.repeat(np.arange(len(texts.ids)), texts.sizes), texts.sizes > 0
+    first = np.full(len(texts.ids), len(texts.words))
+    first[filled] = texts.places[(np.cumsum(texts.sizes) - texts.sizes)[filled]]
+    known, plain, score = (np.bincount(text, values, len(texts.ids)) for values in (
+        counts[texts.places] > 0, np.log10(counts + ADDED)[texts.places], logs[steps.taken]))
+    return pa.table([texts.ids, texts.sizes.astype(float), known, plain, score + np.log10(single[first])], ["doc_id", *_SUMS])
 
 
 def score_documents(documents: DataFrame, train: Column) -> DataFrame:
@@ -204,31 +255,23 @@ def score_documents(documents: DataFrame, train: Column) -> DataFrame:
     """
     checkpoint_dir(documents.sparkSession)
     marked = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", F.coalesce(train, F.lit(False)).alias("train"))
-    named = marked.where(F.col("doc_id").isNotNull())
-    size = named.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    frequent, frequent_counts = _frequent_words(named)
-    packed = named.mapInArrow(
-        _pairs(math.ceil((size + 1) / SHARD_TEXT), frequent),
-        "shard int, batch long, contexts binary, counts binary, numbers binary, following binary, places binary, ids binary, train binary")
-    sums = (packed.groupBy("shard").applyInArrow(lambda table: _score_shard(table, frequent_counts), "batch long, ids binary, sums binary")
-            .groupBy("batch").applyInArrow(_add_up, "doc_id long, " + ", ".join(f"{name} double" for name in _SUMS.names))
-            .groupBy("doc_id").agg(*[F.sum(name).alias(name) for name in _SUMS.names])).checkpoint()
-
-    rows = marked.select("doc_id", "train").join(sums.where(F.col("doc_id").isNotNull()), "doc_id", "left").fillna(0, _SUMS.names)
-    ends = named.where("train").count()
-    model = sums.where(F.col("doc_id").isNull()).first()
-    distinct, total = (int(model.words), int(model.known)) if model else (0, 0)
-    distinct, total = distinct + int((frequent_counts > 0).sum()) + (ends > 0), total + ends
-    end_single = math.log10(ends - DISCOUNT) if ends else 0.0
-    unseen = math.log10(DISCOUNT * distinct) if distinct else 0.0
-    any_word = math.log10(distinct + 1)
+    packed = marked.where(F.col("doc_id").isNotNull()).mapInArrow(_pack, _PACKED).checkpoint()
+    size, ends = packed.agg(F.coalesce(F.sum("bytes"), F.lit(0)), F.coalesce(F.sum("learned"), F.lit(0))).first()
+    model = _read_model(packed, ends)
+    answers = (packed.mapInArrow(_ask(math.ceil((size + 1) / SHARD_TEXT), model), _ASKED)
+               .groupBy("shard").applyInArrow(_answer, _ANSWERED))
+
+    def score(texts, answers):
+        return _score(Texts.of(texts.to_pylist()[0]), answers, model)
+
+    sums = (packed.groupBy("batch").cogroup(answers.groupBy("batch"))
+            .applyInArrow(score, "doc_id long, " + ", ".join(f"{name} double" for name in _SUMS))
+            .groupBy("doc_id").agg(*[F.sum(name).alias(name) for name in _SUMS])).checkpoint()
+
+    rows = marked.select("doc_id").join(sums, "doc_id", "left")
     tokens = F.col("words") + 1
-    single = (F.col("single") + F.col("unseen_words") * unseen + (end_single if ends else unseen) - tokens * math.log10(max(total, 1)))
-    pair = F.col("pair") - (F.col("unseen_pairs") + 1) * any_word
-    better, worse = F.greatest(single, pair), F.least(single, pair)
-    named_row = F.col("doc_id").isNotNull()
     return rows.select(
-        "doc_id", F.when(named_row, tokens.cast("bigint")).alias("n_tokens"),
-        F.when(named_row, (F.col("known") + int(ends > 0)).cast("bigint")).alias("n_known"), F.lit(total).cast("bigint").alias("train_tokens"),
-        F.when(named_row, F.col("plain") + math.log10(ends + ADDED) - tokens * math.log10(total + ADDED * (distinct + 1))).alias("base_score"),
-        F.when(named_row, better + F.log10((1 + F.pow(F.lit(10.0), worse - better)) / 2)).alias("score"))
+        "doc_id", tokens.cast("bigint").alias("n_tokens"), (F.col("known") + int(ends > 0)).cast("bigint").alias("n_known"),
+        F.lit(model.total).cast("bigint").alias("train_tokens"),
+        (F.col("plain") + math.log10(ends + ADDED) - tokens * math.log10(model.total + ADDED * (model.distinct + 1))).alias("base_score"),
+        "score")

@@ -32,15 +32,12 @@ def plain_scores(rows, frequent):
     total, distinct, out = sum(single.values()), len(single), {}
     for i, words in tokens.items():
         base = sum(math.log10((single[w] + 0.1) / (total + 0.1 * (distinct + 1))) for w in words)
-        alone = sum(math.log10((single[w] - D if single[w] else D * distinct) / total) for w in words)
-        after = -math.log10(distinct + 1)
+        alone = {w: (single[w] - D if single[w] else D * distinct) / total for w in words}
+        score = math.log10(alone[words[0]])
         for a, b in steps(words):
-            if pairs[a, b]:
-                after += math.log10((pairs[a, b] - D) / contexts[a])
-            else:
-                after += (math.log10(D * kinds[a] / contexts[a]) if contexts[a] else 0) - math.log10(distinct + 1)
-        top = max(alone, after)
-        out[i] = (len(words), sum(w in single for w in words), total, base, top + math.log10((10 ** (alone - top) + 10 ** (after - top)) / 2))
+            seen = contexts[a]
+            score += math.log10((max(pairs[a, b] - D, 0) + D * kinds[a] * alone[b]) / seen if seen else alone[b])
+        out[i] = (len(words), sum(w in single for w in words), total, base, score)
     return out
 
 
@@ -62,6 +59,13 @@ def test_scores(spark, monkeypatch, shard, frequent):
         assert found[i][3] == pytest.approx(row[3]) and found[i][4] == pytest.approx(row[4], abs=0.02)
 
 
+def test_unseen_pairs_fall_back_on_the_next_word(spark):
+    rows = [(n, "red car blue car old car new boat") for n in range(20)] + [(100, "new car"), (101, "new blue")]
+    found = {r.doc_id: r.score for r in score_documents(
+        spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < 100).collect()}
+    assert found[100] > found[101] + 0.3
+
+
 def test_nothing_to_learn_from(spark):
     schema = "doc_id long, text string"
     assert score_documents(spark.createDataFrame([], schema), F.lit(True)).count() == 0
