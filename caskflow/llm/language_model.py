@@ -42,7 +42,7 @@ SHARD_TEXT = 12_000_000
 #: Bytes of text whose pairs are packed together.
 PACKED_TEXT = 4_000_000
 #: Number of words whose context is two words long.
-FREQUENT = 100
+FREQUENT = 1000
 #: Stands for the end of a text as the successor of its last word.
 END = np.uint64(0)
 

@@ -66,6 +66,15 @@ def test_unseen_pairs_fall_back_on_the_next_word(spark):
     assert found[100] > found[101] + 0.3
 
 
+def test_two_words_of_context_after_a_thousand_common_words(spark):
+    common = " ".join(f"c{n}" for n in range(300))
+    rows = [(n, f"{common} {common}") for n in range(9)] + [(10 + n, "left middle up") for n in range(4)] + [(20 + n, "right middle down") for n in range(4)]
+    rows += [(100, "left middle up"), (101, "left middle down")]
+    found = {r.doc_id: r.score for r in score_documents(
+        spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < 100).collect()}
+    assert found[100] > found[101] + 0.3
+
+
 def test_nothing_to_learn_from(spark):
     schema = "doc_id long, text string"
     assert score_documents(spark.createDataFrame([], schema), F.lit(True)).count() == 0
