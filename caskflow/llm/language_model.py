@@ -66,10 +66,11 @@ class Model(NamedTuple):
     ends: int
 
     def single(self, counts: np.ndarray) -> np.ndarray:
-        """The probability of tokens by themselves, from their training counts."""
+        """The probability of tokens by themselves, from their training counts. What the known
+        tokens give up is shared evenly by all of them and one unknown token."""
         if not self.total:
             return np.ones(len(counts))
-        return np.where(counts > 0, counts - DISCOUNT, DISCOUNT * self.distinct) / self.total
+        return (np.maximum(counts - DISCOUNT, 0) + DISCOUNT * self.distinct / (self.distinct + 1)) / self.total
 
 
 class Texts(NamedTuple):

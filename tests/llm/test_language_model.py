@@ -32,7 +32,7 @@ def plain_scores(rows, frequent):
     total, distinct, out = sum(single.values()), len(single), {}
     for i, words in tokens.items():
         base = sum(math.log10((single[w] + 0.1) / (total + 0.1 * (distinct + 1))) for w in words)
-        alone = {w: (single[w] - D if single[w] else D * distinct) / total for w in words}
+        alone = {w: (max(single[w] - D, 0) + D * distinct / (distinct + 1)) / total for w in words}
         score = math.log10(alone[words[0]])
         for a, b in steps(words):
             seen = contexts[a]
@@ -75,6 +75,13 @@ def test_two_words_of_context_after_a_thousand_common_words(spark):
     assert found[100] > found[101] + 0.3
 
 
+def test_unknown_words_score_below_known_ones(spark):
+    rows = [(n, f"the cat saw bird{n} and bird{n + 50}") for n in range(50)] + [(100, "the the the"), (101, "xqz vvk jjw"), (102, "bird1 bird7 bird9")]
+    found = {r.doc_id: r.score for r in score_documents(
+        spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < 100).collect()}
+    assert found[101] < found[102] < found[100]
+
+
 def test_nothing_to_learn_from(spark):
     schema = "doc_id long, text string"
     assert score_documents(spark.createDataFrame([], schema), F.lit(True)).count() == 0
