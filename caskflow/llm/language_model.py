@@ -15,7 +15,9 @@ model, and its size follows the corpus.
 
 A very frequent word says little about the next one and would fill its shard. The context of
 the ``FREQUENT`` commonest words is therefore the word and the one before it, which spreads
-them over all shards; their own counts are a small table that every task gets.
+them over all shards; their own counts are a small table that every task gets. A context that
+still occurs more than ``LARGE`` times, as in texts that repeat one word, is split into parts by
+the next word. Each part is looked up like a context, and a small table joins their sums.
 """
 
 from __future__ import annotations
@@ -43,9 +45,14 @@ SHARD_TEXT = 12_000_000
 PACKED_TEXT = 4_000_000
 #: Number of words whose context is two words long.
 FREQUENT = 1000
+#: Occurrences of a context from which on it is split, and those per part.
+LARGE = 500_000
 #: Stands for the end of a text as the successor of its last word.
 END = np.uint64(0)
 
+#: Marks the answer that holds a shard's sums for parts of large contexts.
+PARTS = -1
+
 #: The code of a logarithm that is missing, as the pair or context was not seen in training.
 UNSEEN = 65535
 
@@ -73,6 +80,26 @@ class Model(NamedTuple):
         return (np.maximum(counts - DISCOUNT, 0) + DISCOUNT * self.distinct / (self.distinct + 1)) / self.total
 
 
+class Large(NamedTuple):
+    """The large contexts, ascending, and how many parts each has; the keys of all parts,
+    ascending, and the place of the context that each belongs to."""
+
+    contexts: np.ndarray
+    parts: np.ndarray
+    keys: np.ndarray
+    owners: np.ndarray
+
+    @classmethod
+    def of(cls, sizes: dict[int, int]) -> Large:
+        contexts = np.array(sorted(sizes), np.uint64)
+        parts = np.array([-(-sizes[context] // LARGE) for context in sorted(sizes)], np.uint64)
+        owners = np.repeat(np.arange(len(contexts)), parts.astype(np.int64))
+        part = np.arange(len(owners)) - np.repeat(np.cumsum(parts) - parts, parts.astype(np.int64)).astype(np.int64)
+        keys = _part_keys(contexts[owners], part.astype(np.uint64))
+        order = np.argsort(keys)
+        return cls(contexts, parts, keys[order], owners[order])
+
+
 class Texts(NamedTuple):
     """Texts of a batch: the ids, which ones to learn from, their numbers of words, the
     vocabulary, ascending, and the place in it of every word."""
@@ -101,6 +128,18 @@ class Steps(NamedTuple):
     taken: np.ndarray
 
 
+def _part_keys(contexts: np.ndarray, part: np.ndarray) -> np.ndarray:
+    return mix(contexts + (part + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15))
+
+
+def _find(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Place of each wanted value in ascending values, or -1."""
+    if not len(values):
+        return np.full(len(wanted), -1)
+    places = np.minimum(np.searchsorted(values, wanted), len(values) - 1)
+    return np.where(values[places] == wanted, places, -1)
+
+
 def _place_type(words: np.ndarray) -> type:
     return np.uint16 if len(words) <= 1 << 16 else np.uint32
 
@@ -153,15 +192,39 @@ def _contexts(texts: Texts, model: Model) -> np.ndarray:
     return contexts
 
 
-def _steps(texts: Texts, model: Model) -> Steps:
+def _context_sizes(least: int, model: Model):
+    """Function of packed texts giving the contexts that occur ``least`` times in a batch."""
+    def run(batches):
+        for batch in batches:
+            for row in batch.to_pylist():
+                contexts, n = np.unique(_contexts(Texts.of(row), model), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(contexts[n >= least].view(np.int64)), pa.array(n[n >= least])], ["context", "n"])
+
+    return run
+
+
+def _large_contexts(packed: DataFrame, batches: int, model: Model) -> Large:
+    """All contexts that occur more than twice ``LARGE`` times, and some of those above it: in
+    the batches left out, a context occurs no more than ``LARGE`` times together."""
+    rows = (packed.mapInArrow(_context_sizes(max(1, LARGE // max(1, batches)), model), "context long, n long")
+            .groupBy("context").agg(F.sum("n").alias("n")).where(F.col("n") > LARGE).collect())
+    return Large.of({r.context % (1 << 64): r.n for r in rows})
+
+
+def _steps(texts: Texts, model: Model, large: Large) -> Steps:
     following = np.append(texts.places[1:], 0)[: len(texts.places)]
     following[np.cumsum(texts.sizes)[texts.sizes > 0] - 1] = len(texts.words)
-    contexts, context = np.unique(_contexts(texts, model), return_inverse=True)
+    contexts = _contexts(texts, model)
+    place = _find(large.contexts, contexts)
+    split = np.flatnonzero(place >= 0)
+    following_words = np.append(texts.words, END)[following[split]]
+    contexts[split] = _part_keys(contexts[split], (following_words >> np.uint64(32)) % large.parts[place[split]])
+    contexts, context = np.unique(contexts, return_inverse=True)
     steps, taken = np.unique(context << 32 | following, return_inverse=True)
     return Steps(contexts, steps >> 32, steps & 0xFFFFFFFF, taken)
 
 
-def _ask(shards: int, model: Model):
+def _ask(shards: int, model: Model, large: Large):
     """Function of packed texts giving a row per shard: its contexts in order, how many kinds
     of successor each has in the batch, and the successors' keys and training counts."""
     edges = np.array([(n << 64) // shards for n in range(1, shards)], dtype=np.uint64)
@@ -170,7 +233,7 @@ def _ask(shards: int, model: Model):
         for batch in batches:
             for row in batch.to_pylist():
                 texts = Texts.of(row)
-                steps = _steps(texts, model)
+                steps = _steps(texts, model, large)
                 keys = (np.append(texts.words, END) >> np.uint64(32)).astype(np.uint32)[steps.following]
                 counts = np.bincount(steps.taken[np.repeat(texts.train, texts.sizes)], minlength=len(keys)).astype(np.uint32)
                 kinds = np.bincount(steps.context, minlength=len(steps.contexts)).astype(np.uint32)
@@ -188,9 +251,10 @@ def _joined(column: pa.ChunkedArray, kind) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), kind)
 
 
-def _answer(table: pa.Table) -> pa.Table:
+def _answer(table: pa.Table, large: Large) -> pa.Table:
     """For each batch that asks a shard: how often its contexts occur in training, and the
-    logarithms of what they hand out to all words and of what they keep for each successor."""
+    logarithms of what they hand out to all words and of what they keep for each successor.
+    One more row has the keys, occurrences and kinds of successor of parts of large contexts."""
     contexts, context = np.unique(_joined(table["contexts"], np.uint64), return_inverse=True)
     kinds = _joined(table["kinds"], np.uint32)
     pairs, pair = np.unique(np.repeat(context, kinds).astype(np.uint64) << np.uint64(32) | _joined(table["following"], np.uint32), return_inverse=True)
@@ -215,26 +279,54 @@ def _answer(table: pa.Table) -> pa.Table:
     pair_ends = np.append(0, np.cumsum(kinds, dtype=np.int64))[ends]
     columns = [[part.tobytes() for part in np.split(values, cuts)] for values, cuts in (
         (totals.astype(np.uint32)[context], ends), (context_logs[context], ends), (pair_logs[pair], pair_ends))]
-    return pa.table([table["shard"], table["batch"], *(pa.array(column, pa.binary()) for column in columns)], _arrow(_ANSWERED))
+    part = np.flatnonzero(_find(large.keys, contexts) >= 0)
+    all_kinds = np.bincount(owner[seen], minlength=len(contexts))
+    for column, values in zip(columns, (contexts, totals.astype(np.int64), all_kinds)):
+        column.append(values[part].tobytes())
+    return pa.table([pa.array([*table["shard"].to_pylist(), 0], pa.int32()), pa.array([*table["batch"].to_pylist(), PARTS], pa.int64()),
+                     *(pa.array(column, pa.binary()) for column in columns)], _arrow(_ANSWERED))
+
+
+class Joined(NamedTuple):
+    """For each part of a large context, in the order of ``Large.keys``: how often the context
+    occurs in training, the share of it in the part, and what it hands out to all words."""
+
+    totals: np.ndarray
+    shares: np.ndarray
+    handed_out: np.ndarray
+
+
+def _join_parts(rows: list, large: Large) -> Joined:
+    totals, kinds = np.zeros(len(large.keys)), np.zeros(len(large.keys))
+    for row in rows:
+        places = _find(large.keys, np.frombuffer(row.totals, np.uint64))
+        totals[places], kinds[places] = np.frombuffer(row.context_logs, np.int64), np.frombuffer(row.pair_logs, np.int64)
+    whole, all_kinds = (np.bincount(large.owners, values, len(large.contexts))[large.owners] for values in (totals, kinds))
+    known = np.maximum(whole, 1)
+    return Joined(whole, totals / known, np.where(whole > 0, DISCOUNT * all_kinds / known, 1.0))
 
 
 def _probability(codes: np.ndarray, unseen: float) -> np.ndarray:
     return np.where(codes == UNSEEN, unseen, 10.0 ** (codes * -STEP))
 
 
-def _score(texts: Texts, answers: pa.Table, model: Model) -> pa.Table:
+def _score(texts: Texts, answers: pa.Table, model: Model, large: Large, joined: Joined) -> pa.Table:
     """A row per text: its id, words, words known from training, and the logarithms of its
     words' plain estimates and of its probability."""
-    steps, answers = _steps(texts, model), answers.sort_by("shard")
+    steps, answers = _steps(texts, model, large), answers.sort_by("shard")
     totals, kept = _joined(answers["totals"], np.uint32), _probability(_joined(answers["pair_logs"], np.uint16), 0.0)
     handed_out = _probability(_joined(answers["context_logs"], np.uint16), 1.0)
-    counts = np.zeros(len(texts.words) + 1, np.int64)
-    often = np.isin(texts.words, model.frequent)
-    counts[:-1][often] = model.frequent_counts[np.searchsorted(model.frequent, texts.words[often])]
-    counts[:-1][~often] = totals[np.searchsorted(steps.contexts, texts.words[~often])]
-    counts[-1] = model.ends
+    part = _find(large.keys, steps.contexts)
+    shares = np.ones(len(part))
+    shares[part >= 0], handed_out[part >= 0] = joined.shares[part[part >= 0]], joined.handed_out[part[part >= 0]]
+    counts = np.append(np.zeros(len(texts.words), np.int64), model.ends)
+    whole = np.zeros(len(large.contexts))
+    whole[large.owners] = joined.totals
+    for words, known in ((steps.contexts, totals), (large.contexts, whole), (model.frequent, model.frequent_counts)):
+        place = _find(words, texts.words)
+        counts[:-1][place >= 0] = known[place[place >= 0]]
     single = model.single(counts)
-    logs = np.log10(kept + handed_out[steps.context] * single[steps.following])
+    logs = np.log10(kept * shares[steps.context] + handed_out[steps.context] * single[steps.following])
     text, filled = np.repeat(np.arange(len(texts.ids)), texts.sizes), texts.sizes > 0
     first = np.full(len(texts.ids), len(texts.words))
     first[filled] = texts.places[(np.cumsum(texts.sizes) - texts.sizes)[filled]]
@@ -257,15 +349,17 @@ def score_documents(documents: DataFrame, train: Column) -> DataFrame:
     checkpoint_dir(documents.sparkSession)
     marked = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", F.coalesce(train, F.lit(False)).alias("train"))
     packed = marked.where(F.col("doc_id").isNotNull()).mapInArrow(_pack, _PACKED).checkpoint()
-    size, ends = packed.agg(F.coalesce(F.sum("bytes"), F.lit(0)), F.coalesce(F.sum("learned"), F.lit(0))).first()
+    size, ends, batches = packed.agg(F.coalesce(F.sum("bytes"), F.lit(0)), F.coalesce(F.sum("learned"), F.lit(0)), F.count("*")).first()
     model = _read_model(packed, ends)
-    answers = (packed.mapInArrow(_ask(math.ceil((size + 1) / SHARD_TEXT), model), _ASKED)
-               .groupBy("shard").applyInArrow(_answer, _ANSWERED))
+    large = _large_contexts(packed, batches, model)
+    answers = (packed.mapInArrow(_ask(math.ceil((size + 1) / SHARD_TEXT), model, large), _ASKED)
+               .groupBy("shard").applyInArrow(lambda table: _answer(table, large), _ANSWERED)).checkpoint()
+    joined = _join_parts(answers.where(F.col("batch") == PARTS).collect(), large)
 
     def score(texts, answers):
-        return _score(Texts.of(texts.to_pylist()[0]), answers, model)
+        return _score(Texts.of(texts.to_pylist()[0]), answers, model, large, joined)
 
-    sums = (packed.groupBy("batch").cogroup(answers.groupBy("batch"))
+    sums = (packed.groupBy("batch").cogroup(answers.where(F.col("batch") != PARTS).groupBy("batch"))
             .applyInArrow(score, "doc_id long, " + ", ".join(f"{name} double" for name in _SUMS))
             .groupBy("doc_id").agg(*[F.sum(name).alias(name) for name in _SUMS])).checkpoint()
 

@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -41,8 +42,9 @@ def plain_scores(rows, frequent):
     return out
 
 
-@pytest.mark.parametrize("shard, frequent", [(300, 2), (10_000_000, 100_000)])
-def test_scores(spark, monkeypatch, shard, frequent):
+@pytest.mark.parametrize("shard, frequent, large", [(300, 2, 500_000), (300, 2, 20), (10_000_000, 100_000, 500_000)])
+def test_scores(spark, monkeypatch, shard, frequent, large):
+    monkeypatch.setattr(language_model, "LARGE", large)
     monkeypatch.setattr(language_model, "SHARD_TEXT", shard)
     monkeypatch.setattr(language_model, "FREQUENT", frequent)
     rng = random.Random(9)
@@ -82,6 +84,15 @@ def test_unknown_words_score_below_known_ones(spark):
     assert found[101] < found[102] < found[100]
 
 
+def test_a_repeated_word_is_spread_over_parts(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "LARGE", 100)
+    texts = language_model.Texts(np.zeros(1, np.int64), np.ones(1, bool), np.array([2000]), np.arange(1, 1001, dtype=np.uint64) << np.uint64(40),
+                                 np.stack([np.zeros(1000, np.int64), np.arange(1000)], 1).ravel())
+    model = language_model.Model(np.empty(0, np.uint64), np.empty(0, np.int64), 1001, 2001, 1)
+    steps = language_model._steps(texts, model, language_model.Large.of({1 << 40: 1001}))
+    assert np.bincount(steps.context).max() < 200
+
+
 def test_nothing_to_learn_from(spark):
     schema = "doc_id long, text string"
     assert score_documents(spark.createDataFrame([], schema), F.lit(True)).count() == 0
