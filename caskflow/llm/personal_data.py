@@ -3,7 +3,8 @@
 *Form*: e-mail addresses, IP addresses, payment cards with a valid check digit and phone
 numbers are found by pattern in every text.
 
-*Context*: other words that look like such data, but break a rule of form, are candidates.
+*Context*: other words that look like such data, but break a rule of form, are candidates, and
+so are numbers written in groups, such as "(555) 123-4567".
 The cases found by form are seeds. A lexical pattern is a neighbouring word on one side of a
 seed or candidate, such as "card" before it. Patterns and values make a graph: a pattern is
 as good as the values that it stands next to, a candidate value as good as its patterns. The
@@ -36,6 +37,11 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
+#: Groups of digits that may make up one number, the first one perhaps in brackets.
+_GROUPS = re.compile(r"(?<![\w.@+-])(?:\([0-9]++\)|\+?[0-9]++)(?:[\x20().-]{1,3}[0-9]++)+(?![\w@])")
+_GROUP = re.compile(r"[^\x20]+")
+#: Digits of a number in groups, and those from which on a single word is a number of its own.
+FEWEST_DIGITS, MOST_DIGITS, OWN_DIGITS = 7, 19, 9
 _HINT = re.compile(r"[0-9@]")
 _EDGE = ".,;:!?'\"()[]{}<>|#*$%&"
 _BLANK = re.compile(r"\s")
@@ -75,7 +81,7 @@ def spans_by_form(text: str) -> list[Span]:
 
 def _resembles(word: str) -> int | None:
     """The kind that a word looks like, whatever rule of form it breaks."""
-    digits = sum("0" <= letter <= "9" for letter in word)
+    digits = _digits(word)
     if "@" in word[1:-1]:
         return 0
     if word.count(".") == 3 and digits == len(word) - 3:
@@ -85,6 +91,33 @@ def _resembles(word: str) -> int | None:
     return None
 
 
+def _digits(text: str) -> int:
+    return sum("0" <= letter <= "9" for letter in text)
+
+
+def _grouped_numbers(text: str, taken: list[tuple[int, int]]) -> list[Span]:
+    """Numbers written in groups with blanks between them. They end at words that are numbers
+    of their own and at the spans ``taken``, which ascend."""
+    spans, next_taken = [], 0
+    for match in _GROUPS.finditer(text):
+        run: list[tuple[int, int]] = []
+        for group in [*_GROUP.finditer(text, match.start(), match.end()), None]:
+            if group:
+                while next_taken < len(taken) and taken[next_taken][1] <= group.start():
+                    next_taken += 1
+                free = next_taken == len(taken) or taken[next_taken][0] >= group.end()
+                if free and _digits(group[0]) < OWN_DIGITS and _resembles(group[0]) != 1:
+                    run.append(group.span())
+                    continue
+            if len(run) > 1:
+                start, end = run[0][0], run[-1][1]
+                digits = _digits(text[start:end])
+                if FEWEST_DIGITS <= digits <= MOST_DIGITS:
+                    spans.append((start, 2 if digits >= 12 else 3, end))
+            run = []
+    return spans
+
+
 def _neighbours(text: str, start: int, end: int) -> list[str]:
     """The words before and after a span, marked with their side."""
     before, after = text[max(0, start - 60) : start].split(), text[end : end + 60].split()
@@ -98,7 +131,10 @@ def text_cases(text: str) -> list[tuple]:
         return []
     seeds = spans_by_form(text)
     cases = [(start, end, kind, text[start:end], True, _neighbours(text, start, end)) for start, kind, end in seeds]
-    place, taken = 0, sorted((start, end) for start, _, end in seeds)
+    taken = sorted((start, end) for start, _, end in seeds)
+    grouped = _grouped_numbers(text, taken)
+    cases += [(start, end, kind, text[start:end], False, _neighbours(text, start, end)) for start, kind, end in grouped]
+    place, taken = 0, sorted([*taken, *((start, end) for start, _, end in grouped)])
     while match := _HINT.search(text, place):
         start = match.start()
         while start > place and not text[start - 1].isspace():

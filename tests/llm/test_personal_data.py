@@ -62,5 +62,16 @@ def test_contexts_reveal_misspelled_cases(spark):
     assert texts_left[34] == "é mail [EMAIL] now" and texts_left[32] is None and len(texts_left) == len(texts)
 
 
+def test_contexts_reveal_numbers_in_groups(spark):
+    rng = random.Random(8)
+    texts = [f"Pay with card {cards(rng, True)} today" for _ in range(30)] + [f"Please call +1 555 010 {n} now" for n in range(1000, 1030)]
+    texts += ["Pay with card 4111 1111 1111 1112 today", "Please call 555 123 4567 now", "Please call (555) 123-4567 now",
+              "Pay with card 4111111111111112 12 times", "Rows 555 123 4567 of it"]
+    masked = mask_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    found = {r.doc_id: r.text for r in masked.collect()}
+    assert [found[n] for n in range(60, 65)] == [
+        "Pay with card [CARD] today", "Please call [PHONE] now", "Please call [PHONE] now", "Pay with card [CARD] 12 times", texts[64]]
+
+
 def test_no_documents(spark):
     assert span_report(spark.createDataFrame([], "doc_id long, text string")).count() == 0
