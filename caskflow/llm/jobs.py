@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from caskflow.llm import (
     decontamination, language_model, mixture, near_duplicates, personal_data, quality_classifier, quality_rules,
-    toxicity, web_archive)
+    toxicity, vector_duplicates, web_archive, whitening)
 from caskflow.llm.labelled import with_labels
 from caskflow.session import checkpoint_dir, join_path
 
@@ -84,3 +84,13 @@ def document_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = _table(spark, data_dir, "documents")
     good = _table(spark, data_dir, "labels").where("quality = 1")
     return quality_rules.judge_quality(documents, with_labels(documents, good, "quality", quality_rules.MOST_TRUSTED))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 32 whitened components of most variance of all embeddings, read in steps of 1/64."""
+    return whitening.whitening_report(_table(spark, data_dir, "embeddings"), 32, whitening.Grid(steps=64, origin=1_000_000))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings with the same label whose cosine is 0.93 or more."""
+    return vector_duplicates.vector_groups(_table(spark, data_dir, "embeddings"))
