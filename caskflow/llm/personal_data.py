@@ -40,6 +40,9 @@ _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 #: Groups of digits that may make up one number, the first one perhaps in brackets.
 _GROUPS = re.compile(r"(?<![\w.@+-])(?:\([0-9]++\)|\+?[0-9]++)(?:[\x20().-]{1,3}[0-9]++)+(?![\w@])")
 _GROUP = re.compile(r"[^\x20]+")
+_DIGITS = re.compile(r"[0-9]+")
+#: Digits per group in the usual ways to write card and phone numbers, longest first.
+SHAPES = [(4, 4, 4, 4, 3), (4, 4, 4, 4), (1, 3, 3, 4), (2, 3, 3, 4), (3, 3, 3, 4), (4, 6, 5), (4, 6, 4), (3, 3, 4)]
 #: Digits of a number in groups, and those from which on a single word is a number of its own.
 FEWEST_DIGITS, MOST_DIGITS, OWN_DIGITS = 7, 19, 9
 _HINT = re.compile(r"[0-9@]")
@@ -67,7 +70,7 @@ def spans_by_form(text: str) -> list[Span]:
             spans.append((start, 0, match.end()))
             end = match.end()
     for match in _IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in match[0].split(".")):
+        if all(len(part) <= 3 and int(part or 0) <= 255 for part in (part.lstrip("0") for part in match[0].split("."))):
             spans.append((match.start(), 1, match.end()))
     for match in _CARD.finditer(text):
         digits = match[0].replace(" ", "").replace("-", "")
@@ -95,6 +98,30 @@ def _digits(text: str) -> int:
     return sum("0" <= letter <= "9" for letter in text)
 
 
+def _split_numbers(text: str, start: int, end: int) -> list[Span]:
+    """The numbers in a stretch of digit groups. Groups in a usual shape are a number of their
+    own; those between them are one too, or several if they have too many digits for one."""
+    groups = [match.span() for match in _DIGITS.finditer(text, start, end)]
+    lengths = tuple(last - first for first, last in groups)
+    numbers, open_, place = [], [], 0
+    while place < len(groups):
+        size = next((len(shape) for shape in SHAPES if lengths[place : place + len(shape)] == shape), 0)
+        if size or sum(last - first for first, last in open_) + lengths[place] > MOST_DIGITS:
+            numbers.append(open_)
+            open_ = []
+        if size:
+            numbers.append(groups[place : place + size])
+        else:
+            open_.append(groups[place])
+        place += size or 1
+    spans = []
+    for number in filter(None, [*numbers, open_]):
+        digits, first = sum(last - first for first, last in number), number[0][0]
+        if FEWEST_DIGITS <= digits <= MOST_DIGITS:
+            spans.append((first - (first > start and text[first - 1] in "(+"), 2 if digits >= 12 else 3, number[-1][1]))
+    return spans
+
+
 def _grouped_numbers(text: str, taken: list[tuple[int, int]]) -> list[Span]:
     """Numbers written in groups with blanks between them. They end at words that are numbers
     of their own and at the spans ``taken``, which ascend."""
@@ -110,10 +137,7 @@ def _grouped_numbers(text: str, taken: list[tuple[int, int]]) -> list[Span]:
                     run.append(group.span())
                     continue
             if len(run) > 1:
-                start, end = run[0][0], run[-1][1]
-                digits = _digits(text[start:end])
-                if FEWEST_DIGITS <= digits <= MOST_DIGITS:
-                    spans.append((start, 2 if digits >= 12 else 3, end))
+                spans += _split_numbers(text, run[0][0], run[-1][1])
             run = []
     return spans
 
@@ -217,7 +241,10 @@ def written(spans: Column) -> Column:
 def span_report(documents: DataFrame) -> DataFrame:
     """Per document, the number of cases of each kind found by form, a digest of them, and
     all spans as text."""
-    counts = [F.size(F.filter("by_form", lambda s, n=n: s.kind == n)).cast("bigint").alias(f"n_{kind}") for n, kind in enumerate(KINDS)]
+    def cases(number: int) -> Column:
+        return F.size(F.filter("by_form", lambda span: span.kind == number)).cast("bigint")
+
+    counts = [cases(number).alias(f"n_{kind}") for number, kind in enumerate(KINDS)]
     return find_personal_data(documents).select(
         "doc_id", *counts, F.sha2(written(F.col("by_form")), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
 

@@ -34,6 +34,13 @@ def test_spans_match_the_plain_expressions():
 
 def test_very_long_texts_take_no_quadratic_time():
     assert spans_by_form("a" * 2_000_000 + "1" * 2_000_000) == []
+    assert spans_by_form("0" * 5000 + ".1.1.1") == [(0, 1, 5006)]
+
+
+def test_each_kind_is_counted_by_itself(spark):
+    text = "a@b.c d@e.f g@h.i 10.0.0.1 10.0.0.2, 4111 1111 1111 1111, +1 (555) 010-9999 / +1 555 010 9998 / +1 555 010 9997 / +1 555 010 9996"
+    row = span_report(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert (row.n_email, row.n_ip, row.n_card, row.n_phone) == (3, 2, 1, 4)
 
 
 def cards(rng, good):
@@ -66,11 +73,13 @@ def test_contexts_reveal_numbers_in_groups(spark):
     rng = random.Random(8)
     texts = [f"Pay with card {cards(rng, True)} today" for _ in range(30)] + [f"Please call +1 555 010 {n} now" for n in range(1000, 1030)]
     texts += ["Pay with card 4111 1111 1111 1112 today", "Please call 555 123 4567 now", "Please call (555) 123-4567 now",
-              "Pay with card 4111111111111112 12 times", "Rows 555 123 4567 of it"]
+              "Pay with card 4111111111111112 12 times", "Rows 555 123 4567 of it", "Pay with card 4111 1111 1111 1112 12 27",
+              "Please call (555) 123-4567 24 hours", "Please call 1 2 3 (555) 123-4567 now"]
     masked = mask_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
     found = {r.doc_id: r.text for r in masked.collect()}
-    assert [found[n] for n in range(60, 65)] == [
-        "Pay with card [CARD] today", "Please call [PHONE] now", "Please call [PHONE] now", "Pay with card [CARD] 12 times", texts[64]]
+    assert [found[n] for n in range(60, 68)] == [
+        "Pay with card [CARD] today", "Please call [PHONE] now", "Please call [PHONE] now", "Pay with card [CARD] 12 times", texts[64],
+        "Pay with card [CARD] 12 27", "Please call [PHONE] 24 hours", "Please call 1 2 [PHONE] now"]
 
 
 def test_no_documents(spark):
