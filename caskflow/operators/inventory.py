@@ -29,13 +29,21 @@ def brand_average_inventory(begin: DataFrame, end: DataFrame) -> DataFrame:
     return per_brand.withColumn("AvgInventoryValue", avg)
 
 
-def with_inventory_allocation(pairs: DataFrame, avg_inventory: DataFrame) -> DataFrame:
+def brand_purchases(pairs: DataFrame) -> DataFrame:
+    """Purchase dollars per brand over all its vendors."""
+    return pairs.groupBy(B).agg(F.sum("TotalPurchaseDollars").alias("BrandDollars"))
+
+
+def with_inventory_allocation(pairs: DataFrame, avg_inventory: DataFrame,
+                              brand_dollars: DataFrame | None = None) -> DataFrame:
     """Add InventoryShare, AllocatedAvgInventoryValue (null when the brand has no stock row)
     and StockTurnover to purchase pair totals.
 
     The brand's purchase total is a grouped sum over pair rows, kept for stocked brands
-    and joined back to the pairs on Brand, one row per brand."""
-    brand = (pairs.groupBy(B).agg(F.sum("TotalPurchaseDollars").alias("_brand_total"))
+    and joined back to the pairs on Brand, one row per brand. Give ``brand_dollars``, as
+    brand_purchases makes it, when ``pairs`` lacks some vendors of its brands."""
+    totals = brand_purchases(pairs) if brand_dollars is None else brand_dollars
+    brand = (totals.select(B, F.col("BrandDollars").alias("_brand_total"))
              .join(avg_inventory.select(B, "AvgInventoryValue"), B))
     brand_total = F.col("_brand_total")
     share = F.when(brand_total == 0, F.lit(0.0)).otherwise(

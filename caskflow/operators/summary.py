@@ -44,7 +44,8 @@ def summary_order() -> list:
 
 @dataclass(frozen=True)
 class SummaryParts:
-    """The intermediate tables vendor_summary is built from."""
+    """The intermediate tables vendor_summary is built from. ``brand_dollars`` is needed only
+    when the pairs are those of some vendors."""
 
     purchase_pairs: DataFrame
     sales_pairs: DataFrame
@@ -52,6 +53,7 @@ class SummaryParts:
     prices: DataFrame
     freight: DataFrame
     avg_inventory: DataFrame
+    brand_dollars: DataFrame | None = None
 
 
 def summary_parts(src: Sources, price: str = "weighted") -> SummaryParts:
@@ -78,7 +80,8 @@ def sales_only_pairs(sales_pairs: DataFrame, purchase_pairs: DataFrame,
 def build_vendor_summary(parts: SummaryParts,
                          sales_only_label: str = labels.SALES_ONLY) -> DataFrame:
     p = with_inventory_allocation(
-        with_freight_allocation(parts.purchase_pairs, parts.freight), parts.avg_inventory)
+        with_freight_allocation(parts.purchase_pairs, parts.freight), parts.avg_inventory,
+        parts.brand_dollars)
     p = p.select(V, B, F.col("Description").alias("_p_desc"), "PurchasePrice",
                  "TotalPurchaseQuantity", "TotalPurchaseDollars", "ZeroPriceRowsExcluded",
                  F.col("FreightCost").alias("_freight"), F.col("StockTurnover").alias("_turn"),

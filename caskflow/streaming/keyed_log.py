@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caskflow.session import join_path
+from caskflow.sources.storage import numbered_folders
 
 BATCH = "batch"
 UPTO = "upto"
@@ -58,10 +59,10 @@ class KeyedLog:
 
         Only the folders that are needed are handed to the reader, so neither listing nor
         scanning touches the batches a snapshot already holds."""
-        snaps = {n: p for n, p in _numbered_folders(spark, self.snapshots, UPTO, True).items()
+        snaps = {n: p for n, p in numbered_folders(spark, self.snapshots, UPTO, complete_only=True).items()
                  if upto is None or n < upto}
         base = max(snaps) if snaps else None
-        newer = [p for n, p in sorted(_numbered_folders(spark, self.updates, BATCH).items())
+        newer = [p for n, p in sorted(numbered_folders(spark, self.updates, BATCH, complete_only=True).items())
                  if (base is None or n > base) and (upto is None or n <= upto)]
         parts = []
         if base is not None:
@@ -84,27 +85,6 @@ class KeyedLog:
             *[F.col(c) if c in self.keys else F.col("_v")[c].alias(c) for c in log.columns])
 
 
-def _numbered_folders(spark: SparkSession, root: str, name: str,
-                      complete_only: bool = False) -> dict[int, str]:
-    """``{n: path}`` for the ``<name>=<n>`` folders directly under ``root`` (one listing of
-    folder names; with ``complete_only``, only folders whose write finished)."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return {}
-    found = {}
-    for status in fs.listStatus(path):
-        child = status.getPath()
-        label, _, n = child.getName().partition("=")
-        if not status.isDirectory() or label != name or not n.isdigit():
-            continue
-        if complete_only and not fs.exists(jvm.org.apache.hadoop.fs.Path(child, "_SUCCESS")):
-            continue
-        found[int(n)] = join_path(root, child.getName())
-    return found
-
-
 def first_failed_rule(rules: list[tuple[str, object]]):
     """Name of the first rule whose condition is false, else null."""
     expr = None

@@ -1,6 +1,7 @@
 """Writing jobs: landing, full rebuild (including a restart), the analysis suite, samples
 and the incremental summary."""
 
+from decimal import Decimal
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,9 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from caskflow import jobs
+from caskflow.operators.summary import vendor_summary
 from caskflow.plans import rebuild
 from caskflow.plans.incremental import Batch, IncrementalSummary
 from caskflow.sources.landing import load_sources
+from caskflow.sources.parts import PartedTables
 from caskflow.sources.samples import first_rows, source_samples
 from caskflow.testing import rows_equal
 from tests.builders import make_sources
@@ -124,3 +127,48 @@ def test_incremental_summary_equals_batch_and_skips_repeats(spark, sf, tmp_path)
     assert not inc.apply(spark, 2, b2, *args)
     ok, msg = rows_equal(inc.summary(spark).collect(), jobs.vendor_summary(spark, sf).collect())
     assert ok, msg
+
+
+def test_small_batch_rewrites_only_the_parts_it_changes(spark, tmp_path):
+    """Vendors 1 and 2 share brand 10; vendor 3 has a brand of its own."""
+    def line(vendor, brand, dollars, **more):
+        return {"VendorNumber": vendor, "VendorName": f"Vendor {vendor}", "Brand": brand, "PurchasePrice": Decimal(1),
+                "Quantity": dollars, "Dollars": Decimal(dollars), "PONumber": 1, "PODate": "2024-01-02", "ReceivingDate": "2024-01-09", **more}
+
+    first = {"purchase_lines": [line(1, 10, 60), line(2, 10, 40), line(3, 30, 10)],
+             "store_sales": [{"VendorNo": 4, "VendorName": "Vendor 4", "Brand": 40, "SalesQuantity": 1, "SalesDollars": Decimal(5)}],
+             "vendor_invoices": [{"VendorNumber": 3, "VendorName": "Vendor 3", "Freight": Decimal(7), "PONumber": 1}]}
+    second = {"purchase_lines": [line(1, 10, 100), line(1, 10, 0, PurchasePrice=Decimal(0))], "store_sales": [], "vendor_invoices": []}
+    third = {"purchase_lines": [], "store_sales": [], "vendor_invoices": [{"VendorNumber": 3, "VendorName": "Third", "Freight": Decimal(1), "PONumber": 1}] * 3}
+    whole = {"price_list": [{"Brand": 10, "Price": Decimal(3)}], "begin_inventory": [{"Brand": 10, "onHand": 5, "Price": Decimal(4)}],
+             "end_inventory": [{"Brand": 30, "onHand": 5, "Price": Decimal(4)}]}
+    inc, seen, rewritten = IncrementalSummary(str(tmp_path), parts=64), {}, []
+    for number, rows in enumerate((first, second, third, {}), start=1):
+        seen = {name: seen.get(name, []) + rows.get(name, []) for name in first}
+        if not rows:
+            whole["price_list"] = [{"Brand": 10, "Price": Decimal(9)}]
+        new, everything = make_sources(spark, **rows, **whole), make_sources(spark, **seen, **whole)
+        assert inc.apply(spark, number, Batch(new.purchases, new.sales, new.invoices), new.prices, new.begin_inventory, new.end_inventory)
+        ok, msg = rows_equal(inc.summary(spark).collect(), vendor_summary(everything).collect())
+        assert ok, msg
+        rewritten.append({row.VendorNumber for row in spark.read.parquet(str(tmp_path / f"v={number}" / "vendor_summary")).collect()})
+    assert rewritten == [{1, 2, 3, 4}, {1, 2}, {3}, {1, 2, 3, 4}]
+
+
+def test_batch_that_stopped_half_way_is_applied_again(spark, sf, tmp_path, monkeypatch):
+    src = load_sources(spark, sf)
+    inc, batch = IncrementalSummary(str(tmp_path)), Batch(src.purchases, src.sales, src.invoices)
+    args = (batch, src.prices, src.begin_inventory, src.end_inventory)
+
+    def stop(*_):
+        raise OSError("stopped")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(PartedTables, "commit", stop)
+        with pytest.raises(OSError):
+            inc.apply(spark, 1, *args)
+    with pytest.raises(FileNotFoundError):
+        inc.summary(spark)
+    assert inc.apply(spark, 1, *args)
+    ok, msg = rows_equal(inc.summary(spark).collect(), jobs.vendor_summary(spark, sf).collect())
+    assert ok, msg
