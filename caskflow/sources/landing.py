@@ -20,7 +20,7 @@ from caskflow.functions.cleaning import (
     clean_text, clean_text_sql, parse_iso_date_sql, to_volume_sql,
 )
 from caskflow.session import join_path
-from caskflow.sources.storage import CSV_OPTIONS
+from caskflow.sources.csv_files import read_csv
 from caskflow.sources.schemas import DATE_COLUMNS, RAW_SCHEMAS, RENAMES, TEXT_COLUMNS
 
 SOURCE_NAMES = tuple(RAW_SCHEMAS)
@@ -31,14 +31,13 @@ def read_raw(spark: SparkSession, name: str, path: str, fmt: str = "parquet") ->
 
     Parquet is read with the fixed schema, which Spark resolves by column name (extra
     columns are ignored, missing ones read as null). A header CSV is read as text and its
-    columns are picked by header name, then cast. Quoted texts may hold line breaks, so a CSV
-    file is read by one task; deliver large extracts as folders of files.
+    columns are picked by header name, then cast. Large files are read by many tasks.
     """
     schema = RAW_SCHEMAS[name]
     if fmt == "parquet":
         return spark.read.schema(schema).parquet(path)
     if fmt == "csv":
-        raw = spark.read.options(**CSV_OPTIONS, multiLine=True).csv(path)
+        raw = read_csv(spark, path)
         present = set(raw.columns)
         cols = []
         for field in schema.fields:
