@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from caskflow.operators import (
-    concentration, delivery, entities, forecast, freight, inventory, lines, matching, names,
+    concentration, delivery, entities, forecast, freight, inventory, lines, lookalikes, matching, names, open_orders,
     price_list, profitability, purchases, quality, risk, sales, scorecard, stock, summary, trends,
     working_capital,
 )
@@ -71,6 +71,12 @@ def vendor_name_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     return names.vendor_name_spellings(_src(spark, data_dir))
 
 
+def vendor_name_lookalikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of vendor numbers that may be one supplier booked under a misspelt name."""
+    counts = _kept(spark, names.name_counts(_src(spark, data_dir)))
+    return lookalikes.vendor_name_lookalikes(counts, names.pick_canonical(counts))
+
+
 def price_list_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_list.price_list_clean(_src(spark, data_dir).prices)
 
@@ -350,6 +356,11 @@ def validation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
             pp, inventory.brand_average_inventory(src.begin_inventory, src.end_inventory)))
 
 
+def vendor_lead_time_open_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median lead time per vendor at each month's end of 2024, with the orders still open."""
+    return open_orders.lead_time_with_open_orders(_src(spark, data_dir).purchases, open_orders.month_ends(spark, 2024))
+
+
 # Stock, matching and ordering -------------------------------------------------------------
 
 def stock_roll_forward(spark: SparkSession, data_dir: str) -> DataFrame:
