@@ -8,14 +8,13 @@ operators in ``caskflow.operators``.
 from __future__ import annotations
 
 import uuid
-from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from caskflow.operators import (
     concentration, delivery, entities, forecast, freight, inventory, lines, lookalikes, matching, names, open_orders,
-    price_list, profitability, purchases, quality, risk, sales, scorecard, stock, summary, trends,
+    price_list, profitability, purchases, quality, risk, rollups, sales, scorecard, stock, summary, trends,
     working_capital,
 )
 from caskflow.plans import analysis, rebuild
@@ -36,10 +35,18 @@ def _orders(src: Sources) -> DataFrame:
     return purchases.purchase_order_receipts(src.purchases)
 
 
-def _summary_from(src: Sources, names_map: DataFrame, pairs: DataFrame) -> DataFrame:
-    """vendor_summary built on an already computed name map and purchase pair totals."""
-    parts = replace(summary.summary_parts(src), names=names_map, purchase_pairs=pairs)
-    return summary.build_vendor_summary(parts)
+def _rollups(spark: SparkSession, src: Sources) -> rollups.LineRollups:
+    """The line rollups, computed in one pass over each source and kept."""
+    lines_of = rollups.line_rollups(src)
+    return rollups.LineRollups(*[_kept(spark, frame) for frame in (lines_of.purchases, lines_of.sales, lines_of.invoices)])
+
+
+def _summary_from(src: Sources, sums: rollups.LineRollups, names_map: DataFrame | None = None) -> DataFrame:
+    """vendor_summary built on kept line rollups."""
+    return summary.build_vendor_summary(summary.SummaryParts(
+        purchase_pairs=sums.purchase_pairs, sales_pairs=sums.sales_pairs, names=sums.names if names_map is None else names_map,
+        prices=price_list.price_list_clean(src.prices), freight=sums.freight,
+        avg_inventory=inventory.brand_average_inventory(src.begin_inventory, src.end_inventory)))
 
 
 def _kept(spark: SparkSession, df: DataFrame) -> DataFrame:
@@ -68,7 +75,7 @@ def vendor_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vendor_name_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return names.vendor_name_spellings(_src(spark, data_dir))
+    return names.spellings_of_counts(_kept(spark, names.name_counts(_src(spark, data_dir))))
 
 
 def vendor_name_lookalikes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -303,10 +310,9 @@ def po_late_receipt_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vendor_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     src = _src(spark, data_dir)
-    nm = _kept(spark, names.vendor_name_map(src))
-    orders = _kept(spark, _orders(src))
-    pp = purchases.purchase_pair_totals(src.purchases)
-    return scorecard.vendor_scorecard(_kept(spark, _summary_from(src, nm, pp)),
+    sums, orders = _rollups(spark, src), _kept(spark, _orders(src))
+    nm = _kept(spark, sums.names)
+    return scorecard.vendor_scorecard(_kept(spark, _summary_from(src, sums, nm)),
                                       delivery.vendor_lead_time(orders, nm),
                                       delivery.vendor_otif(orders, nm), nm)
 
@@ -323,7 +329,8 @@ def top_volume_skus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     src = _src(spark, data_dir)
-    return quality.reconcile_totals(src, _kept(spark, _summary(src)))
+    sums = _rollups(spark, src)
+    return quality.reconcile_totals(sums.raw_totals, _kept(spark, _summary_from(src, sums)))
 
 
 def summary_shape(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -336,29 +343,29 @@ def kpi_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def integrity_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     src = _src(spark, data_dir)
-    nm = _kept(spark, names.vendor_name_map(src))
-    pp = _kept(spark, purchases.purchase_pair_totals(src.purchases))
+    sums = _rollups(spark, src)
+    nm = _kept(spark, sums.names)
     return quality.integrity_checks(
-        src, _kept(spark, _summary_from(src, nm, pp)),
+        sums.raw_totals, _kept(spark, _summary_from(src, sums, nm)),
         sales.vendor_sales_monthly(src.sales, nm), delivery.vendor_otif(_orders(src), nm))
 
 
 def validation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The validation record. Sales and invoices are read once, purchases twice."""
     src = _src(spark, data_dir)
-    nm = _kept(spark, names.vendor_name_map(src))
-    orders = _kept(spark, _orders(src))
-    pp = _kept(spark, purchases.purchase_pair_totals(src.purchases))
+    sums, orders = _rollups(spark, src), _kept(spark, _orders(src))
+    nm = _kept(spark, sums.names)
     return quality.validation_metrics(
-        src, _kept(spark, _summary_from(src, nm, pp)), names.vendor_name_variants(src),
+        sums.raw_totals, _kept(spark, _summary_from(src, sums, nm)), names.variants_of_counts(sums.name_counts),
         price_list.price_list_quality(src.prices), orders,
         delivery.vendor_lead_time(orders, nm), delivery.vendor_otif(orders, nm),
         inventory.unmatched_inventory_brands(
-            pp, inventory.brand_average_inventory(src.begin_inventory, src.end_inventory)))
+            sums.purchase_pairs, inventory.brand_average_inventory(src.begin_inventory, src.end_inventory)))
 
 
 def vendor_lead_time_open_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median lead time per vendor at each month's end of 2024, with the orders still open."""
-    return open_orders.lead_time_with_open_orders(_src(spark, data_dir).purchases, open_orders.month_ends(spark, 2024))
+    return open_orders.lead_time_with_open_orders(_src(spark, data_dir).purchases, open_orders.month_ends(2024))
 
 
 # Stock, matching and ordering -------------------------------------------------------------

@@ -21,17 +21,17 @@ def _priced(purchases: DataFrame) -> DataFrame:
 
 def vendor_spend(purchases: DataFrame) -> DataFrame:
     """Per vendor (null number is one vendor): spend as the sum of its per-name totals, each
-    rounded to cents, and the name with the highest total (ties to the smaller name)."""
-    by_name = _priced(purchases).groupBy(V, N).agg(
-        round_money(F.sum("Dollars")).alias("_name_spend"))
-    w = Window.partitionBy(V).orderBy(F.col("_name_spend").desc_nulls_last(),
-                                      F.col(N).asc())
-    named = by_name.filter(F.col(N).isNotNull()).withColumn(
-        "_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).select(
-        F.col(V).alias("_v"), F.col(N).alias("_top_name"))
-    spend = by_name.groupBy(V).agg(F.sum("_name_spend").cast(MONEY).alias("Spend"))
-    return (spend.join(named, F.col(V).eqNullSafe(F.col("_v")), "left")
-            .select(V, F.col("_top_name").alias(N), "Spend"))
+    rounded to cents, and the name with the highest total (ties to the smaller name).
+
+    The top name is a minimum over a struct that spells this order, so name and spend come
+    from the same sums and the lines are read once. ``RawSpend`` is the spend without rounding.
+    """
+    by_name = _priced(purchases).groupBy(V, N).agg(F.sum("Dollars").alias("_raw"))
+    total = round_money("_raw")
+    order = F.struct(total.isNull().alias("none"), (-total).alias("less"), F.col(N).alias("name"))
+    return by_name.groupBy(V).agg(
+        F.min(F.when(F.col(N).isNotNull(), order)).getField("name").alias(N),
+        F.sum(total).cast(MONEY).alias("Spend"), F.sum("_raw").alias("RawSpend"))
 
 
 def _with_cumulative(spend: DataFrame) -> DataFrame:
@@ -60,13 +60,13 @@ def vendor_abc_tiers(purchases: DataFrame,
     cum = _with_cumulative(vendor_spend(purchases))
     tiered = cum.withColumn(
         "ABCTier", labels.abc_tier(round_half_away(percent_of("_running", "_total"), 2), cuts))
-    raw_total = scalar(_priced(purchases).agg(F.sum("Dollars")))
-    per_tier = tiered.groupBy("ABCTier").agg(F.count(F.lit(1)).alias("VendorCount"),
-                                             F.sum("Spend").alias("_tier_spend"))
+    per_tier = (tiered.withColumn("_raw_total", F.sum("RawSpend").over(Window.partitionBy()))
+                .groupBy("ABCTier").agg(F.count(F.lit(1)).alias("VendorCount"), F.sum("Spend").alias("_tier_spend"),
+                                        F.first("_raw_total").alias("_raw_total")))
     return per_tier.select(
         "ABCTier", F.col("VendorCount").cast("bigint").alias("VendorCount"),
         round_money("_tier_spend").alias("TierSpend"),
-        round_half_away(percent_of("_tier_spend", raw_total), 1).alias("TierSharePct"))
+        round_half_away(percent_of("_tier_spend", "_raw_total"), 1).alias("TierSharePct"))
 
 
 def top_vendor_spend_share(purchases: DataFrame, n: int = 10) -> DataFrame:

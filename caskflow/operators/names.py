@@ -65,16 +65,20 @@ def vendor_name_map(src: Sources) -> DataFrame:
 
 def vendor_name_variants(src: Sources) -> DataFrame:
     """Vendors with a canonical name, and how many of them carry more than one name."""
-    per_vendor = name_counts(src).groupBy(V).agg(F.count(F.lit(1)).alias("names"))
+    return variants_of_counts(name_counts(src))
+
+
+def variants_of_counts(counts: DataFrame) -> DataFrame:
+    per_vendor = counts.groupBy(V).agg(F.count(F.lit(1)).alias("names"))
     return per_vendor.agg(
         F.count(F.lit(1)).alias("canonical_vendor_count"),
         F.count_if(F.col("names") > 1).alias("vendor_name_variants_detected"),
     )
 
 
-def vendor_name_spellings(src: Sources) -> DataFrame:
-    """Every spelling of each vendor's name with its row count per source."""
-    counts = name_counts(src)
+def spellings_of_counts(counts: DataFrame) -> DataFrame:
+    """Every spelling of each vendor's name with its row count per source. The counts are read
+    twice, so keep them first."""
     canonical = pick_canonical(counts).withColumnRenamed(N, "_canonical")
     return (counts.join(canonical, V, "left")
             .select(V, N, "purchase_rows", "sales_rows", "invoice_rows", "total_rows",

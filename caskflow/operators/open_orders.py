@@ -9,6 +9,9 @@ half or less is left. Without open orders it is the plain lower median.
 
 from __future__ import annotations
 
+import calendar
+import datetime as dt
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,7 +37,7 @@ def _median_days(table: pa.Table) -> pa.Table:
         "OpenOrders", pa.array([orders - sum(received)])).append_column("MedianLeadDays", pa.array([median], pa.int64()))
 
 
-def lead_time_with_open_orders(purchases: DataFrame, days: DataFrame) -> DataFrame:
+def lead_time_with_open_orders(purchases: DataFrame, days: list[dt.date]) -> DataFrame:
     """Per day of ``days`` (AsOf) and vendor with orders placed by then: orders, those still
     open, and the median lead time in days, null if fewer than half are known to have arrived.
 
@@ -48,13 +51,12 @@ def lead_time_with_open_orders(purchases: DataFrame, days: DataFrame) -> DataFra
               .where("OrderDate IS NOT NULL AND (Receipt IS NULL OR Receipt >= OrderDate)")
               .groupBy(V, "OrderDate", "Receipt").agg(F.count(F.lit(1)).alias("orders")))
     received = F.coalesce(F.col("Receipt") <= F.col("AsOf"), F.lit(False))
-    known = (orders.join(F.broadcast(days), F.col("OrderDate") <= F.col("AsOf"))
+    known = (orders.withColumn("AsOf", F.explode(F.array(*map(F.lit, days)))).where("OrderDate <= AsOf")
              .groupBy("AsOf", V, F.datediff(F.when(received, F.col("Receipt")).otherwise(F.col("AsOf")), "OrderDate").alias("Days"))
              .agg(F.sum(F.when(received, F.col("orders")).otherwise(0)).alias("Received"), F.sum("orders").alias("Known")))
     return known.groupBy("AsOf", V).applyInArrow(
         _median_days, f"AsOf date, {V} long, Orders long, OpenOrders long, MedianLeadDays long")
 
 
-def month_ends(spark, year: int) -> DataFrame:
-    """The last day of each month of a year, as AsOf."""
-    return spark.range(1, 13).select(F.last_day(F.make_date(F.lit(year), F.col("id").cast("int"), F.lit(1))).alias("AsOf"))
+def month_ends(year: int) -> list[dt.date]:
+    return [dt.date(year, month, calendar.monthrange(year, month)[1]) for month in range(1, 13)]

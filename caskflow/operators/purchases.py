@@ -85,11 +85,6 @@ def zero_price_audit(purchases: DataFrame) -> DataFrame:
             .filter(F.col("ZeroPriceRows") > 0))
 
 
-def zero_price_line_count(purchases: DataFrame) -> DataFrame:
-    """Lines without a cost basis over the whole table, null keys included (one row)."""
-    return purchases.agg(F.count_if(~has_cost_basis()).alias("zero_purchaseprice_rows_excluded"))
-
-
 def purchase_order_receipts(purchases: DataFrame) -> DataFrame:
     """One row per (vendor, PO): order date, first and last receipt, lead time and lines.
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from caskflow.operators import (
-    delivery, freight, inventory, names, price_list, purchases, quality, sales, summary,
+    delivery, inventory, names, price_list, purchases, quality, rollups, sales, summary,
 )
 from caskflow.session import join_path
 from caskflow.sources import storage
@@ -69,7 +69,7 @@ class Rebuild:
 
     ``out_format`` is the file format of the four output tables, parquet or csv."""
 
-    STEPS = ("land_sources", "vendor_name_map", "price_list_clean", "purchases", "sales", "freight",
+    STEPS = ("land_sources", "line_rollups", "vendor_name_map", "price_list_clean", "purchases", "sales", "freight",
              "finalize")
 
     def __init__(self, spark: SparkSession, src: Sources, out_root: str, run_id: int | None = None,
@@ -94,21 +94,30 @@ class Rebuild:
         """The sources as landed by this run."""
         return Sources(loader=lambda name: self._load(f"landed_{name}"))
 
+    @property
+    def sums(self) -> rollups.LineRollups:
+        """The lines as summed by this run, in one pass over each source."""
+        return rollups.LineRollups(*[self._load(name) for name in ("purchase_rollup", "sales_rollup", "invoice_rollup")])
+
     def _step_tables(self) -> dict[str, dict[str, Callable[[], DataFrame]]]:
         src = self.src
         return {
             "land_sources": {f"landed_{name}": lambda attr=attr: getattr(self.raw, attr)
                              for attr, name in SOURCE_ATTRS.items()},
-            "vendor_name_map": {"vendor_name_map": lambda: names.vendor_name_map(src),
-                                "name_variants": lambda: names.vendor_name_variants(src)},
+            "line_rollups": {
+                "purchase_rollup": lambda: rollups.purchase_line_rollup(src.purchases),
+                "sales_rollup": lambda: rollups.sales_line_rollup(src.sales),
+                "invoice_rollup": lambda: rollups.invoice_line_rollup(src.invoices)},
+            "vendor_name_map": {"vendor_name_map": lambda: self.sums.names,
+                                "name_variants": lambda: names.variants_of_counts(self.sums.name_counts)},
             "price_list_clean": {
                 "price_list_clean": lambda: price_list.price_list_clean(src.prices),
                 "price_list_quality": lambda: price_list.price_list_quality(src.prices)},
             "purchases": {
-                "purchase_pair_totals": lambda: purchases.purchase_pair_totals(src.purchases),
+                "purchase_pair_totals": lambda: self.sums.purchase_pairs,
                 "purchase_order_receipts": lambda: purchases.purchase_order_receipts(src.purchases)},
-            "sales": {"sales_pair_totals": lambda: sales.sales_pair_totals(src.sales)},
-            "freight": {"vendor_freight_totals": lambda: freight.vendor_freight_totals(src.invoices)},
+            "sales": {"sales_pair_totals": lambda: self.sums.sales_pairs},
+            "freight": {"vendor_freight_totals": lambda: self.sums.freight},
         }
 
     def run_step(self, step: str) -> None:
@@ -140,7 +149,7 @@ class Rebuild:
         if not self._done("validation_metrics"):
             written = {t: self.output(t, df.schema) for t, df in outputs.items()}
             quality.validation_metrics(
-                src, written["vendor_summary"], self._load("name_variants"), self._load("price_list_quality"),
+                self.sums.raw_totals, written["vendor_summary"], self._load("name_variants"), self._load("price_list_quality"),
                 orders, written["vendor_lead_time"], written["vendor_otif"],
                 inventory.unmatched_inventory_brands(pp, avg_inv),
             ).coalesce(1).write.mode("overwrite").option("ignoreNullFields", False).json(

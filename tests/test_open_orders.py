@@ -13,8 +13,7 @@ def medians(spark, orders, as_of):
     """orders: (vendor, order date, receipt or None), each one order."""
     lines = [{"VendorNumber": v, "PONumber": n, "Brand": 1, "PODate": o, "ReceivingDate": r} for n, (v, o, r) in enumerate(orders)]
     purchases = clean_source("purchase_lines", raw_frame(spark, "purchase_lines", lines))
-    days = spark.createDataFrame([(dt.date.fromisoformat(as_of),)], "AsOf date")
-    found = lead_time_with_open_orders(purchases, days).collect()
+    found = lead_time_with_open_orders(purchases, [dt.date.fromisoformat(as_of)]).collect()
     return {row.VendorNumber: (row.Orders, row.OpenOrders, row.MedianLeadDays) for row in found}
 
 

@@ -7,7 +7,7 @@ import pytest
 
 from caskflow.functions import labels
 from caskflow.operators import (
-    concentration, delivery, names, price_list, purchases, quality, sales, summary,
+    concentration, delivery, names, price_list, purchases, quality, rollups, sales, summary,
 )
 from tests.builders import make_sources
 
@@ -99,7 +99,7 @@ def test_names_and_price_list(src):
 
 def test_reconciliation(src):
     vs = summary.vendor_summary(src)
-    rec = {r.measure: r for r in quality.reconcile_totals(src, vs).collect()}
+    rec = {r.measure: r for r in quality.reconcile_totals(rollups.line_rollups(src).raw_totals, vs).collect()}
     assert rec["purchases"].raw_total == 540 and rec["purchases"].matches
     assert rec["sales"].raw_total == 590 and rec["sales"].matches
     assert rec["freight"].raw_total == 32 and rec["freight"].rebuilt_total == pytest.approx(27)
