@@ -147,9 +147,16 @@ def mixture_report(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS) ->
 
 
 def mixed_documents(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
-    """The documents that the mix takes, with all their columns and ``mix_pieces``: an array
-    of (slot, place, first_word, end_word) in the order of the mix."""
+    """The mix itself: one row per piece, with the columns of its document, of which ``text`` is
+    cut to the words of the piece, and ``slot`` and ``place``, which give the order of the mix.
+    The blanks after a word stay with it. Rows that repeat a doc_id each give its pieces.
+    """
     _, mix = mix_sources(documents, weights)
-    pieces = mix.groupBy("doc_id").agg(
-        F.sort_array(F.collect_list(F.struct("slot", "place", "first_word", "end_word"))).alias("mix_pieces"))
-    return documents.drop("mix_pieces").join(pieces, "doc_id")
+    pieces = mix.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("slot", "place", "first_word", "end_word"))).alias("_pieces"))
+    words = F.regexp_extract_all("text", F.lit(r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*"), F.lit(0))
+    cut = F.transform(F.array(words), lambda all_words: F.transform("_pieces", lambda piece: F.struct(  # finds the words once
+        F.array_join(F.slice(all_words, (piece.first_word + 1).cast("int"), (piece.end_word - piece.first_word).cast("int")), "").alias("text"),
+        piece.slot.alias("slot"), piece.place.alias("place"))))
+    columns = [name for name in documents.columns if name not in ("slot", "place")]
+    return (documents.select(columns).join(pieces, "doc_id").withColumn("_piece", F.explode(F.get(cut, F.lit(0))))
+            .select(*[F.col("_piece.text") if name == "text" else F.col(f"`{name}`") for name in columns], "_piece.slot", "_piece.place"))

@@ -6,6 +6,7 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from caskflow.llm import mixture
 from caskflow.llm.mixture import mix_sources, mixed_documents, mixture_report, source_targets
@@ -72,12 +73,18 @@ def test_slots_are_filled_evenly_and_from_one_source(spark, monkeypatch):
         assert abs(half[source] - count / 2) <= 6
 
 
-def test_mixed_documents_keep_their_columns(spark):
+def test_rows_of_the_mix_hold_the_words_taken(spark, monkeypatch):
+    monkeypatch.setattr(mixture, "BLOCK_WORDS", 50)
     frame = documents(spark)
-    mixed = mixed_documents(frame)
-    assert mixed.columns == [*frame.columns, "mix_pieces"]
-    taken = {r.doc_id for r in mixture_report(frame).collect() if r.taken}
-    assert {r.doc_id for r in mixed.collect()} == taken
+    mixed = mixed_documents(frame.withColumn("slot", F.lit("x")))
+    assert mixed.columns == [*frame.columns, "slot", "place"]
+    taken, texts = Counter(), {r.doc_id: r.text for r in frame.collect()}
+    rows = mixed.collect()
+    for r in rows:
+        taken[r.doc_id] += len(r.text.split())
+        assert r.text in texts[r.doc_id]
+    assert taken == Counter({r.doc_id: r.taken for r in mixture_report(frame).collect() if r.taken})
+    assert len({(r.slot, r.place) for r in rows}) == len(rows)
 
 
 def test_empty_table_and_blank_texts(spark):
