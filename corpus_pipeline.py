@@ -42,8 +42,8 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents of a mix at the sources' target weights, with their places in it."""
-    return mixed_documents(docs)
+    """The pieces of a mix at the sources' target weights, each with its text and place."""
+    return mixed_documents(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 STAGES = [
