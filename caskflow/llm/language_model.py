@@ -175,7 +175,7 @@ def _word_counts(batches):
 def _read_model(packed: DataFrame, ends: int) -> Model:
     counts = (packed.mapInArrow(_word_counts, "word long, n long, n_train long").groupBy("word")
               .agg(F.sum("n").alias("n"), F.sum("n_train").alias("n_train"))).checkpoint()
-    rows = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
+    rows = counts.where("n_train > 0").orderBy(F.desc("n_train"), "word").limit(FREQUENT).collect()
     distinct, total = counts.agg(F.count_if(F.col("n_train") > 0), F.coalesce(F.sum("n_train"), F.lit(0))).first()
     words = np.array([r.word for r in rows], np.int64).view(np.uint64)
     order = np.argsort(words)

@@ -99,3 +99,15 @@ def test_nothing_to_learn_from(spark):
     found = score_documents(spark.createDataFrame([(1, "a b"), (None, "a")], schema), F.lit(False)).collect()
     assert sorted((r.doc_id or 0, r.n_tokens, r.n_known, r.train_tokens) for r in found if r.doc_id) == [(1, 3, 0, 0)]
     assert len(found) == 2
+
+
+def test_held_out_texts_change_no_other_score(spark, monkeypatch):
+    """One frequent word is allowed; the held-out text makes another word the commonest."""
+    monkeypatch.setattr(language_model, "FREQUENT", 1)
+    texts = ["a b a c a b", "a b c b a", "c a b a a", "b c a b c"]
+    scores = []
+    for held_out in ("z", "c b c c c c c c c c b c c c c c"):
+        frame = spark.createDataFrame(list(enumerate([*texts, held_out])), "doc_id long, text string")
+        scored = language_model.score_documents(frame, F.col("doc_id") < len(texts))
+        scores.append({row.doc_id: tuple(row) for row in scored.collect() if row.doc_id < len(texts)})
+    assert scores[0] == scores[1]
