@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from caskflow.operators import (
-    concentration, delivery, entities, forecast, freight, inventory, lines, lookalikes, matching, names, open_orders,
+    activity, concentration, delivery, entities, forecast, freight, inventory, lines, lookalikes, matching, names, open_orders,
     price_list, profitability, purchases, quality, risk, rollups, sales, scorecard, stock, summary, trends,
     working_capital,
 )
@@ -399,6 +399,15 @@ def purchase_order_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.purchase_order_calendar(src.sales, src.end_inventory)
 
 
+def any_period_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchase dollars, vendors and orders of every span of months, from a store of daily
+    summaries that is made first."""
+    folder = run_folder(spark, "any_period_activity")
+    store = activity.ActivityStore(folder)
+    store.add(_src(spark, data_dir).purchases, 1)
+    return activity.period_activity(store.days(spark))
+
+
 # Jobs that write tables ------------------------------------------------------------------
 
 def run_folder(spark: SparkSession, job: str) -> str:

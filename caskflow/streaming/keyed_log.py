@@ -1,20 +1,22 @@
-"""A keyed table kept as a log of per-batch updates, with periodic compaction.
+"""A keyed table kept as a log of what each batch adds, with periodic compaction.
 
-Every micro-batch writes the new full values of the keys it changed into
-``<root>/updates/batch=<id>``; the current table is the latest row per key. Writing a batch
-folder with overwrite makes a replayed batch idempotent.
+Every micro-batch writes its own figures per key, such as counts and earliest dates, into
+``<root>/updates/batch=<id>``. The current table merges them key by key, so a batch needs
+neither the earlier figures nor any streaming state. Writing a batch folder with overwrite
+makes a replayed batch idempotent.
 
-Compaction writes the current table as of batch ``n`` into ``<root>/snapshots/upto=<n>``
-(each row keeps the batch it came from). A read then lists and scans only the newest
-complete snapshot and the update folders after it, so read cost is bounded by the table
-size plus the recent batches, not by the whole history.
+Compaction writes the current table as of batch ``n`` into ``<root>/snapshots/upto=<n>``. A
+read then lists and scans only the newest complete snapshot and the update folders after it,
+so read cost is bounded by the table size plus the recent batches, not by the whole history.
 Older folders are left in place, so a reader that started before a compaction still sees a
 complete log.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caskflow.session import join_path
@@ -25,9 +27,13 @@ UPTO = "upto"
 
 
 class KeyedLog:
-    def __init__(self, root: str, keys: list[str], compact_every: int | None = None):
+    """``merges`` has the aggregate that merges each figure of a key, such as sum or min."""
+
+    def __init__(self, root: str, keys: list[str], merges: dict[str, Callable[[str], Column]],
+                 compact_every: int | None = None):
         self.root = root
         self.keys = keys
+        self.merges = merges
         self.compact_every = compact_every
 
     @property
@@ -39,7 +45,7 @@ class KeyedLog:
         return join_path(self.root, "snapshots")
 
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
-        """Store a batch's changed keys, then compact when ``batch_id`` is due."""
+        """Store a batch's figures per key, then compact when ``batch_id`` is due."""
         df.write.mode("overwrite").parquet(join_path(self.updates, f"{BATCH}={batch_id}"))
         if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
             self.compact(df.sparkSession, batch_id)
@@ -47,15 +53,15 @@ class KeyedLog:
     def compact(self, spark: SparkSession, upto: int) -> None:
         """Write the table as of batch ``upto`` as a snapshot (overwrite: a replay of the
         same batch writes the same snapshot)."""
-        current = self._latest(self._log(spark, upto))
+        current = self._merged(self._log(spark, upto))
         current.write.mode("overwrite").parquet(join_path(self.snapshots, f"{UPTO}={upto}"))
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The latest value of every key."""
-        return self._latest(self._log(spark)).drop(BATCH)
+        """The merged figures of every key."""
+        return self._merged(self._log(spark))
 
     def _log(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
-        """Snapshot rows plus update rows after it, each with its batch, up to ``upto``.
+        """Snapshot rows plus update rows after it, up to ``upto``.
 
         Only the folders that are needed are handed to the reader, so neither listing nor
         scanning touches the batches a snapshot already holds."""
@@ -69,20 +75,17 @@ class KeyedLog:
             parts.append(spark.read.parquet(snaps[base]))
         if newer or base is None:
             reader = spark.read.option("basePath", self.updates)
-            parts.append(reader.parquet(*newer) if newer else reader.parquet(self.updates))
+            parts.append((reader.parquet(*newer) if newer else reader.parquet(self.updates)).drop(BATCH))
         log = parts[0]
         for part in parts[1:]:
             log = log.unionByName(part)
         return log
 
-    def _latest(self, log: DataFrame) -> DataFrame:
-        """The row of the highest batch per key, as a max over (batch, values) structs: an
-        aggregate that combines map-side, so a key changed in every batch is never sorted
-        or gathered in one task."""
-        values = [c for c in log.columns if c not in self.keys and c != BATCH]
-        newest = F.max(F.struct(F.col(BATCH), *[F.col(c) for c in values])).alias("_v")
-        return log.groupBy(*self.keys).agg(newest).select(
-            *[F.col(c) if c in self.keys else F.col("_v")[c].alias(c) for c in log.columns])
+    def _merged(self, log: DataFrame) -> DataFrame:
+        """One row per key, in the types of the log, so that merging can go on."""
+        types = dict(log.dtypes)
+        return log.groupBy(*self.keys).agg(
+            *[merge(name).cast(types[name]).alias(name) for name, merge in self.merges.items()])
 
 
 def first_failed_rule(rules: list[tuple[str, object]]):

@@ -10,7 +10,7 @@ from caskflow.session import join_path
 from caskflow.sources.landing import clean_source
 from caskflow.sources.schemas import RAW_SCHEMAS
 from caskflow.streaming.keyed_log import KeyedLog
-from caskflow.streaming.sales import COMPACT_EVERY, _trigger, _use_rocksdb_state
+from caskflow.streaming.sales import COMPACT_EVERY, _trigger
 
 ORDER_KEYS = ["VendorNumber", "PONumber"]
 
@@ -21,10 +21,9 @@ def start_order_receipts(spark: SparkSession, inbox: str, out_root: str, checkpo
                          compact_every: int | None = COMPACT_EVERY) -> StreamingQuery:
     """Maintain per-order first order date, first and last receipt and line count.
 
-    The state holds four values per open or closed order; a later line of a known order can
-    move any of them, so the changed orders are upserted after every batch, and the stored
-    table is compacted every ``compact_every`` batches."""
-    _use_rocksdb_state(spark)
+    Each batch is reduced to its orders' dates and line counts. A later line of a known order
+    can move any of them, whenever it comes; the figures of all batches are merged when they
+    are read or compacted, so no state is kept while streaming."""
     reader = (spark.readStream.schema(RAW_SCHEMAS["purchase_lines"])
               .option("recursiveFileLookup", "true"))
     if max_files_per_trigger:
@@ -32,21 +31,23 @@ def start_order_receipts(spark: SparkSession, inbox: str, out_root: str, checkpo
     lines = clean_source("purchase_lines", reader.parquet(inbox)).filter(
         F.col("VendorNumber").isNotNull() & F.col("PONumber").isNotNull()
         & F.col("PODate").isNotNull() & F.col("ReceivingDate").isNotNull())
-    orders = lines.groupBy(*ORDER_KEYS).agg(
-        F.min("PODate").alias("PODate"), F.min("ReceivingDate").alias("FirstReceivingDate"),
-        F.max("ReceivingDate").alias("LastReceivingDate"), F.count(F.lit(1)).alias("Lines"))
-    log = KeyedLog(join_path(out_root, "purchase_orders"), ORDER_KEYS, compact_every)
+    log = _orders_log(out_root, compact_every)
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        log.write_batch(batch, batch_id)
+    def add(batch: DataFrame, batch_id: int) -> None:
+        log.write_batch(batch.groupBy(*ORDER_KEYS).agg(
+            F.min("PODate").alias("PODate"), F.min("ReceivingDate").alias("FirstReceivingDate"),
+            F.max("ReceivingDate").alias("LastReceivingDate"), F.count(F.lit(1)).alias("Lines")), batch_id)
 
-    writer = (orders.writeStream.outputMode("update").foreachBatch(upsert)
-              .option("checkpointLocation", checkpoint))
-    return _trigger(writer, available_now).start()
+    return _trigger(lines.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint), available_now).start()
+
+
+def _orders_log(out_root: str, compact_every: int | None = None) -> KeyedLog:
+    return KeyedLog(join_path(out_root, "purchase_orders"), ORDER_KEYS, {
+        "PODate": F.min, "FirstReceivingDate": F.min, "LastReceivingDate": F.max, "Lines": F.sum}, compact_every)
 
 
 def read_order_receipts(spark: SparkSession, out_root: str) -> DataFrame:
-    orders = KeyedLog(join_path(out_root, "purchase_orders"), ORDER_KEYS).read(spark)
+    orders = _orders_log(out_root).read(spark)
     return orders.select(
         *ORDER_KEYS, "PODate", "FirstReceivingDate", "LastReceivingDate",
         F.datediff("LastReceivingDate", "PODate").cast("bigint").alias("LeadTimeDays"),

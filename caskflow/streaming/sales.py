@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from caskflow.functions.numeric import MONEY
+from caskflow.operators.sales import monthly_pair_sales
 from caskflow.session import join_path
 from caskflow.sources.landing import clean_source
 from caskflow.sources.schemas import RAW_SCHEMAS
@@ -16,7 +16,6 @@ from caskflow.streaming.keyed_log import KeyedLog, first_failed_rule
 MONTH_KEYS = ["VendorNumber", "Brand", "YearMonth"]
 # Batches between compactions of a stored keyed table.
 COMPACT_EVERY = 16
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def read_sales_stream(spark: SparkSession, inbox: str, max_files_per_trigger: int | None = None
@@ -74,42 +73,31 @@ def landing_outcomes(spark: SparkSession, out_root: str) -> DataFrame:
 
 # Monthly vendor-brand sales ----------------------------------------------------------------
 
-def _use_rocksdb_state(spark: SparkSession) -> None:
-    key = "spark.sql.streaming.stateStore.providerClass"
-    if spark.conf.get(key, None) in (None, "", ):
-        spark.conf.set(key, ROCKSDB)
-
-
 def start_sales_monthly(spark: SparkSession, inbox: str, out_root: str, checkpoint: str,
                         max_files_per_trigger: int | None = None,
                         available_now: bool = True,
                         compact_every: int | None = COMPACT_EVERY) -> StreamingQuery:
     """Keep units and dollars per (vendor, brand, sale month) current.
 
-    A stateful aggregation holds one running total per month key (bounded by vendors x
-    brands x months, not by lines) and emits only the keys a batch changed; those are
-    upserted into the stored table. A late line updates its own sale month, however old:
-    there is no watermark, because no line may be dropped. Every ``compact_every`` batches
-    the stored table is compacted into one snapshot, so reads stay bounded."""
-    _use_rocksdb_state(spark)
+    Each batch is reduced to its own sums per month key; these are added up when the table is
+    read or compacted, so no state is kept while streaming. A late line adds to its own sale
+    month, however old. Every ``compact_every`` batches the stored table is compacted into one
+    snapshot, so reads stay bounded."""
     lines = read_sales_stream(spark, inbox, max_files_per_trigger).filter(
         F.col("VendorNumber").isNotNull() & F.col("Brand").isNotNull()
         & F.col("SalesDate").isNotNull())
-    monthly = lines.groupBy("VendorNumber", "Brand",
-                            F.date_format("SalesDate", "yyyy-MM").alias("YearMonth")).agg(
-        F.sum("SalesQuantity").alias("_q"), F.sum("SalesDollars").alias("_d"))
-    log = KeyedLog(join_path(out_root, "vendor_sales_monthly"), MONTH_KEYS, compact_every)
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        log.write_batch(batch.select(
-            *MONTH_KEYS,
-            F.coalesce(F.col("_q"), F.lit(0)).cast("bigint").alias("MonthlyQuantity"),
-            F.coalesce(F.col("_d"), F.lit(0)).cast(MONEY).alias("MonthlyDollars")), batch_id)
-
-    writer = (monthly.writeStream.outputMode("update").foreachBatch(upsert)
-              .option("checkpointLocation", checkpoint))
-    return _trigger(writer, available_now).start()
+    log = _monthly_log(out_root, compact_every)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        log.write_batch(monthly_pair_sales(batch), batch_id)
+
+    return _trigger(lines.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint), available_now).start()
+
+
+def _monthly_log(out_root: str, compact_every: int | None = None) -> KeyedLog:
+    return KeyedLog(join_path(out_root, "vendor_sales_monthly"), MONTH_KEYS,
+                    {"MonthlyQuantity": F.sum, "MonthlyDollars": F.sum}, compact_every)
 
 
 def read_sales_monthly(spark: SparkSession, out_root: str) -> DataFrame:
-    return KeyedLog(join_path(out_root, "vendor_sales_monthly"), MONTH_KEYS).read(spark)
+    return _monthly_log(out_root).read(spark)

@@ -124,8 +124,8 @@ def _log_batches(spark):
 
 
 def test_compacted_log_reads_like_the_full_log(spark, tmp_path):
-    plain = KeyedLog(str(tmp_path / "plain"), ["k", "s"])
-    packed = KeyedLog(str(tmp_path / "packed"), ["k", "s"], compact_every=2)
+    plain = KeyedLog(str(tmp_path / "plain"), ["k", "s"], {"v": F.max})
+    packed = KeyedLog(str(tmp_path / "packed"), ["k", "s"], {"v": F.max}, compact_every=2)
     for i, df in enumerate(_log_batches(spark)):
         plain.write_batch(df, i)
         packed.write_batch(df, i)
@@ -139,7 +139,7 @@ def test_compacted_log_reads_like_the_full_log(spark, tmp_path):
 
 
 def test_replayed_compaction_gives_the_same_snapshot(spark, tmp_path):
-    log = KeyedLog(str(tmp_path / "log"), ["k", "s"], compact_every=2)
+    log = KeyedLog(str(tmp_path / "log"), ["k", "s"], {"v": F.max}, compact_every=2)
     batches = _log_batches(spark)
     for i, df in enumerate(batches[:3]):
         log.write_batch(df, i)
