@@ -101,6 +101,7 @@ def test_analysis_suite_matches_each_analysis(spark, sf, tmp_path):
     for name, n in rows.items():
         assert n == getattr(jobs, name)(spark, sf).count()
         assert spark.table(name).count() == n
+    assert all("/landed/store_sales/" in path for path in spark.table("store_sales").inputFiles())
 
 
 def test_samples_are_the_first_rows_in_file_order(spark, sf):
