@@ -33,6 +33,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caskflow.llm.ngram_trie import STEP, PairTrie
+from caskflow.llm.stored import stored
 from caskflow.llm.words import mix, slices, word_hashes
 from caskflow.session import checkpoint_dir
 
@@ -348,12 +349,12 @@ def score_documents(documents: DataFrame, train: Column) -> DataFrame:
     """
     checkpoint_dir(documents.sparkSession)
     marked = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", F.coalesce(train, F.lit(False)).alias("train"))
-    packed = marked.where(F.col("doc_id").isNotNull()).mapInArrow(_pack, _PACKED).checkpoint()
+    packed = stored(marked.where(F.col("doc_id").isNotNull()).mapInArrow(_pack, _PACKED), "zstd")
     size, ends, batches = packed.agg(F.coalesce(F.sum("bytes"), F.lit(0)), F.coalesce(F.sum("learned"), F.lit(0)), F.count("*")).first()
     model = _read_model(packed, ends)
     large = _large_contexts(packed, batches, model)
-    answers = (packed.mapInArrow(_ask(math.ceil((size + 1) / SHARD_TEXT), model, large), _ASKED)
-               .groupBy("shard").applyInArrow(lambda table: _answer(table, large), _ANSWERED)).checkpoint()
+    answers = stored(packed.mapInArrow(_ask(math.ceil((size + 1) / SHARD_TEXT), model, large), _ASKED)
+                     .groupBy("shard").applyInArrow(lambda table: _answer(table, large), _ANSWERED), "zstd")
     joined = _join_parts(answers.where(F.col("batch") == PARTS).collect(), large)
 
     def score(texts, answers):

@@ -15,7 +15,6 @@ are cut into blocks, and each pair of blocks is compared in a task of its own.
 from __future__ import annotations
 
 import math
-import uuid
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -26,8 +25,8 @@ from pyspark.sql import functions as F
 
 from caskflow.functions.components import connected_components
 from caskflow.llm.cap_filters import codes
+from caskflow.llm.stored import stored
 from caskflow.llm.vectors import whole_vectors
-from caskflow.session import checkpoint_dir, join_path
 
 COSINE, MISS = 0.93, 1e-4
 #: Nodes whose sketches, and whose vectors, are compared in one task at most, per block.
@@ -39,15 +38,6 @@ TILE = 512
 FEW = 32
 
 
-def _stored(frame: DataFrame) -> DataFrame:
-    """The frame as a table in the shared folder, so that lost work is not done anew and
-    Spark knows its size."""
-    spark = frame.sparkSession
-    path = join_path(checkpoint_dir(spark), "vector-duplicates", uuid.uuid4().hex)
-    frame.write.parquet(path)
-    return spark.read.parquet(path)
-
-
 @lru_cache(maxsize=8)
 def _planes(dimensions: int) -> np.ndarray:
     return np.random.default_rng(dimensions + 1).standard_normal((dimensions, SKETCH_BITS)).astype(np.float32)
@@ -190,7 +180,7 @@ def _counted(cosine: float):
 def _in_blocks(rows: DataFrame, key: str, most: int) -> DataFrame:
     """The rows with the number of their own block, once for each pair (low, high) of blocks
     that it is in. Keys with more than ``most`` rows have several blocks."""
-    large = _stored(rows.groupBy(key).count().where(F.col("count") > most)
+    large = stored(rows.groupBy(key).count().where(F.col("count") > most)
                     .select(key, F.ceil(F.col("count") / most).cast("int").alias("blocks")))
     pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(
         F.least("block", other).alias("low"), F.greatest("block", other).alias("high")))
@@ -216,7 +206,7 @@ def vector_groups(vectors: DataFrame, cosine: float = COSINE, miss: float = MISS
     distinct = (rows.where(F.col("label").isNotNull()).groupBy("key", "other_key").agg(
         F.min("vec_id").alias("smallest"), F.count(F.lit(1)).alias("copies"),
         F.xxhash64(F.first("label")).alias("label"), F.first("embedding").alias("embedding")))
-    nodes = _stored(distinct.mapInArrow(_described(cosine, miss), (
+    nodes = stored(distinct.mapInArrow(_described(cosine, miss), (
         "key long, other_key long, smallest long, copies long, label long, vector array<double>, sketch long, other_sketch long, "
         "filters array<int>")).withColumn("node", F.monotonically_increasing_id()))
 
@@ -226,10 +216,10 @@ def vector_groups(vectors: DataFrame, cosine: float = COSINE, miss: float = MISS
             .select("node", "sketch", "other_sketch", F.xxhash64("filter", "low", "high").alias("part"))
             .repartition("part").sortWithinPartitions("part", "node")
             .mapInArrow(_candidates(most_bits(cosine)), "node long, first long").distinct())
-    links = (_in_blocks(_stored(near), "first", VECTOR_BLOCK).join(nodes.select("node", "vector"), "node")
+    links = (_in_blocks(stored(near), "first", VECTOR_BLOCK).join(nodes.select("node", "vector"), "node")
              .groupBy("first", "low", "high").applyInArrow(_connected(cosine), "node long, other long"))
     roots = connected_components(links)
-    roots = _stored(roots.union(roots.select("root", "root").distinct()))
+    roots = stored(roots.union(roots.select("root", "root").distinct()))
     counts = (_in_blocks(roots, "root", VECTOR_BLOCK).join(nodes.select("node", "vector", "copies"), "node")
               .groupBy("root", "low", "high").applyInArrow(_counted(cosine), "node long, links long")
               .groupBy("node").agg(F.sum("links").alias("links")))
