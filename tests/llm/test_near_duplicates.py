@@ -75,3 +75,16 @@ def test_dropping_keeps_one_of_each_group_and_all_columns(spark):
 
 def test_empty_table(spark):
     assert near_duplicate_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_shared_boilerplate_makes_no_cell(spark):
+    """Made-up texts that have 60 of 100 words in common meet in bands, but are not searched
+    together; two edited copies among them are."""
+    rng = random.Random(4)
+    shared = " ".join(f"terms{n}" for n in range(60))
+    rows = [(n, f"{shared} " + " ".join(f"own{rng.randrange(10**6)}" for _ in range(40))) for n in range(3000)]
+    rows.append((3000, rows[17][1] + " more"))
+    similarity = Similarity(3, 85)
+    texts = spark.createDataFrame(rows, "doc_id long, text string").repartition(8).mapInArrow(
+        near_duplicates._sketches(similarity), "doc_id long, n_shingles long, digest binary, signature binary").checkpoint()
+    assert {tuple(r) for r in near_duplicates._cells(texts, similarity).collect()} == {(17, 17), (3000, 17)}
