@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caskflow.functions.components import connected_components
+from caskflow.llm.stored import stored
 from caskflow.llm.words import shingle_hashes, slices, word_hashes
 from caskflow.session import checkpoint_dir
 
@@ -256,7 +257,9 @@ def _links(cells: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFr
     # Then, in cells of several blocks, the texts not connected to it with all others.
     rest = (cells.join(counts.where("blocks > 1"), "cell").join(first.toDF("doc_id", "leader"), "doc_id", "left")
             .withColumn("leader", F.coalesce("leader", "doc_id")))
-    return first.union(compared(_block_pairs(rest, "cell", "cell")))
+    # Mostly they are few; as their size is known, Spark then reads the texts without a shuffle.
+    pairs = _block_pairs(rest, "cell", "cell").select("doc_id", "leader", "signature", "block", "cell", "low", "high")
+    return first.union(compared(stored(pairs)))
 
 
 def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
