@@ -36,10 +36,17 @@ def invoice_order_match(src: Sources) -> DataFrame:
 
 def repeated_rows(name: str, raw: DataFrame, dollars: str | None) -> DataFrame:
     """One row: how many rows of a source repeat an earlier one in all columns, and the
-    dollars that these surplus rows add. ``dollars`` names the amount, if it has one."""
-    sets = raw.groupBy(*[F.col(f"`{c}`") for c in raw.columns]).agg(F.count(F.lit(1)).alias("_times"))
+    dollars that these surplus rows add. ``dollars`` names the amount, if it has one.
+
+    Rows are told apart by 128 bits of hashes, so that no task holds or sends whole rows. The
+    hashes skip nulls; the null flags tell where they are."""
+    columns = [F.col(f"`{c}`") for c in raw.columns]
+    values = [*columns, *[c.isNull() for c in columns]]
+    amount = F.col(dollars) if dollars else F.lit(None)
+    sets = (raw.groupBy(F.xxhash64(*values).alias("_hash"), F.xxhash64(F.lit(1), *values).alias("_hash2"))
+            .agg(F.count(F.lit(1)).alias("_times"), F.max(amount).alias("_amount")))
     surplus = F.col("_times") - 1
-    added = F.coalesce(F.sum(F.col(dollars) * surplus), F.lit(0)) if dollars else F.lit(None)
+    added = F.coalesce(F.sum(F.col("_amount") * surplus), F.lit(0)) if dollars else F.lit(None)
     return sets.agg(F.coalesce(F.sum("_times"), F.lit(0)).alias("rows"), F.coalesce(F.sum(surplus), F.lit(0)).alias("repeated_rows"),
                     added.cast(MONEY).alias("repeated_dollars")).select(F.lit(name).alias("source"), "*")
 

@@ -94,3 +94,15 @@ def test_csv_keeps_every_text(spark, tmp_path):
     frame = spark.createDataFrame([(n, t, D("1.10"), 0.1 + n) for n, t in enumerate(texts)], "n long, t string, d decimal(38,2), f double")
     write_table(frame, str(tmp_path / "t"), "csv")
     assert sorted(read_table(spark, str(tmp_path / "t"), frame.schema, "csv").collect()) == frame.collect()
+
+
+def test_rows_with_nulls_in_different_columns_are_no_repeats(spark):
+    frame = spark.createDataFrame([(None, "a", D(5)), ("a", None, D(5)), ("a", "", D(5)), ("a", "", D(5))], "t string, u string, Dollars decimal(18,2)")
+    assert tuple(repeated_rows("x", frame, "Dollars").first()) == ("x", 4, 1, D(5))
+
+
+def test_repeated_rows_are_found_without_sending_texts(spark):
+    frame = spark.createDataFrame([("a", D(5))], "long_text string, Dollars decimal(18,2)")
+    plan = repeated_rows("x", frame, "Dollars")._jdf.queryExecution().executedPlan().toString()
+    sent = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert sent and not any("long_text" in line for line in sent)
