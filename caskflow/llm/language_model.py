@@ -241,22 +241,42 @@ def _ask(shards: int, model: Model, large: Large):
                 cuts = np.concatenate(([0], np.searchsorted(steps.contexts, edges), [len(steps.contexts)]))
                 starts = np.append(0, np.cumsum(kinds, dtype=np.int64))[cuts]
                 yield pa.RecordBatch.from_pylist([
-                    {"shard": int(n), "batch": row["batch"], "contexts": steps.contexts[cuts[n] : cuts[n + 1]].tobytes(),
-                     "kinds": kinds[cuts[n] : cuts[n + 1]].tobytes(), "following": keys[starts[n] : starts[n + 1]].tobytes(),
-                     "counts": counts[starts[n] : starts[n + 1]].tobytes()} for n in np.flatnonzero(np.diff(cuts))], _arrow(_ASKED))
+                    {"shard": int(n), "batch": row["batch"], "contexts": _planes(_gaps(steps.contexts[cuts[n] : cuts[n + 1]])),
+                     "kinds": _planes(kinds[cuts[n] : cuts[n + 1]]), "following": _planes(keys[starts[n] : starts[n + 1]]),
+                     "counts": _planes(counts[starts[n] : starts[n + 1]])} for n in np.flatnonzero(np.diff(cuts))], _arrow(_ASKED))
 
     return run
 
 
+def _planes(values: np.ndarray) -> bytes:
+    """The lowest bytes of all values, then the next ones, and so on: the high bytes of small
+    numbers are then runs of zeros, which compress to almost nothing."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def _from_planes(part: bytes, kind) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(part, np.uint8).reshape(size, -1).T).view(kind).ravel()
+
+
 def _joined(column: pa.ChunkedArray, kind) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), kind)
+    return np.concatenate([np.empty(0, kind), *(_from_planes(part, kind) for part in column.to_pylist())])
+
+
+def _gaps(ascending: np.ndarray) -> np.ndarray:
+    return np.diff(ascending, prepend=np.uint64(0))
+
+
+def _joined_gaps(column: pa.ChunkedArray) -> np.ndarray:
+    """The ascending values of each row, stored as gaps."""
+    return np.concatenate([np.empty(0, np.uint64), *(np.cumsum(_from_planes(part, np.uint64), dtype=np.uint64) for part in column.to_pylist())])
 
 
 def _answer(table: pa.Table, large: Large) -> pa.Table:
     """For each batch that asks a shard: how often its contexts occur in training, and the
     logarithms of what they hand out to all words and of what they keep for each successor.
     One more row has the keys, occurrences and kinds of successor of parts of large contexts."""
-    contexts, context = np.unique(_joined(table["contexts"], np.uint64), return_inverse=True)
+    contexts, context = np.unique(_joined_gaps(table["contexts"]), return_inverse=True)
     kinds = _joined(table["kinds"], np.uint32)
     pairs, pair = np.unique(np.repeat(context, kinds).astype(np.uint64) << np.uint64(32) | _joined(table["following"], np.uint32), return_inverse=True)
     counts = np.bincount(pair, _joined(table["counts"], np.uint32), len(pairs))
@@ -278,7 +298,7 @@ def _answer(table: pa.Table, large: Large) -> pa.Table:
     sizes = np.array([len(part) // 8 for part in table["contexts"].to_pylist()])
     ends = np.cumsum(sizes)[:-1]
     pair_ends = np.append(0, np.cumsum(kinds, dtype=np.int64))[ends]
-    columns = [[part.tobytes() for part in np.split(values, cuts)] for values, cuts in (
+    columns = [[_planes(part) for part in np.split(values, cuts)] for values, cuts in (
         (totals.astype(np.uint32)[context], ends), (context_logs[context], ends), (pair_logs[pair], pair_ends))]
     part = np.flatnonzero(_find(large.keys, contexts) >= 0)
     all_kinds = np.bincount(owner[seen], minlength=len(contexts))

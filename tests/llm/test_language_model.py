@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -111,3 +112,11 @@ def test_held_out_texts_change_no_other_score(spark, monkeypatch):
         scored = language_model.score_documents(frame, F.col("doc_id") < len(texts))
         scores.append({row.doc_id: tuple(row) for row in scored.collect() if row.doc_id < len(texts)})
     assert scores[0] == scores[1]
+
+
+def test_ascending_contexts_are_sent_in_fewer_bytes():
+    contexts = np.sort(np.random.default_rng(5).integers(0, 1 << 63, 50_000, dtype=np.uint64))
+    sent = language_model._planes(language_model._gaps(contexts))
+    assert len(pa.compress(sent, "lz4", asbytes=True)) < 0.85 * contexts.nbytes
+    column = pa.chunked_array([[sent, b"", sent]])
+    assert language_model._joined_gaps(column).tolist() == [*contexts.tolist(), *contexts.tolist()]
