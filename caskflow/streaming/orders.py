@@ -28,7 +28,7 @@ def start_order_receipts(spark: SparkSession, inbox: str, out_root: str, checkpo
               .option("recursiveFileLookup", "true"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    lines = clean_source("purchase_lines", reader.parquet(inbox)).filter(
+    lines = clean_source("purchase_lines", reader.parquet(inbox)).select(*ORDER_KEYS, "PODate", "ReceivingDate").filter(
         F.col("VendorNumber").isNotNull() & F.col("PONumber").isNotNull()
         & F.col("PODate").isNotNull() & F.col("ReceivingDate").isNotNull())
     log = _orders_log(out_root, compact_every)

@@ -20,12 +20,12 @@ COMPACT_EVERY = 16
 
 def read_sales_stream(spark: SparkSession, inbox: str, max_files_per_trigger: int | None = None
                       ) -> DataFrame:
-    """Cleaned sale lines from the files arriving in ``inbox``."""
+    """Raw sale lines from the files arriving in ``inbox``."""
     reader = (spark.readStream.schema(RAW_SCHEMAS["store_sales"])
               .option("recursiveFileLookup", "true"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return clean_source("store_sales", reader.parquet(inbox))
+    return reader.parquet(inbox)
 
 
 def _trigger(writer, available_now: bool):
@@ -48,7 +48,7 @@ def start_sales_landing(spark: SparkSession, inbox: str, out_root: str, checkpoi
                         available_now: bool = True) -> StreamingQuery:
     """Append valid cleaned lines to ``<out_root>/landed`` and the rest, with the first rule
     they fail, to ``<out_root>/quarantine``. Late lines are accepted like any other."""
-    lines = read_sales_stream(spark, inbox, max_files_per_trigger)
+    lines = clean_source("store_sales", read_sales_stream(spark, inbox, max_files_per_trigger))
     checked = lines.withColumn("FailedRule", first_failed_rule(sales_rules()))
 
     def land(batch: DataFrame, batch_id: int) -> None:
@@ -82,8 +82,11 @@ def start_sales_monthly(spark: SparkSession, inbox: str, out_root: str, checkpoi
     Each batch is reduced to its own sums per month key; these are added up when the table is
     read or compacted, so no state is kept while streaming. A late line adds to its own sale
     month, however old. Every ``compact_every`` batches the stored table is compacted into one
-    snapshot, so reads stay bounded."""
-    lines = read_sales_stream(spark, inbox, max_files_per_trigger).filter(
+    snapshot, so reads stay bounded.
+
+    A batch holds all columns of the stream, so those that the sums need are picked before it."""
+    lines = clean_source("store_sales", read_sales_stream(spark, inbox, max_files_per_trigger)).select(
+        "VendorNumber", "Brand", "SalesDate", "SalesQuantity", "SalesDollars").filter(
         F.col("VendorNumber").isNotNull() & F.col("Brand").isNotNull()
         & F.col("SalesDate").isNotNull())
     log = _monthly_log(out_root, compact_every)

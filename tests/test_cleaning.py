@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from caskflow.functions.cleaning import clean_text, parse_iso_date, to_volume
+from caskflow.functions.cleaning import clean_text, clean_text_sql, parse_iso_date, parse_iso_date_sql, to_volume
 from caskflow.sources.landing import clean_source, read_raw
 
 
@@ -48,3 +48,20 @@ def test_landing_keeps_every_row(spark, data_root):
     assert landed.count() == raw.count()
     assert "VendorNumber" in landed.columns and "VendorNo" not in landed.columns
     assert landed.filter(F.col("SalesDate").isNull()).count() > 0
+
+
+def test_dates_that_a_cast_takes_in_other_shapes_are_null(spark):
+    texts = ["2024-01-05", "2024-01-5T", "2024-1-005", "+024-01-05", "12024-1-05", "2024-01-0\u0665", "2024-1-5 x",
+             "\u00a02024-01-05\t", " 024-01-05", "2024-02-30", "", None]
+    frame = spark.createDataFrame([(text,) for text in texts], "d string")
+    rows = frame.select(parse_iso_date("d").alias("a"), F.expr(parse_iso_date_sql("d")).alias("b")).collect()
+    good = [str(r.a) for r in rows]
+    assert good == [str(r.b) for r in rows]
+    assert good == ["2024-01-05", *["None"] * 6, "2024-01-05", *["None"] * 4]
+
+
+def test_text_is_stripped_at_either_end(spark):
+    texts = ["a", " a", "a ", "\u3000a b\u00a0", "\u00e9", "a\u00e9", "a\u2003", "\x7f", "~", "!", " ", "", None]
+    frame = spark.createDataFrame([(text,) for text in texts], "t string")
+    rows = frame.select("t", clean_text("t").alias("a"), F.expr(clean_text_sql("t")).alias("b")).collect()
+    assert [(r.a, r.b) for r in rows] == [((r.t or "").strip() or None,) * 2 for r in rows]

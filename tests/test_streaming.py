@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from builders import raw_frame
 from caskflow.session import join_path
+from caskflow.streaming import sales
 from caskflow.streaming.keyed_log import KeyedLog
 from caskflow.streaming.orders import read_order_receipts, start_order_receipts
 from caskflow.streaming.sales import read_sales_monthly, start_sales_monthly
@@ -97,6 +98,13 @@ def test_sales_monthly_stream_with_restart_and_compaction(spark, tmp_path):
     assert (tmp_path / "out" / "vendor_sales_monthly" / "snapshots" / "upto=4").is_dir()
 
 
+def test_monthly_batches_hold_only_the_columns_of_the_sums(spark, tmp_path, monkeypatch):
+    columns, sums = set(), sales.monthly_pair_sales
+    monkeypatch.setattr(sales, "monthly_pair_sales", lambda batch: columns.update(batch.columns) or sums(batch))
+    _run_twice(spark, "store_sales", SALE_ARRIVALS, start_sales_monthly, str(tmp_path))
+    assert columns == {"VendorNumber", "Brand", "SalesDate", "SalesQuantity", "SalesDollars"}
+
+
 def test_order_receipts_stream_moves_dates_across_batches(spark, tmp_path):
     out = _run_twice(spark, "purchase_lines", LINE_ARRIVALS, start_order_receipts,
                      str(tmp_path), compact_every=2)
