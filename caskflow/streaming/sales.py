@@ -47,18 +47,21 @@ def start_sales_landing(spark: SparkSession, inbox: str, out_root: str, checkpoi
                         max_files_per_trigger: int | None = None,
                         available_now: bool = True) -> StreamingQuery:
     """Append valid cleaned lines to ``<out_root>/landed`` and the rest, with the first rule
-    they fail, to ``<out_root>/quarantine``. Late lines are accepted like any other."""
-    lines = clean_source("store_sales", read_sales_stream(spark, inbox, max_files_per_trigger))
-    checked = lines.withColumn("FailedRule", first_failed_rule(sales_rules()))
+    they fail, to ``<out_root>/quarantine``. Late lines are accepted like any other.
+
+    Lines are cleaned inside the batch: each of the two writes then checks the rules first and
+    cleans the text of its own lines only."""
+    lines = read_sales_stream(spark, inbox, max_files_per_trigger)
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        good = batch.filter(F.col("FailedRule").isNull()).drop("FailedRule")
-        bad = batch.filter(F.col("FailedRule").isNotNull())
+        checked = clean_source("store_sales", batch).withColumn("FailedRule", first_failed_rule(sales_rules()))
+        good = checked.filter(F.col("FailedRule").isNull()).drop("FailedRule")
+        bad = checked.filter(F.col("FailedRule").isNotNull())
         good.write.mode("overwrite").parquet(join_path(out_root, "landed", f"batch={batch_id}"))
         bad.write.mode("overwrite").parquet(join_path(out_root, "quarantine",
                                                       f"batch={batch_id}"))
 
-    writer = checked.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
+    writer = lines.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now).start()
 
 

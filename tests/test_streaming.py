@@ -105,6 +105,15 @@ def test_monthly_batches_hold_only_the_columns_of_the_sums(spark, tmp_path, monk
     assert columns == {"VendorNumber", "Brand", "SalesDate", "SalesQuantity", "SalesDollars"}
 
 
+def test_landing_cleans_lines_after_its_rules_have_sorted_them(spark, tmp_path, monkeypatch):
+    streams, clean = [], sales.clean_source
+    monkeypatch.setattr(sales, "clean_source", lambda name, raw: streams.append(raw.isStreaming) or clean(name, raw))
+    out = _run_twice(spark, "store_sales", SALE_ARRIVALS, sales.start_sales_landing, str(tmp_path))
+    assert streams and not any(streams)
+    assert {r.outcome: r.rows for r in sales.landing_outcomes(spark, out).collect()} == {"landed": 11, "quarantined": 2}
+    assert {r.VendorName for r in spark.read.parquet(join_path(out, "landed")).collect()} == {"V"}
+
+
 def test_order_receipts_stream_moves_dates_across_batches(spark, tmp_path):
     out = _run_twice(spark, "purchase_lines", LINE_ARRIVALS, start_order_receipts,
                      str(tmp_path), compact_every=2)
