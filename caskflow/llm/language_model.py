@@ -113,9 +113,9 @@ class Texts(NamedTuple):
 
     @classmethod
     def of(cls, row: dict) -> Texts:
-        words = np.frombuffer(row["words"], np.uint64)
+        words = np.cumsum(_from_planes(row["words"], np.uint64), dtype=np.uint64)
         return cls(np.frombuffer(row["ids"], np.int64), np.frombuffer(row["train"], bool), np.frombuffer(row["sizes"], np.uint32).astype(np.int64),
-                   words, np.frombuffer(row["places"], _place_type(words)).astype(np.int64))
+                   words, _from_planes(row["places"], _place_type(words)).astype(np.int64))
 
 
 class Steps(NamedTuple):
@@ -152,11 +152,12 @@ def _pack(batches):
         hashes, offsets = word_hashes(batch.column("text"))
         words, places = np.unique(hashes, return_inverse=True)
         train = batch.column("train").to_numpy(zero_copy_only=False)
-        parts = (batch.column("doc_id").to_numpy(), train, np.diff(offsets).astype(np.uint32), words, places.astype(_place_type(words)))
+        parts = (batch.column("doc_id").to_numpy(), train, np.diff(offsets).astype(np.uint32))
         text = batch.column("text")
         yield pa.RecordBatch.from_pylist([dict(zip(
             ("batch", "bytes", "learned", "ids", "train", "sizes", "words", "places"),
-            (number, text.nbytes, int(train.sum()), *(part.tobytes() for part in parts))))], _arrow(_PACKED))
+            (number, text.nbytes, int(train.sum()), *(part.tobytes() for part in parts),
+             _planes(_gaps(words)), _planes(places.astype(_place_type(words))))))], _arrow(_PACKED))
 
 
 def _arrow(schema: str) -> pa.Schema:
@@ -250,13 +251,21 @@ def _ask(shards: int, model: Model, large: Large):
 
 def _planes(values: np.ndarray) -> bytes:
     """The lowest bytes of all values, then the next ones, and so on: the high bytes of small
-    numbers are then runs of zeros, which compress to almost nothing."""
-    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    numbers are then runs of zeros, which compress to almost nothing. They are compressed here,
+    as a shuffle's own codec gives common bytes no shorter codes. Their length comes first."""
+    planes = values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+
+
+def _length(part: bytes) -> int:
+    """Bytes of the values in a part."""
+    return int.from_bytes(part[:8], "little")
 
 
 def _from_planes(part: bytes, kind) -> np.ndarray:
     size = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(part, np.uint8).reshape(size, -1).T).view(kind).ravel()
+    planes = pa.decompress(memoryview(part)[8:], _length(part), "zstd") if _length(part) else b""
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(size, -1).T).view(kind).ravel()
 
 
 def _joined(column: pa.ChunkedArray, kind) -> np.ndarray:
@@ -295,7 +304,7 @@ def _answer(table: pa.Table, large: Large) -> pa.Table:
         found = trie.successors(places[owner[asked]], pairs[asked] & np.uint64(0xFFFFFFFF))
         pair_logs[asked[found >= 0]] = trie.successor_logs[found[found >= 0]]
         del trie
-    sizes = np.array([len(part) // 8 for part in table["contexts"].to_pylist()])
+    sizes = np.array([_length(part) // 8 for part in table["contexts"].to_pylist()])
     ends = np.cumsum(sizes)[:-1]
     pair_ends = np.append(0, np.cumsum(kinds, dtype=np.int64))[ends]
     columns = [[_planes(part) for part in np.split(values, cuts)] for values, cuts in (

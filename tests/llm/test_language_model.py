@@ -6,6 +6,7 @@ import math
 import random
 import re
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -120,3 +121,18 @@ def test_ascending_contexts_are_sent_in_fewer_bytes():
     assert len(pa.compress(sent, "lz4", asbytes=True)) < 0.85 * contexts.nbytes
     column = pa.chunked_array([[sent, b"", sent]])
     assert language_model._joined_gaps(column).tolist() == [*contexts.tolist(), *contexts.tolist()]
+
+
+def test_packed_texts_take_few_bytes(monkeypatch):
+    # Words made up for the test, a few of them common.
+    drawn = np.random.default_rng(3).zipf(1.3, 200_000) % 20_000
+    text = pa.array([" ".join(f"w{n}" for n in drawn)])
+    batch = pa.RecordBatch.from_arrays([pa.array([7]), text, pa.array([True])], ["doc_id", "text", "train"])
+    monkeypatch.setattr(language_model, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 0)))
+    row = next(language_model._pack([batch])).to_pylist()[0]
+    texts = language_model.Texts.of(row)
+    assert texts.sizes.tolist() == [len(drawn)] and len(texts.words) == len(set(drawn.tolist()))
+    assert len(set(zip(texts.places.tolist(), drawn.tolist()))) == len(texts.words)
+    plain = texts.words.tobytes() + texts.places.astype(np.uint16).tobytes()
+    sent = pa.compress(row["words"] + row["places"], "lz4", asbytes=True)
+    assert len(sent) < 0.85 * len(pa.compress(plain, "lz4", asbytes=True))
