@@ -48,6 +48,8 @@ PACKED_TEXT = 4_000_000
 FREQUENT = 1000
 #: Occurrences of a context from which on it is split, and those per part.
 LARGE = 500_000
+#: Steps from a context to a next word that a shard looks up at once.
+LOOKED_UP = 200_000
 #: Stands for the end of a text as the successor of its last word.
 END = np.uint64(0)
 
@@ -281,18 +283,27 @@ def _joined_gaps(column: pa.ChunkedArray) -> np.ndarray:
     return np.concatenate([np.empty(0, np.uint64), *(np.cumsum(_from_planes(part, np.uint64), dtype=np.uint64) for part in column.to_pylist())])
 
 
-def _answer(table: pa.Table, large: Large) -> pa.Table:
-    """For each batch that asks a shard: how often its contexts occur in training, and the
-    logarithms of what they hand out to all words and of what they keep for each successor.
-    One more row has the keys, occurrences and kinds of successor of parts of large contexts."""
-    contexts, context = np.unique(_joined_gaps(table["contexts"]), return_inverse=True)
-    kinds = _joined(table["kinds"], np.uint32)
-    pairs, pair = np.unique(np.repeat(context, kinds).astype(np.uint64) << np.uint64(32) | _joined(table["following"], np.uint32), return_inverse=True)
-    counts = np.bincount(pair, _joined(table["counts"], np.uint32), len(pairs))
+class Found(NamedTuple):
+    """How often contexts occur in training, the logarithms of what they hand out to all words
+    and of what they keep for each successor; and of those that are parts of large contexts,
+    the keys, occurrences and kinds of successor."""
+
+    totals: np.ndarray
+    context_logs: np.ndarray
+    pair_logs: np.ndarray
+    parts: tuple[np.ndarray, np.ndarray, np.ndarray]
+
+
+def _look_up(contexts: np.ndarray, kinds: np.ndarray, following: np.ndarray, counts: np.ndarray, large: Large) -> Found:
+    """Add up the counts of equal steps, build a trie of them and look every step up in it."""
+    contexts, context = np.unique(contexts, return_inverse=True)
+    pairs, pair = np.unique(np.repeat(context, kinds).astype(np.uint64) << np.uint64(32) | following, return_inverse=True)
+    counts = np.bincount(pair, counts, len(pairs))
     seen, owner = counts > 0, (pairs >> np.uint64(32)).astype(np.int64)
     totals = np.bincount(owner, counts, len(contexts))
     learned = np.flatnonzero(totals)
-    seen_kinds = np.bincount(owner[seen], minlength=len(contexts))[learned]
+    all_kinds = np.bincount(owner[seen], minlength=len(contexts))
+    seen_kinds = all_kinds[learned]
     context_logs, pair_logs = np.full(len(contexts), UNSEEN, np.uint16), np.full(len(pairs), UNSEEN, np.uint16)
     with TemporaryDirectory() as folder:
         trie = PairTrie.write(
@@ -304,15 +315,32 @@ def _answer(table: pa.Table, large: Large) -> pa.Table:
         found = trie.successors(places[owner[asked]], pairs[asked] & np.uint64(0xFFFFFFFF))
         pair_logs[asked[found >= 0]] = trie.successor_logs[found[found >= 0]]
         del trie
+    part = np.flatnonzero(_find(large.keys, contexts) >= 0)
+    return Found(totals.astype(np.uint32)[context], context_logs[context], pair_logs[pair],
+                 (contexts[part], totals[part].astype(np.int64), all_kinds[part]))
+
+
+def _answer(table: pa.Table, large: Large) -> pa.Table:
+    """For each batch that asks a shard, what ``Found`` holds of its contexts and steps. One
+    more row has the keys, occurrences and kinds of successor of parts of large contexts.
+
+    Contexts are hashes, so their remainders deal them out evenly. One remainder is looked up
+    at a time, which bounds the memory that the sums, the trie and the searches need."""
+    contexts, kinds = _joined_gaps(table["contexts"]), _joined(table["kinds"], np.uint32)
+    following, counts = _joined(table["following"], np.uint32), _joined(table["counts"], np.uint32)
+    totals, context_logs, pair_logs = np.empty(len(contexts), np.uint32), np.empty(len(contexts), np.uint16), np.empty(len(following), np.uint16)
+    parts, portions = [], len(following) // LOOKED_UP + 1
+    for portion in range(portions):
+        own = contexts % np.uint64(portions) == portion
+        steps = np.repeat(own, kinds)
+        found = _look_up(contexts[own], kinds[own], following[steps], counts[steps], large)
+        totals[own], context_logs[own], pair_logs[steps] = found[:3]
+        parts.append(found.parts)
     sizes = np.array([_length(part) // 8 for part in table["contexts"].to_pylist()])
     ends = np.cumsum(sizes)[:-1]
     pair_ends = np.append(0, np.cumsum(kinds, dtype=np.int64))[ends]
-    columns = [[_planes(part) for part in np.split(values, cuts)] for values, cuts in (
-        (totals.astype(np.uint32)[context], ends), (context_logs[context], ends), (pair_logs[pair], pair_ends))]
-    part = np.flatnonzero(_find(large.keys, contexts) >= 0)
-    all_kinds = np.bincount(owner[seen], minlength=len(contexts))
-    for column, values in zip(columns, (contexts, totals.astype(np.int64), all_kinds)):
-        column.append(values[part].tobytes())
+    columns = [[*(_planes(part) for part in np.split(values, cuts)), np.concatenate(of_parts).tobytes()] for values, cuts, of_parts in zip(
+        (totals, context_logs, pair_logs), (ends, ends, pair_ends), zip(*parts))]
     return pa.table([pa.array([*table["shard"].to_pylist(), 0], pa.int32()), pa.array([*table["batch"].to_pylist(), PARTS], pa.int64()),
                      *(pa.array(column, pa.binary()) for column in columns)], _arrow(_ANSWERED))
 

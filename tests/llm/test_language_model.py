@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 from types import SimpleNamespace
 
@@ -136,3 +137,25 @@ def test_packed_texts_take_few_bytes(monkeypatch):
     plain = texts.words.tobytes() + texts.places.astype(np.uint16).tobytes()
     sent = pa.compress(row["words"] + row["places"], "lz4", asbytes=True)
     assert len(sent) < 0.85 * len(pa.compress(plain, "lz4", asbytes=True))
+
+
+def test_looking_a_shard_up_takes_little_memory(monkeypatch):
+    """Three batches ask for a million steps in all, many of them the same and some unseen in
+    training; the answers are those of one look-up of everything."""
+    rng, rows = np.random.default_rng(8), []
+    known = np.unique(rng.integers(1, 1 << 63, 200_000, dtype=np.uint64))
+    for batch in range(3):
+        contexts = np.sort(rng.choice(known, 110_000, replace=False))
+        kinds = rng.integers(1, 6, len(contexts)).astype(np.uint32)
+        following = np.arange(kinds.sum(), dtype=np.uint32) % 1000
+        rows.append({"shard": 0, "batch": batch, "contexts": language_model._planes(language_model._gaps(contexts)), "kinds": language_model._planes(kinds),
+                     "following": language_model._planes(following), "counts": language_model._planes(rng.integers(0, 3, len(following)).astype(np.uint32))})
+    asked = pa.Table.from_pylist(rows, language_model._arrow(language_model._ASKED))
+    large = language_model.Large.of({})
+    tracemalloc.start()
+    answers = language_model._answer(asked, large)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 80_000_000
+    monkeypatch.setattr(language_model, "LOOKED_UP", 10_000_000)
+    assert answers.equals(language_model._answer(asked, large))
